@@ -73,4 +73,4 @@ def parse_amount(c: Column, scale: int = 3, precision: int = 20) -> Column:
     digits = F.regexp_replace(whole, "[.,]", "")
     ok = digits.rlike("^[0-9]+$") & frac.rlike("^[0-9]*$")
     text = F.concat(digits, F.lit("."), F.when(frac == "", F.lit("0")).otherwise(frac))
-    return F.when(ok, F.try_cast(text, f"decimal({precision},{scale})"))
+    return F.when(ok, text.try_cast(f"decimal({precision},{scale})"))
