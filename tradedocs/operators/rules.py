@@ -90,13 +90,16 @@ def apply_layouts(
     text_col: str = "text",
     key_col: str = "bank",
     keep: Sequence[str] = ("pdf_name",),
+    expose: Sequence[str] = (),
 ) -> DataFrame:
     """Run one or more layouts over ``df`` in a single pass.
 
     ``layouts`` maps a value of ``key_col`` to the layout for those rows.  The
     result has ``keep`` columns, ``key_col``, the union of the layouts' record
     columns (in the order of the first layout, then new ones) and ``errors``:
-    the failed required rules of the row's layout, in rule order.
+    the failed required rules of the row's layout, in rule order.  ``expose``
+    names intermediate rule values (such as ``_aligned``) to return as they
+    are, after ``errors``; a layout without such a rule gives NULL.
     """
     multi = len(layouts) > 1
     base = [F.col(c) for c in keep] + [F.col(key_col)]
@@ -161,8 +164,22 @@ def apply_layouts(
             expr = F.when(cond, arr) if expr is None else expr.when(cond, arr)
         return expr.alias("errors")
 
+    def exposed(c: str) -> Column:
+        expr = None
+        for key, layout in layouts.items():
+            if c not in {r.field for r in layout.rules}:
+                continue
+            value = F.col(_column_name(layout, c, multi))
+            if not multi:
+                return value.alias(c)
+            cond = F.col(key_col) == F.lit(key)
+            expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+        return (expr if expr is not None else F.lit(None)).alias(c)
+
     record = [pick(c) for c in columns if c not in keep and c != key_col]
-    return out.select(*[F.col(c) for c in keep], *record, F.col(key_col), errors())
+    return out.select(
+        *[F.col(c) for c in keep], *record, F.col(key_col), errors(), *[exposed(c) for c in expose]
+    )
 
 
 def extract_with_layout(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,19 @@ def _list(c: Column) -> Column:
     return F.when(c == "", F.array().cast("array<string>")).otherwise(F.split(c, ", ", -1))
 
 
-def typed_records(records: DataFrame) -> DataFrame:
-    """``bank, pdf_name, dc_no, currency, amount, issue_on, insured_on, tenor_1, tenor_2, materials, invoices``."""
+TYPED_COLUMNS = (
+    "bank", "pdf_name", "dc_no", "currency", "amount", "issue_on", "insured_on", "tenor_1", "tenor_2",
+    "materials", "invoices",
+)
+
+
+def typed_records(records: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """``bank, pdf_name, dc_no, currency, amount, issue_on, insured_on, tenor_1, tenor_2, materials, invoices``.
+
+    ``extra`` record columns (e.g. ``beneficiary``) are passed through after
+    the typed ones, so jobs can group typed values by record text without a
+    second pass over the documents.
+    """
     return records.select(
         "bank",
         "pdf_name",
@@ -26,4 +39,5 @@ def typed_records(records: DataFrame) -> DataFrame:
         F.col("upas_tenor_2").try_cast("int").alias("tenor_2"),
         _list(F.col("material_name")).alias("materials"),
         _list(F.col("inv_no")).alias("invoices"),
+        *[F.col(c) for c in extra],
     )

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from tradedocs.functions.dates import utc_date
 from tradedocs.operators.layouts import LC_COLUMNS, LOGISTICS_COLUMNS, logistics_layout
 from tradedocs.operators.report import SUMMARY_COLUMNS, order_records, parse_summary
-from tradedocs.operators.routing import load_bank_rules, matching_banks
-from tradedocs.operators.rules import extract_with_layout, settle
+from tradedocs.operators.routing import matching_banks
+from tradedocs.operators.rules import apply_layouts, settle
 from tradedocs.operators.typed import typed_records as to_typed
+from tradedocs.plans import inputs
 from tradedocs.plans import pipeline as pl
 from tradedocs.session import run_dir
 from tradedocs.sources import sinks
@@ -39,12 +40,72 @@ LOGISTICS_FOLDER = "logistics"
 LOGISTICS_GLOB = "*-T02.PDF"
 
 
-def _config(spark: SparkSession, sf_dir: str, **kw) -> pl.RunConfig:
-    return pl.RunConfig(rules=load_bank_rules(read_bank_rules(spark, sf_dir)), **kw)
+_config = inputs.config
+_banks = inputs.banks
 
 
-def _banks(spark: SparkSession, sf_dir: str, flag: str) -> DataFrame:
-    return read_bank_rules(spark, sf_dir).filter(F.col(flag)).select("bank", "report_rank")
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what the intake jobs below return; tests compare the jobs with it.
+
+UNIQUE_MAIL_SQL = "SELECT * FROM lc_mail QUALIFY row_number() OVER (PARTITION BY message_id) = 1"
+
+MAIL_ATTACHMENTS_SQL = f"""
+WITH mail AS ({UNIQUE_MAIL_SQL})
+SELECT m.message_id, m.sent_on, CAST(r.i AS INTEGER) AS pos,
+       m.attachments[r.i + 1].file_name AS file_name,
+       CAST(octet_length(m.attachments[r.i + 1].content) AS BIGINT) AS n_bytes,
+       m.attachments[r.i + 1].content AS content
+FROM mail m, range(coalesce(len(m.attachments), 0)) r(i)
+"""
+
+MAIL_SENT_WINDOW_SQL = f"""
+WITH mail AS ({UNIQUE_MAIL_SQL})
+SELECT * FROM mail
+WHERE CAST(timezone('UTC', sent_on) AS DATE) BETWEEN DATE '2023-09-01' AND DATE '2032-12-31'
+"""
+
+ROUTE_ATTACHMENTS_SQL = f"""
+WITH att AS (
+  SELECT * FROM ({MAIL_ATTACHMENTS_SQL})
+  WHERE CAST(timezone('UTC', sent_on) AS DATE) BETWEEN DATE '2023-09-01' AND DATE '2032-12-31'
+)
+SELECT a.message_id, a.sent_on, a.pos, a.file_name, b.bank
+FROM att a JOIN bank_rules b ON regexp_matches(a.file_name, '^(?:' || b.name_pattern || ')')
+"""
+
+UNROUTED_ATTACHMENTS_SQL = f"""
+WITH att AS (
+  SELECT * FROM ({MAIL_ATTACHMENTS_SQL})
+  WHERE CAST(timezone('UTC', sent_on) AS DATE) BETWEEN DATE '2023-09-01' AND DATE '2032-12-31'
+)
+SELECT CASE WHEN strpos(file_name, '.') > 0 THEN lower(regexp_extract(file_name, '[^.]*$')) ELSE '' END
+         AS extension,
+       count(*) AS n_attachments, count(DISTINCT message_id) AS n_messages,
+       count(*) FILTER (WHERE coalesce(n_bytes, 0) = 0) AS n_empty
+FROM att a
+WHERE NOT EXISTS (
+  SELECT 1 FROM bank_rules b WHERE regexp_matches(a.file_name, '^(?:' || b.name_pattern || ')'))
+GROUP BY 1
+"""
+
+STAGE_BY_BANK_SQL = f"""
+WITH att AS (
+  SELECT * FROM ({MAIL_ATTACHMENTS_SQL})
+  WHERE CAST(timezone('UTC', sent_on) AS DATE) BETWEEN DATE '2023-09-01' AND DATE '2032-12-31'
+), routed AS (
+  SELECT b.bank, a.file_name AS pdf_name, a.message_id, a.sent_on, a.pos, a.content
+  FROM att a JOIN bank_rules b ON regexp_matches(a.file_name, '^(?:' || b.name_pattern || ')')
+)
+SELECT * FROM routed
+QUALIFY row_number() OVER (PARTITION BY bank, pdf_name ORDER BY sent_on, message_id, pos DESC) = 1
+"""
+
+DROP_FOLDER_LISTING_SQL = """
+SELECT path, regexp_extract(path, '[^/\\\\]*$') AS pdf_name, modification_time, length, content
+FROM lc_drop
+WHERE regexp_extract(path, '([^/\\\\]*)[/\\\\][^/\\\\]*$', 1) = 'logistics'
+  AND regexp_extract(path, '[^/\\\\]*$') LIKE '%-T02.PDF'
+"""
 
 
 # ---------------------------------------------------------------- mail and staging
@@ -131,10 +192,7 @@ def credit_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- extraction
 
 
-def _extracted(spark: SparkSession, sf_dir: str, banks: Optional[Sequence[str]] = None, **kw) -> DataFrame:
-    cfg = _config(spark, sf_dir, **kw)
-    docs = pl.documents(read_mail(spark, sf_dir), cfg, banks)
-    return pl.extract_documents(docs.credit, cfg, banks)
+_extracted = inputs.extraction
 
 
 def _extract_bank(spark: SparkSession, sf_dir: str, bank: str) -> DataFrame:
@@ -210,17 +268,17 @@ def drop_folder_listing(spark: SparkSession, sf_dir: str) -> DataFrame:
     return listing_in_folder(read_drop_folder(spark, sf_dir), LOGISTICS_FOLDER, LOGISTICS_GLOB)
 
 
-def logistics_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every logistics drop file decoded and run through the logistics layout."""
-    files = drop_folder_listing(spark, sf_dir).select(
-        "path", "pdf_name", F.lit("HSBC").alias("bank"), "content"
-    )
-    decoded = decode(files, keep=("path", "pdf_name", "bank"))
-    readable = decoded.filter(F.col("error").isNull())
-    layout = logistics_layout()
-    from tradedocs.operators.rules import apply_layouts
+def extract_logistics_files(files: DataFrame) -> DataFrame:
+    """Decode listed logistics files and run the logistics layout over them.
 
-    extracted = apply_layouts(readable, {"HSBC": layout}, keep=("path", "pdf_name"))
+    ``files`` has ``path, pdf_name, content``.  Returns one row per path
+    with the 25-column record and ``errors`` (a decoding error or the failed
+    required rules), settled so records and rejects each run the rules once.
+    """
+    listed = files.select("path", "pdf_name", F.lit("HSBC").alias("bank"), "content")
+    decoded = decode(listed, keep=("path", "pdf_name", "bank"))
+    readable = decoded.filter(F.col("error").isNull())
+    extracted = apply_layouts(readable, {"HSBC": logistics_layout()}, keep=("path", "pdf_name"))
     cols = [c for c in LOGISTICS_COLUMNS if c not in ("pdf_name", "bank")]
     failed = decoded.filter(F.col("error").isNotNull()).select(
         "path", "pdf_name", *[F.lit(None).cast("string").alias(c) for c in cols], "bank",
@@ -229,6 +287,11 @@ def logistics_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:
     return settle(extracted.unionByName(failed))
 
 
+def logistics_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every logistics drop file decoded and run through the logistics layout."""
+    return extract_logistics_files(drop_folder_listing(spark, sf_dir))
+
+
 def extract_logistics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Logistics records of the drop folder's credit files; rejected files are written with reasons."""
     out = run_dir(spark, "extract_logistics")
@@ -309,3 +372,92 @@ def publish_summary(
     sinks.write_partitions(tagged, history, "run_id")
     stored = spark.read.parquet(history)
     return stored.select("run_id", "run_at", *SUMMARY_COLUMNS, "sec_to_parse")
+
+
+# ---------------------------------------------------------------- stores kept across runs
+
+BACKFILL_START = "2024-01-01"
+BACKFILL_END = "2024-03-31"
+
+
+def _days(spark: SparkSession, start: str, end: str) -> DataFrame:
+    """One row per calendar day of ``[start, end]``."""
+    first, last = _dt.date.fromisoformat(start), _dt.date.fromisoformat(end)
+    return spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("sent_day"))
+
+
+def _by_sent_day(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """Rows plus one placeholder per day, so every day of the range gets its partition rewritten."""
+    marked = rows.withColumn("placeholder", F.lit(False))
+    blanks = days.select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields if f.name != "sent_day"],
+        "sent_day",
+        F.lit(True).alias("placeholder"),
+    )
+    return marked.unionByName(blanks)
+
+
+def backfill_window(
+    spark: SparkSession,
+    sf_dir: str,
+    start: str = BACKFILL_START,
+    end: str = BACKFILL_END,
+    store: Optional[str] = None,
+) -> DataFrame:
+    """Re-run collection and parsing for one sent-date range and replace only that range's store.
+
+    Records and rejects are stored partitioned by the UTC sent day of the
+    surviving staged copy (for SCB, of its container).  Every day of the
+    range is rewritten, including days that now have no rows (they keep a
+    placeholder row that readers skip), and days outside the range are not
+    touched, so repeating a backfill gives the same store.
+    """
+    store = store or run_dir(spark, "backfill_window")
+    cfg = inputs.config(spark, sf_dir, start=start, end=end)
+    docs = pl.documents(read_mail(spark, sf_dir), cfg)
+    extracted = pl.extract_documents(docs.credit, cfg)
+    lineage = inputs.credit_lineage(spark, sf_dir, start=start, end=end).select(
+        "bank", "pdf_name", utc_date(F.col("sent_on")).alias("sent_day")
+    )
+    dated = extracted.join(lineage, ["bank", "pdf_name"], "left")
+    days = _days(spark, start, end)
+    exported = [b for b in cfg.exported]
+    records = dated.filter((F.size("errors") == 0) & F.col("bank").isin(exported)).select(*LC_COLUMNS, "sent_day")
+    rejects = dated.filter(F.size("errors") > 0).select("bank", "pdf_name", "errors", "sent_day")
+    sinks.write_partitions(_by_sent_day(records, days), store + "/records", "sent_day")
+    sinks.write_partitions(_by_sent_day(rejects, days), store + "/rejects", "sent_day")
+    stored = spark.read.parquet(store + "/records")
+    in_range = stored.filter(
+        ~F.col("placeholder")
+        & (F.col("sent_day") >= F.lit(_dt.date.fromisoformat(start)))
+        & (F.col("sent_day") <= F.lit(_dt.date.fromisoformat(end)))
+    )
+    return in_range.select("bank", "pdf_name", "sent_day", "dc_no")
+
+
+def merge_new_records(spark: SparkSession, records: DataFrame, table: str, run_id: str) -> None:
+    """Insert records whose ``(bank, pdf_name)`` the table lacks; stored keys are left as they are.
+
+    Each run writes its own ``run_id`` partition with dynamic overwrite and
+    compares against the other runs' partitions, so replaying a run after a
+    failure rewrites the same rows and a repeated input inserts nothing.
+    """
+    try:
+        earlier = spark.read.parquet(table).filter(F.col("run_id") != F.lit(run_id)).select("bank", "pdf_name")
+    except Exception:
+        earlier = None
+    new = records if earlier is None else records.join(earlier, ["bank", "pdf_name"], "left_anti")
+    sinks.write_partitions(new.withColumn("run_id", F.lit(run_id)), table, "run_id")
+
+
+def mail_to_records_upsert(spark: SparkSession, sf_dir: str, table: Optional[str] = None) -> DataFrame:
+    """Merge a run's exported records into a persistent record table keyed by bank and name.
+
+    The run is merged twice, the second time as a replay under a new run id;
+    the replay inserts nothing, which is the idempotence the table relies on.
+    """
+    table = table or run_dir(spark, "mail_to_records_upsert") + "/records"
+    records = pl.records_of(inputs.extraction(spark, sf_dir, inputs.config(spark, sf_dir).exported))
+    merge_new_records(spark, records, table, "run-1")
+    merge_new_records(spark, records, table, "run-2")
+    return spark.read.parquet(table).select(*LC_COLUMNS)

@@ -148,21 +148,26 @@ def documents_from_staged(
     return Documents(staged, members, advices, to_decode, decoded, credit)
 
 
-def extract_documents(credit: DataFrame, cfg: RunConfig, banks: Optional[Sequence[str]] = None) -> DataFrame:
+def extract_documents(
+    credit: DataFrame, cfg: RunConfig, banks: Optional[Sequence[str]] = None, carry_text: bool = False
+) -> DataFrame:
     """All credit documents with their record fields and ``errors``.
 
     Decoding errors become one-element ``errors``; readable documents get the
     failed required rules of their bank's layout.  The result is settled so
-    that splitting it into records and rejects runs each rule once.
+    that splitting it into records and rejects runs each rule once.  With
+    ``carry_text`` the decoded ``text`` stays on each row for jobs that read
+    more from accepted documents than the record holds.
     """
     wanted = [b for b in (banks or cfg.parsed) if b in cfg.parsed]
     sentinels = {r.bank: r.sentinel for r in cfg.rules if r.sentinel}
     layouts = {b: lay for b, lay in credit_layouts(sentinels).items() if b in wanted}
     docs = credit.filter(F.col("bank").isin(wanted))
     readable = docs.filter(F.col("error").isNull())
-    extracted = apply_layouts(readable, layouts)
+    keep = ("pdf_name", "text") if carry_text else ("pdf_name",)
+    extracted = apply_layouts(readable, layouts, keep=keep)
     failed = docs.filter(F.col("error").isNotNull()).select(
-        "pdf_name",
+        *keep,
         *[F.lit(None).cast("string").alias(c) for c in LC_COLUMNS if c not in ("pdf_name", "bank")],
         "bank",
         F.array(F.col("error")).alias("errors"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -43,3 +43,15 @@ def local_path(path: str) -> str:
 def table_path(sf_dir: str, name: str) -> str:
     """The Parquet file of table ``name`` in a data folder."""
     return os.path.join(sf_dir, f"{name}.parquet")
+
+
+def stash(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder of the work directory and read it back.
+
+    Used where one expensive intermediate (such as per-document signatures)
+    feeds several branches of a plan: each branch reads the stored table
+    instead of recomputing it, and the lineage is cut there.
+    """
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
