@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradedocs.functions.dates import parse_date, utc_date
+from tradedocs.functions import similarity as signatures
 from tradedocs.functions.tariff import code_rows
 from tradedocs.functions.text import FLAGS, lines, strip, text_between, unpage
 from tradedocs.operators.layouts import LC_COLUMNS, LOGISTICS_COLUMNS, credit_layouts
@@ -367,26 +368,8 @@ NEAR_THRESHOLD = 0.8
 
 
 def minhash_signature(text: Column, n_hashes: int = NEAR_HASHES, shingle: int = NEAR_SHINGLE_WORDS) -> Column:
-    """MinHash signature of the set of word ``shingle``-grams of a text.
-
-    Words are runs of non-whitespace; hash ``j`` of a shingle is
-    ``xxhash64(shingle_hash, j)``.  A text shorter than one shingle is one
-    shingle of all its words.
-    """
-    words = F.split(strip(F.regexp_replace(text, r"(?U)\s+", " ")), " ", -1)
-    n = F.size(words)
-    grams = F.when(
-        n >= shingle,
-        F.transform(
-            F.sequence(F.lit(0), n - shingle),
-            lambda i: F.xxhash64(F.concat_ws(" ", F.slice(words, i + 1, shingle))),
-        ),
-    ).otherwise(F.array(F.xxhash64(F.concat_ws(" ", words))))
-    grams = F.array_distinct(grams)
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(n_hashes - 1)),
-        lambda j: F.array_min(F.transform(grams, lambda h: F.xxhash64(h, j))),
-    )
+    """MinHash signature of the set of word ``shingle``-grams of a text."""
+    return signatures.minhash_signature(text, n_hashes, shingle)
 
 
 def near_duplicate_documents(
