@@ -252,7 +252,9 @@ def process_drop_batch(spark: SparkSession, paths: StreamPaths, folder: str, glo
     """The ``foreachBatch`` function of the drop-folder stream: each path extracted once."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        files = listing_in_folder(batch, folder, glob)
+        listed = listing_in_folder(batch, folder, glob)
+        # A path listed twice in one batch is taken once: its latest version.
+        files = first_per_key(listed, ["path"], [F.col("modification_time").desc(), F.col("content").desc()])
         known = _stored(spark, paths.table("extraction"), batch_id)
         files = _skip_known(files, known, ["path"])
         extracted = extract_logistics_files(files)
