@@ -159,7 +159,10 @@ def test_minhash_similarity(spark):
     other = " ".join(f"other{i}" for i in range(300))
     df = spark.createDataFrame([(base,), (base,), (amended,), (other,)], "t string")
     sigs = [r[0] for r in df.select(minhash_signature(F.col("t"))).collect()]
-    same = lambda a, b: sum(x == y for x, y in zip(a, b)) / len(a)
+
+    def same(a, b):
+        return sum(x == y for x, y in zip(a, b)) / len(a)
+
     assert same(sigs[0], sigs[1]) == 1.0
     assert same(sigs[0], sigs[2]) >= 0.8
     assert same(sigs[0], sigs[3]) < 0.2

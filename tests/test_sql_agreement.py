@@ -1,4 +1,4 @@
-"""Jobs whose result SQL can state, compared row for row with DuckDB over the same tables."""
+"""Jobs whose result SQL can state, compared row for row with the SQL run in DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -64,7 +64,7 @@ def _spark_rows(df):
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("level", ["medium", "odd"])
-def test_job_matches_reference_sql(spark, request, name, level):
+def test_job_matches_duckdb_sql(spark, request, name, level):
     folder = request.getfixturevalue(level)
     job, sql = CASES[name]
     df = job(spark, folder)

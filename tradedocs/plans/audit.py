@@ -27,7 +27,7 @@ _MICROS_PER_HOUR = 3_600_000_000
 LATE_AFTER_DAYS = 3
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# SQL (DuckDB dialect, tables as views under their names) stating
 # what the intake audits below return; tests compare the jobs with it.
 
 ATTACHMENTS_PER_MESSAGE_SQL = """

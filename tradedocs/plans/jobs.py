@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import datetime as _dt
 import time
-from typing import Optional, Sequence
+from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tradedocs.functions.dates import utc_date
@@ -44,7 +45,7 @@ _config = inputs.config
 _banks = inputs.banks
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# SQL (DuckDB dialect, tables as views under their names) stating
 # what the intake jobs below return; tests compare the jobs with it.
 
 UNIQUE_MAIL_SQL = "SELECT * FROM lc_mail QUALIFY row_number() OVER (PARTITION BY message_id) = 1"
@@ -336,8 +337,9 @@ def run_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def lc_report_run(spark: SparkSession, sf_dir: str, **kw) -> DataFrame:
-    """The whole batch run: staging, records, rejects, report and run history."""
-    report, _ = _report_run(spark, sf_dir, "lc_report_run", **kw)
+    """The whole batch run: staging, records, rejects, report, published to the run's history."""
+    report, out = _report_run(spark, sf_dir, "lc_report_run", **kw)
+    _publish(spark, report, out + "/history", out.rsplit("/", 1)[-1], _dt.datetime.now(_dt.timezone.utc))
     return report
 
 
@@ -365,7 +367,11 @@ def publish_summary(
     report, out = _report_run(spark, sf_dir, "publish_summary")
     run_id = run_id or out.rsplit("/", 1)[-1]
     run_at = run_at or _dt.datetime.now(_dt.timezone.utc)
-    history = history or out + "/history"
+    return _publish(spark, report, history or out + "/history", run_id, run_at)
+
+
+def _publish(spark: SparkSession, report: DataFrame, history: str, run_id: str, run_at: _dt.datetime) -> DataFrame:
+    """Write a run's report into ``history`` as partition ``run_id``, replacing only that run."""
     tagged = report.select(
         F.lit(run_id).alias("run_id"), F.lit(run_at).cast("timestamp").alias("run_at"), *report.columns
     )
@@ -444,7 +450,7 @@ def merge_new_records(spark: SparkSession, records: DataFrame, table: str, run_i
     """
     try:
         earlier = spark.read.parquet(table).filter(F.col("run_id") != F.lit(run_id)).select("bank", "pdf_name")
-    except Exception:
+    except AnalysisException:
         earlier = None
     new = records if earlier is None else records.join(earlier, ["bank", "pdf_name"], "left_anti")
     sinks.write_partitions(new.withColumn("run_id", F.lit(run_id)), table, "run_id")

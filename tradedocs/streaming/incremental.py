@@ -25,6 +25,7 @@ from dataclasses import dataclass
 from typing import Optional
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tradedocs.operators.dedupe import first_per_key
@@ -68,7 +69,7 @@ def _stored(spark: SparkSession, path: str, batch_id: int) -> Optional[DataFrame
     """Rows stored by batches other than ``batch_id``, or None before the first write."""
     try:
         df = spark.read.parquet(path)
-    except Exception:
+    except AnalysisException:
         return None
     return df.filter(F.col(BATCH) != F.lit(batch_id))
 
