@@ -221,3 +221,11 @@ def test_publish_replaces_only_its_run(spark, small, scratch_dir):
     out = jobs.publish_summary(spark, small, run_id="a", history=history)
     counts = collections.Counter(r.run_id for r in out.collect())
     assert counts == {"a": 3, "b": 3}
+
+
+def test_rejects_by_sender_reconcile_with_reasons(rows_of, folder):
+    reasons = {(r.bank, r.reason): r.n_documents for r in rows_of(audit.reject_reasons, folder)}
+    by_sender = collections.Counter()
+    for r in rows_of(audit.rejects_by_sender, folder):
+        by_sender[(r.bank, r.reason)] += r.n_documents
+    assert dict(by_sender) == reasons

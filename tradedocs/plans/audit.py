@@ -358,3 +358,26 @@ def reject_reasons(spark: SparkSession, sf_dir: str) -> DataFrame:
     return with_share.filter(F.col("reason").isNotNull()).select(
         "bank", "reason", "n_documents", (F.col("n_documents") / F.col("n_received")).cast("double").alias("share")
     )
+
+
+def rejects_by_sender(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per sender address (case-insensitive), bank and failed rule: documents set aside.
+
+    Each rejected document is traced to the mail item of its surviving staged
+    copy (for SCB advices, of their container; a container that does not open
+    is its own staged copy), so a desk can see which correspondents send
+    incomplete credits and which rule they fail.
+    """
+    cfg = inputs.config(spark, sf_dir)
+    rejects = (
+        inputs.extraction(spark, sf_dir)
+        .filter(F.size("errors") > 0)
+        .select("bank", "pdf_name", F.explode("errors").alias("reason"))
+    )
+    lineage = inputs.credit_lineage(spark, sf_dir).select("bank", "pdf_name", "message_id")
+    if pl.CONTAINER_BANK in cfg.parsed:
+        containers = inputs.staged_keys(spark, sf_dir, [pl.CONTAINER_BANK]).select("bank", "pdf_name", "message_id")
+        lineage = lineage.unionByName(containers)
+    senders = unique_mail_keys(spark, sf_dir).select("message_id", sender_key(F.col("sender")).alias("sender_key"))
+    traced = rejects.join(lineage, ["bank", "pdf_name"]).join(senders, "message_id")
+    return traced.groupBy("sender_key", "bank", "reason").agg(F.count_distinct("pdf_name").alias("n_documents"))
