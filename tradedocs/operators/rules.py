@@ -194,6 +194,28 @@ def extract_with_layout(
     return apply_layouts(keyed, {layout.name: layout}, text_col=text_col, key_col=key_col)
 
 
+def unreadable_as_rejects(
+    extracted: DataFrame,
+    fields: Sequence[str],
+    keep: Sequence[str] = ("pdf_name",),
+    error_col: str = "error",
+    key_col: str = "bank",
+) -> DataFrame:
+    """Give documents that could not be read NULL fields and their reading error as ``errors``.
+
+    Layouts run over every document, readable or not (a NULL text only
+    yields NULL rules), so one pass covers both and the plan has no union of
+    two copies of the document pipeline.
+    """
+    ok = F.col(error_col).isNull()
+    return extracted.select(
+        *[F.col(c) for c in keep],
+        *[F.when(ok, F.col(c)).alias(c) for c in fields],
+        F.col(key_col),
+        F.when(ok, F.col("errors")).otherwise(F.array(F.col(error_col))).alias("errors"),
+    )
+
+
 def settle(extracted: DataFrame) -> DataFrame:
     """Fix every rule result in place before rows are split by ``errors``.
 

@@ -15,10 +15,9 @@ caller: four rules over the acknowledgement text::
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradedocs.functions.text import rx, strip
-from tradedocs.operators.rules import Layout, Rule, extract_with_layout
+from tradedocs.operators.rules import Layout, Rule, apply_layouts, unreadable_as_rejects
 from tradedocs.plans import inputs
 from tradedocs.plans import pipeline as pl
 from tradedocs.sources.decode import decode_documents
@@ -49,11 +48,5 @@ def extract_acknowledgements(spark: SparkSession, sf_dir: str) -> DataFrame:
     staged = pl.staged_attachments(read_mail(spark, sf_dir), cfg, [ACK_BANK])
     decoded = decode_documents(staged, cfg.max_bytes, cfg.decoder)
     layout = acknowledgement_layout()
-    parsed = extract_with_layout(decoded.filter(F.col("error").isNull()), layout)
-    failed = decoded.filter(F.col("error").isNotNull()).select(
-        "pdf_name",
-        *[F.lit(None).cast("string").alias(c) for c in layout.columns],
-        "bank",
-        F.array("error").alias("errors"),
-    )
-    return parsed.unionByName(failed)
+    parsed = apply_layouts(decoded, {ACK_BANK: layout}, keep=("pdf_name", "error"))
+    return unreadable_as_rejects(parsed, layout.columns)

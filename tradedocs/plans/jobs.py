@@ -20,7 +20,7 @@ from tradedocs.functions.dates import utc_date
 from tradedocs.operators.layouts import LC_COLUMNS, LOGISTICS_COLUMNS, logistics_layout
 from tradedocs.operators.report import SUMMARY_COLUMNS, order_records, parse_summary
 from tradedocs.operators.routing import matching_banks
-from tradedocs.operators.rules import apply_layouts, settle
+from tradedocs.operators.rules import apply_layouts, settle, unreadable_as_rejects
 from tradedocs.operators.typed import typed_records as to_typed
 from tradedocs.plans import inputs
 from tradedocs.plans import pipeline as pl
@@ -278,14 +278,9 @@ def extract_logistics_files(files: DataFrame) -> DataFrame:
     """
     listed = files.select("path", "pdf_name", F.lit("HSBC").alias("bank"), "content")
     decoded = decode(listed, keep=("path", "pdf_name", "bank"))
-    readable = decoded.filter(F.col("error").isNull())
-    extracted = apply_layouts(readable, {"HSBC": logistics_layout()}, keep=("path", "pdf_name"))
+    extracted = apply_layouts(decoded, {"HSBC": logistics_layout()}, keep=("path", "pdf_name", "error"))
     cols = [c for c in LOGISTICS_COLUMNS if c not in ("pdf_name", "bank")]
-    failed = decoded.filter(F.col("error").isNotNull()).select(
-        "path", "pdf_name", *[F.lit(None).cast("string").alias(c) for c in cols], "bank",
-        F.array("error").alias("errors"),
-    )
-    return settle(extracted.unionByName(failed))
+    return settle(unreadable_as_rejects(extracted, cols, ("path", "pdf_name")))
 
 
 def logistics_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tradedocs.operators.dedupe import dedupe_by_name, first_advice
 from tradedocs.operators.layouts import LC_COLUMNS, credit_layouts
 from tradedocs.operators.routing import BankRule, passes_parse_glob, route_by_filename
-from tradedocs.operators.rules import apply_layouts, settle
+from tradedocs.operators.rules import apply_layouts, settle, unreadable_as_rejects
 from tradedocs.sources.containers import open_zip, select_advices, unwrap_containers
 from tradedocs.sources.decode import MAX_BYTES, decode_documents
 from tradedocs.sources.mail import DEFAULT_END, DEFAULT_START, filter_sent_window, scan_attachments
@@ -163,16 +163,10 @@ def extract_documents(
     sentinels = {r.bank: r.sentinel for r in cfg.rules if r.sentinel}
     layouts = {b: lay for b, lay in credit_layouts(sentinels).items() if b in wanted}
     docs = credit.filter(F.col("bank").isin(wanted))
-    readable = docs.filter(F.col("error").isNull())
     keep = ("pdf_name", "text") if carry_text else ("pdf_name",)
-    extracted = apply_layouts(readable, layouts, keep=keep)
-    failed = docs.filter(F.col("error").isNotNull()).select(
-        *keep,
-        *[F.lit(None).cast("string").alias(c) for c in LC_COLUMNS if c not in ("pdf_name", "bank")],
-        "bank",
-        F.array(F.col("error")).alias("errors"),
-    )
-    return settle(extracted.unionByName(failed))
+    extracted = apply_layouts(docs, layouts, keep=(*keep, "error"))
+    fields = [c for c in LC_COLUMNS if c not in ("pdf_name", "bank")]
+    return settle(unreadable_as_rejects(extracted, fields, keep))
 
 
 def records_of(extracted: DataFrame) -> DataFrame:
