@@ -131,7 +131,16 @@ def test_staging_stream_keeps_first_arrival(spark, small, scratch_dir):
     rows = {(r.bank, r.pdf_name): r for r in incremental.stored_staging(spark, paths).collect()}
     assert rows[("HSBC", "A2-T02.PDF")].message_id == 2
     assert rows[("HSBC", "A1-T02.PDF")].message_id == 1
-    assert len(rows) == len({(k[0], k[1]) for k in rows})
+    assert rows[("HSBC", "A1-T02.PDF")].content == _hsbc(1)
+    # Restart with a new file: a known name stays, a new name is added.
+    _land(landing, "m4.parquet", [_item(8, _t(7), _t(7, 1), [("A1-T02.PDF", b"x"), ("A5-T02.PDF", _hsbc(5))])])
+    incremental.run_staging_stream(spark, small, landing, "*.parquet", root, max_files=1)
+    again = {(r.bank, r.pdf_name): r.message_id for r in incremental.stored_staging(spark, paths).collect()}
+    assert again[("HSBC", "A1-T02.PDF")] == 1 and again[("HSBC", "A5-T02.PDF")] == 8
+    assert len(again) == len(rows) + 1
+    # Nothing new: nothing changes.
+    incremental.run_staging_stream(spark, small, landing, "*.parquet", root, max_files=1)
+    assert {(r.bank, r.pdf_name): r.message_id for r in incremental.stored_staging(spark, paths).collect()} == again
 
 
 def test_drop_folder_stream_processes_each_file_once(spark, small, scratch_dir):

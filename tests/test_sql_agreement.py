@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from tradedocs.plans import audit, jobs
+from tradedocs.streaming import incremental
 
 CASES = {
     "mail_attachments": (jobs.mail_attachments, jobs.MAIL_ATTACHMENTS_SQL),
@@ -26,6 +27,7 @@ CASES = {
     "daily_intake_by_bank": (audit.daily_intake_by_bank, audit.DAILY_INTAKE_BY_BANK_SQL),
     "sender_intake": (audit.sender_intake, audit.SENDER_INTAKE_SQL),
     "acknowledgements_monthly": (audit.acknowledgements_monthly, audit.ACKNOWLEDGEMENTS_MONTHLY_SQL),
+    "stream_stage_by_bank": (incremental.stream_stage_by_bank, incremental.STREAM_STAGE_BY_BANK_SQL),
 }
 
 TABLES = ("lc_mail", "lc_drop", "bank_rules")

@@ -24,8 +24,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Optional
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradedocs.operators.dedupe import first_per_key
@@ -39,6 +43,10 @@ from tradedocs.sources.files import listing_in_folder
 from tradedocs.sources.mail import filter_sent_window
 from tradedocs.sources.sinks import write_partitions
 
+# Ship this module's task functions by value, so executors run them without
+# having the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 BATCH = "batch_id"
 
 
@@ -196,27 +204,86 @@ def incremental_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- staging with unbounded name memory
 
 
-def arrival_order() -> list[Column]:
-    """First copy to arrive: lowest received_on, then lowest message_id, then highest pos."""
-    return [F.col("received_on").asc(), F.col("message_id").asc(), F.col("pos").desc()]
+STAGED_STREAM_SCHEMA = (
+    "bank string, pdf_name string, message_id bigint, sent_on timestamp, received_on timestamp, "
+    "pos int, content binary"
+)
+
+
+# SQL (DuckDB dialect, tables as views under their names) of what the staging
+# stream stores once it has read the whole mail table.
+STREAM_STAGE_BY_BANK_SQL = """
+WITH att AS (
+  SELECT m.message_id, m.sent_on, m.received_on, CAST(r.i AS INTEGER) AS pos,
+         m.attachments[r.i + 1].file_name AS file_name, m.attachments[r.i + 1].content AS content
+  FROM lc_mail m, range(coalesce(len(m.attachments), 0)) r(i)
+  WHERE CAST(timezone('UTC', m.sent_on) AS DATE) BETWEEN DATE '2023-09-01' AND DATE '2032-12-31'
+)
+SELECT b.bank, a.file_name AS pdf_name, a.message_id, a.sent_on, a.received_on, a.pos, a.content
+FROM att a JOIN bank_rules b ON regexp_matches(a.file_name, '^(?:' || b.name_pattern || ')')
+QUALIFY row_number() OVER (PARTITION BY b.bank, a.file_name ORDER BY a.received_on, a.message_id, a.pos DESC) = 1
+"""
 
 
-def process_staging_batch(spark: SparkSession, cfg: pl.RunConfig, paths: StreamPaths):
-    """The ``foreachBatch`` function of the staging stream."""
+def _keep_first_arrival(key, chunks, state):
+    """Per ``(bank, pdf_name)``: emit the first copy ever seen, then remember the name.
+
+    Within a micro-batch the first copy is the lowest ``received_on``, then
+    the lowest ``message_id``, then the highest ``pos``.  Chunks of a large
+    group are scanned one at a time, keeping only the best row so far.
+    """
+    if state.exists:
+        for _ in chunks:
+            pass
+        return
+    best = None
+    for chunk in chunks:
+        if chunk.empty:
+            continue
+        candidates = chunk if best is None else pd.concat([best, chunk], ignore_index=True)
+        ranked = candidates.assign(_neg_pos=-candidates["pos"]).sort_values(
+            ["received_on", "message_id", "_neg_pos"], kind="mergesort"
+        )
+        best = candidates.loc[[ranked.index[0]]]
+    if best is not None:
+        state.update((True,))
+        yield best
+
+
+def first_arrivals(routed: DataFrame) -> DataFrame:
+    """The first copy of each ``(bank, pdf_name)`` over an unbounded stream.
+
+    The name memory lives in the streaming state store, keyed and
+    partitioned by name, and checkpointed with the query; it has no
+    timeout, so a name is remembered for good.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    return routed.groupBy("bank", "pdf_name").applyInPandasWithState(
+        _keep_first_arrival,
+        outputStructType=STAGED_STREAM_SCHEMA,
+        stateStructType="seen boolean",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+
 
+def routed_stream(stream: DataFrame, cfg: pl.RunConfig) -> DataFrame:
+    """In-window attachments of a mail stream, one row per matching bank."""
+    windowed = filter_sent_window(stream, cfg.start, cfg.end)
+    att = windowed.select(
+        "message_id", "sent_on", "received_on", F.posexplode("attachments").alias("pos", "a")
+    ).select(
+        "message_id", "sent_on", "received_on", F.col("pos").cast("int").alias("pos"),
+        F.col("a.file_name").alias("file_name"), F.col("a.content").alias("content"),
+    )
+    routed = route_by_filename(att, cfg.rules).withColumnRenamed("file_name", "pdf_name")
+    return routed.select("bank", "pdf_name", "message_id", "sent_on", "received_on", "pos", "content")
+
+
+def _append_batch(paths: StreamPaths, table: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        windowed = filter_sent_window(batch, cfg.start, cfg.end)
-        att = windowed.select(
-            "message_id", "sent_on", "received_on", F.posexplode("attachments").alias("pos", "a")
-        ).select(
-            "message_id", "sent_on", "received_on", F.col("pos").cast("int").alias("pos"),
-            F.col("a.file_name").alias("file_name"), F.col("a.content").alias("content"),
-        )
-        routed = route_by_filename(att, cfg.rules).withColumnRenamed("file_name", "pdf_name")
-        first = first_per_key(routed, ["bank", "pdf_name"], arrival_order())
-        known = _stored(spark, paths.table("staged"), batch_id)
-        new = _skip_known(first, known, ["bank", "pdf_name"])
-        write_partitions(_tag(new, batch_id), paths.table("staged"), BATCH)
+        write_partitions(_tag(batch, batch_id), paths.table(table), BATCH)
 
     return run
 
@@ -231,11 +298,13 @@ def run_staging_stream(
     spark: SparkSession, rules_dir: str, landing: str, glob: str, root: Optional[str] = None,
     max_files: Optional[int] = None,
 ) -> StreamPaths:
+    """Stage every new mail file's routed attachments and stop (``availableNow``)."""
     paths = StreamPaths(root or run_dir(spark, "stream_stage_by_bank"))
     cfg = inputs.config(spark, rules_dir)
-    writer = file_stream(spark, landing, glob, max_files).writeStream.foreachBatch(
-        process_staging_batch(spark, cfg, paths)
-    ).option("checkpointLocation", paths.checkpoint)
+    staged = first_arrivals(routed_stream(file_stream(spark, landing, glob, max_files), cfg))
+    writer = staged.writeStream.outputMode("append").foreachBatch(_append_batch(paths, "staged")).option(
+        "checkpointLocation", paths.checkpoint
+    )
     _run(writer)
     return paths
 
