@@ -115,7 +115,8 @@ def test_replayed_batch_rewrites_only_itself(spark, small, scratch_dir):
     paths = incremental.run_mail_ingestion(spark, small, landing, "*.parquet", root, max_files=1)
     before = sorted(map(tuple, spark.read.parquet(paths.table("extraction")).drop("errors").collect()))
     # Replay the second batch by hand, as a restart after a failed commit would.
-    batch = spark.read.parquet(os.path.join(landing, "m2.parquet"))
+    stored = spark.read.parquet(paths.table("staged")).filter(F.col("batch_id") == 1).drop("batch_id")
+    batch = spark.createDataFrame(stored.collect(), stored.schema)
     cfg = incremental.inputs.config(spark, small)
     exported = incremental.inputs.banks(spark, small, "exported")
     incremental.process_mail_batch(spark, cfg, paths, exported)(batch, 1)

@@ -1,14 +1,17 @@
 """Incremental processing of the mailbox and the drop folder with Structured Streaming.
 
-Mail arrives as Parquet files in a landing folder; each trigger hands the
-new rows to a ``foreachBatch`` function that runs the batch pipeline on
-them and stores the result under the batch's own ``batch_id`` partition:
+Mail arrives as Parquet files in a landing folder; each trigger routes the
+new attachments, keeps the first copy of every name, and hands those copies
+to a ``foreachBatch`` function that runs the batch pipeline on them and
+stores the result under the batch's own ``batch_id`` partition:
 
 * the stream's checkpoint records which files were processed, so a restart
   resumes without loss or repetition;
-* names stored by earlier batches are remembered in a name table (one
-  partition per batch) and never displaced by a later copy: a later copy
-  of a stored name is skipped, however early it was sent;
+* names already staged are remembered in the streaming state store (keyed
+  by bank and name, no timeout) and never displaced by a later copy: a
+  later copy of a remembered name is dropped, however early it was sent;
+  SCB advice names, which live inside containers, are remembered in a small
+  stored table;
 * every write replaces only the batch's own partition (dynamic partition
   overwrite), so replaying a batch after a failure rewrites the same rows;
 * no watermark is used: name memory has no time limit and late mail is
@@ -31,6 +34,7 @@ from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tradedocs.operators.dedupe import first_per_key
 from tradedocs.operators.report import SUMMARY_COLUMNS, order_records, parse_summary
@@ -98,26 +102,15 @@ def _skip_known(df: DataFrame, known: Optional[DataFrame], keys: list[str]) -> D
 # ---------------------------------------------------------------- mail to records
 
 
-def _batch_documents(batch: DataFrame, cfg: pl.RunConfig, names: Optional[DataFrame]):
-    """Stage one batch of mail, skipping names stored by earlier batches."""
-    windowed = filter_sent_window(batch, cfg.start, cfg.end)
-    att = windowed.select(
-        "message_id", "sent_on", "received_on", F.posexplode("attachments").alias("pos", "a")
-    ).select(
-        "message_id", "sent_on", "received_on", F.col("pos").cast("int").alias("pos"),
-        F.col("a.file_name").alias("file_name"), F.col("a.content").alias("content"),
-    )
-    routed = route_by_filename(att, cfg.rules).filter(F.col("bank").isin(cfg.parsed))
-    staged = first_per_key(
-        routed.withColumnRenamed("file_name", "pdf_name"),
-        ["bank", "pdf_name"],
-        [F.col("sent_on").asc_nulls_last(), F.col("message_id").asc(), F.col("pos").desc()],
-    )
-    known_staged = None if names is None else names.filter(F.col("level") == "staged")
-    staged = _skip_known(staged, known_staged, ["bank", "pdf_name"])
+def _batch_documents(staged: DataFrame, cfg: pl.RunConfig, advice_names: Optional[DataFrame]):
+    """Documents of one batch of newly staged copies, and the mail item behind each.
+
+    Staged names are new by construction (the state store remembers them);
+    SCB advices are named inside their containers, so an advice name stored
+    by an earlier batch is skipped here.
+    """
     docs = pl.documents_from_staged(staged, cfg)
-    known_docs = None if names is None else names.filter(F.col("level") == "document")
-    credit = _skip_known(docs.credit, known_docs, ["bank", "pdf_name"])
+    credit = _skip_known(docs.credit, advice_names, ["bank", "pdf_name"])
     lineage = staged.select("bank", "pdf_name", "message_id", "received_on")
     if docs.advices is not None:
         parents = staged.filter(F.col("bank") == pl.CONTAINER_BANK).select(
@@ -128,22 +121,27 @@ def _batch_documents(batch: DataFrame, cfg: pl.RunConfig, names: Optional[DataFr
         )
         # A container-error row is named after its container, which is staged itself.
         lineage = lineage.unionByName(advice_lineage).dropDuplicates(["bank", "pdf_name"])
-    return staged, credit, lineage
+    return credit, lineage
 
 
 def process_mail_batch(spark: SparkSession, cfg: pl.RunConfig, paths: StreamPaths, exported: DataFrame):
-    """The ``foreachBatch`` function of the mail ingestion stream."""
+    """The ``foreachBatch`` function of the mail ingestion stream.
+
+    The batch holds the newly staged copies.  They are written once, so the
+    stateful step behind them runs once per batch, and the documents are
+    taken from the stored copy.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        names = _stored(spark, paths.table("names"), batch_id)
-        staged, credit, lineage = _batch_documents(batch, cfg, names)
+        write_partitions(_tag(batch, batch_id), paths.table("staged"), BATCH)
+        staged = spark.read.parquet(paths.table("staged")).filter(F.col(BATCH) == batch_id).drop(BATCH)
+        advice_names = _stored(spark, paths.table("advice_names"), batch_id)
+        credit, lineage = _batch_documents(staged, cfg, advice_names)
         extracted = pl.extract_documents(credit, cfg).join(lineage, ["bank", "pdf_name"], "left")
         write_partitions(_tag(extracted, batch_id), paths.table("extraction"), BATCH)
         stored = spark.read.parquet(paths.table("extraction")).filter(F.col(BATCH) == batch_id)
-        new_names = staged.select(F.lit("staged").alias("level"), "bank", "pdf_name").unionByName(
-            stored.select(F.lit("document").alias("level"), "bank", "pdf_name")
-        )
-        write_partitions(_tag(new_names, batch_id), paths.table("names"), BATCH)
+        names = stored.filter(F.col("bank") == pl.CONTAINER_BANK).select("bank", "pdf_name")
+        write_partitions(_tag(names, batch_id), paths.table("advice_names"), BATCH)
         everything = spark.read.parquet(paths.table("extraction"))
         summary = parse_summary(pl.records_of(everything), pl.rejects_of(everything), exported)
         summary.write.mode("overwrite").parquet(paths.table("summary"))
@@ -163,10 +161,11 @@ def run_mail_ingestion(
     paths = StreamPaths(root or run_dir(spark, "ingest_incremental"))
     cfg = inputs.config(spark, rules_dir)
     exported = inputs.banks(spark, rules_dir, "exported")
-    stream = file_stream(spark, landing, glob, max_files)
-    writer = stream.writeStream.foreachBatch(process_mail_batch(spark, cfg, paths, exported)).option(
-        "checkpointLocation", paths.checkpoint
-    )
+    routed = routed_stream(file_stream(spark, landing, glob, max_files), cfg)
+    staged = first_copies(routed.filter(F.col("bank").isin(cfg.parsed)), SENT_ORDER)
+    writer = staged.writeStream.outputMode("append").foreachBatch(
+        process_mail_batch(spark, cfg, paths, exported)
+    ).option("checkpointLocation", paths.checkpoint)
     _run(writer)
     return paths
 
@@ -225,42 +224,47 @@ QUALIFY row_number() OVER (PARTITION BY b.bank, a.file_name ORDER BY a.received_
 """
 
 
-def _keep_first_arrival(key, chunks, state):
-    """Per ``(bank, pdf_name)``: emit the first copy ever seen, then remember the name.
+# Which copy of a name a batch keeps: first to arrive, or (as in batch
+# staging) earliest sent; then lowest message id, then last position.
+ARRIVAL_ORDER = (("received_on", True), ("message_id", True), ("pos", False))
+SENT_ORDER = (("sent_on", True), ("message_id", True), ("pos", False))
 
-    Within a micro-batch the first copy is the lowest ``received_on``, then
-    the lowest ``message_id``, then the highest ``pos``.  Chunks of a large
-    group are scanned one at a time, keeping only the best row so far.
-    """
-    if state.exists:
-        for _ in chunks:
-            pass
-        return
-    best = None
-    for chunk in chunks:
-        if chunk.empty:
-            continue
-        candidates = chunk if best is None else pd.concat([best, chunk], ignore_index=True)
-        ranked = candidates.assign(_neg_pos=-candidates["pos"]).sort_values(
-            ["received_on", "message_id", "_neg_pos"], kind="mergesort"
-        )
-        best = candidates.loc[[ranked.index[0]]]
-    if best is not None:
-        state.update((True,))
-        yield best
 
+def _keep_first(order):
+    """The per-name state function: emit the first copy by ``order``, then remember the name."""
+    columns = [c for c, _ in order]
+    ascending = [a for _, a in order]
+
+    def keep(key, chunks, state):
+        if state.exists:
+            for _ in chunks:
+                pass
+            return
+        best = None
+        for chunk in chunks:
+            if chunk.empty:
+                continue
+            # Chunks of a large group are scanned one at a time, keeping the best row so far.
+            candidates = chunk if best is None else pd.concat([best, chunk], ignore_index=True)
+            ranked = candidates.sort_values(columns, ascending=ascending, kind="mergesort", na_position="last")
+            best = candidates.loc[[ranked.index[0]]]
+        if best is not None:
+            state.update((True,))
+            yield best
+
+    return keep
 
-def first_arrivals(routed: DataFrame) -> DataFrame:
-    """The first copy of each ``(bank, pdf_name)`` over an unbounded stream.
+
+def first_copies(routed: DataFrame, order=ARRIVAL_ORDER) -> DataFrame:
+    """The first copy (by ``order``) of each ``(bank, pdf_name)`` over an unbounded stream.
 
     The name memory lives in the streaming state store, keyed and
     partitioned by name, and checkpointed with the query; it has no
-    timeout, so a name is remembered for good.
+    timeout, so a name is remembered for good and a later copy of a
+    remembered name is dropped, however early it was sent.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
     return routed.groupBy("bank", "pdf_name").applyInPandasWithState(
-        _keep_first_arrival,
+        _keep_first(order),
         outputStructType=STAGED_STREAM_SCHEMA,
         stateStructType="seen boolean",
         outputMode="append",
@@ -301,7 +305,7 @@ def run_staging_stream(
     """Stage every new mail file's routed attachments and stop (``availableNow``)."""
     paths = StreamPaths(root or run_dir(spark, "stream_stage_by_bank"))
     cfg = inputs.config(spark, rules_dir)
-    staged = first_arrivals(routed_stream(file_stream(spark, landing, glob, max_files), cfg))
+    staged = first_copies(routed_stream(file_stream(spark, landing, glob, max_files), cfg), ARRIVAL_ORDER)
     writer = staged.writeStream.outputMode("append").foreachBatch(_append_batch(paths, "staged")).option(
         "checkpointLocation", paths.checkpoint
     )
