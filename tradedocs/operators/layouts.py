@@ -8,6 +8,8 @@ what downstream users of the records have always seen.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import functions as F
 
 from tradedocs.functions.dates import normalize_date
@@ -329,6 +331,7 @@ def prb_layout(sentinel: str = "*") -> Layout:
     return Layout("PRB", tuple(rules), _RECORD)
 
 
+@functools.lru_cache(maxsize=8)
 def logistics_layout(sentinel: str = "*") -> Layout:
     """The wider logistics record read from the upper-case label layout.
 
@@ -360,7 +363,16 @@ def logistics_layout(sentinel: str = "*") -> Layout:
 
 
 def credit_layouts(sentinels: dict[str, str] | None = None) -> dict[str, Layout]:
-    """The four credit layouts keyed by bank, with optional sentinel overrides."""
-    s = sentinels or {}
+    """The four credit layouts keyed by bank, with optional sentinel overrides.
+
+    The same sentinels give the same layout objects, so the expressions
+    compiled for them are reused from job to job.
+    """
+    return dict(_credit_layouts(tuple(sorted((sentinels or {}).items()))))
+
+
+@functools.lru_cache(maxsize=64)
+def _credit_layouts(sentinels: tuple[tuple[str, str], ...]) -> tuple[tuple[str, Layout], ...]:
+    s = dict(sentinels)
     factories = {"HSBC": hsbc_layout, "BBL": bbl_layout, "SCB": scb_layout, "PRB": prb_layout}
-    return {bank: (f(s[bank]) if s.get(bank) else f()) for bank, f in factories.items()}
+    return tuple((bank, f(s[bank]) if s.get(bank) else f()) for bank, f in factories.items())

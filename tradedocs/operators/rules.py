@@ -84,6 +84,117 @@ def _column_name(layout: Layout, name: str, multi: bool) -> str:
     return f"__{layout.name}__{name}" if multi else f"__{name}"
 
 
+class _Compiled:
+    """The Column expressions of a set of layouts, built once and reused.
+
+    Column expressions are immutable descriptions, so the same objects can
+    serve every DataFrame the layouts are applied to; building them costs
+    thousands of calls into the JVM, which a job would otherwise pay again
+    each time it extracts.
+    """
+
+    def __init__(self, layouts: Mapping[str, Layout], key_col: str) -> None:
+        self.layouts = dict(layouts)
+        self.key_col = key_col
+        self.multi = len(layouts) > 1
+        multi = self.multi
+        # Stage i of every layout goes into one select: a rule only reads rules
+        # of earlier stages of its own layout, and fewer, wider selects keep
+        # the plan shallow for the analyzer.
+        staged = {key: _stages(layout) for key, layout in layouts.items()}
+        depth = max((len(st) for st in staged.values()), default=0)
+        self.levels: list[tuple[list[Column], list[str]]] = []
+        for level in range(depth):
+            new_cols, new_names = [], []
+            for key, layout in layouts.items():
+                if level >= len(staged[key]):
+                    continue
+                guard = F.col(key_col) == F.lit(key)
+
+                def ref(name: str, _layout: Layout = layout) -> Column:
+                    return F.col("__raw") if name == "raw" else F.col(_column_name(_layout, name, multi))
+
+                for rule, _ in staged[key][level]:
+                    expr = rule.build(ref)
+                    if multi:
+                        expr = F.when(guard, expr)
+                    name = _column_name(layout, rule.field, multi)
+                    new_cols.append(expr.alias(name))
+                    new_names.append(name)
+            self.levels.append((new_cols, new_names))
+        self.columns: list[str] = []
+        for layout in layouts.values():
+            for c in layout.columns:
+                if c not in self.columns:
+                    self.columns.append(c)
+        self._picked: dict[str, Column] = {}
+        self._exposed: dict[str, Column] = {}
+        self.errors = self._errors()
+
+    def _when_chain(self, branches: list[tuple[str, Column]]) -> Column:
+        expr = None
+        for key, value in branches:
+            cond = F.col(self.key_col) == F.lit(key)
+            expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+        return expr
+
+    def pick(self, c: str) -> Column:
+        if c not in self._picked:
+            branches = []
+            for key, layout in self.layouts.items():
+                if c in {r.field for r in layout.rules}:
+                    value = F.col(_column_name(layout, c, self.multi))
+                elif c in layout.constants:
+                    value = F.lit(layout.constants[c]).cast("string")
+                else:
+                    value = F.lit(None).cast("string")
+                branches.append((key, value))
+            expr = branches[0][1] if not self.multi else self._when_chain(branches)
+            self._picked[c] = expr.cast("string").alias(c)
+        return self._picked[c]
+
+    def _errors(self) -> Column:
+        parts = []
+        for key, layout in self.layouts.items():
+            flags = [
+                F.when(F.col(_column_name(layout, f, self.multi)).isNull(), F.lit(f)) for f in layout.required
+            ]
+            arr = F.array_compact(F.array(*flags)) if flags else F.array().cast("array<string>")
+            parts.append((key, arr))
+        expr = parts[0][1] if not self.multi else self._when_chain(parts)
+        return expr.alias("errors")
+
+    def exposed(self, c: str) -> Column:
+        if c not in self._exposed:
+            branches = [
+                (key, F.col(_column_name(layout, c, self.multi)))
+                for key, layout in self.layouts.items()
+                if c in {r.field for r in layout.rules}
+            ]
+            if not branches:
+                expr = F.lit(None)
+            elif not self.multi:
+                expr = branches[0][1]
+            else:
+                expr = self._when_chain(branches)
+            self._exposed[c] = expr.alias(c)
+        return self._exposed[c]
+
+
+_COMPILED: dict[tuple, _Compiled] = {}
+
+
+def _compiled(layouts: Mapping[str, Layout], key_col: str) -> _Compiled:
+    """The compiled expressions of ``layouts``, cached per JVM and layout objects."""
+    from pyspark import SparkContext
+
+    key = (id(SparkContext._gateway), key_col, tuple((k, id(v)) for k, v in layouts.items()))
+    hit = _COMPILED.get(key)
+    if hit is None or any(hit.layouts[k] is not v for k, v in layouts.items()):
+        hit = _COMPILED[key] = _Compiled(layouts, key_col)
+    return hit
+
+
 def apply_layouts(
     df: DataFrame,
     layouts: Mapping[str, Layout],
@@ -101,84 +212,20 @@ def apply_layouts(
     names intermediate rule values (such as ``_aligned``) to return as they
     are, after ``errors``; a layout without such a rule gives NULL.
     """
-    multi = len(layouts) > 1
-    base = [F.col(c) for c in keep] + [F.col(key_col)]
+    compiled = _compiled(layouts, key_col)
     carried = list(keep) + [key_col]
-    out = df.select(*base, F.col(text_col).alias("__raw"))
+    out = df.select(*[F.col(c) for c in carried], F.col(text_col).alias("__raw"))
     carried.append("__raw")
-
-    for key, layout in layouts.items():
-        guard = F.col(key_col) == F.lit(key)
-
-        def ref(name: str, _layout: Layout = layout) -> Column:
-            return F.col("__raw") if name == "raw" else F.col(_column_name(_layout, name, multi))
-
-        for stage in _stages(layout):
-            new_cols = []
-            for rule, _ in stage:
-                expr = rule.build(ref)
-                if multi:
-                    expr = F.when(guard, expr)
-                new_cols.append(expr.alias(_column_name(layout, rule.field, multi)))
-            out = out.select(*[F.col(c) for c in carried], *new_cols)
-            carried.extend(_column_name(layout, r.field, multi) for r, _ in stage)
-
-    columns: list[str] = []
-    for layout in layouts.values():
-        for c in layout.columns:
-            if c not in columns:
-                columns.append(c)
-
-    def pick(c: str) -> Column:
-        branches = []
-        for key, layout in layouts.items():
-            names = {r.field for r in layout.rules}
-            if c in names:
-                value = F.col(_column_name(layout, c, multi))
-            elif c in layout.constants:
-                value = F.lit(layout.constants[c]).cast("string")
-            else:
-                value = F.lit(None).cast("string")
-            branches.append((key, value))
-        if not multi:
-            return branches[0][1].cast("string").alias(c)
-        expr = None
-        for key, value in branches:
-            cond = F.col(key_col) == F.lit(key)
-            expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-        return expr.cast("string").alias(c)
-
-    def errors() -> Column:
-        parts = []
-        for key, layout in layouts.items():
-            flags = [
-                F.when(F.col(_column_name(layout, f, multi)).isNull(), F.lit(f)) for f in layout.required
-            ]
-            arr = F.array_compact(F.array(*flags)) if flags else F.array().cast("array<string>")
-            parts.append((key, arr))
-        if not multi:
-            return parts[0][1].alias("errors")
-        expr = None
-        for key, arr in parts:
-            cond = F.col(key_col) == F.lit(key)
-            expr = F.when(cond, arr) if expr is None else expr.when(cond, arr)
-        return expr.alias("errors")
-
-    def exposed(c: str) -> Column:
-        expr = None
-        for key, layout in layouts.items():
-            if c not in {r.field for r in layout.rules}:
-                continue
-            value = F.col(_column_name(layout, c, multi))
-            if not multi:
-                return value.alias(c)
-            cond = F.col(key_col) == F.lit(key)
-            expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-        return (expr if expr is not None else F.lit(None)).alias(c)
-
-    record = [pick(c) for c in columns if c not in keep and c != key_col]
+    for new_cols, new_names in compiled.levels:
+        out = out.select(*[F.col(c) for c in carried], *new_cols)
+        carried.extend(new_names)
+    record = [compiled.pick(c) for c in compiled.columns if c not in keep and c != key_col]
     return out.select(
-        *[F.col(c) for c in keep], *record, F.col(key_col), errors(), *[exposed(c) for c in expose]
+        *[F.col(c) for c in keep],
+        *record,
+        F.col(key_col),
+        compiled.errors,
+        *[compiled.exposed(c) for c in expose],
     )
 
 

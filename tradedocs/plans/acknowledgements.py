@@ -14,6 +14,8 @@ caller: four rules over the acknowledgement text::
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradedocs.functions.text import rx, strip
@@ -26,6 +28,7 @@ from tradedocs.sources.tables import read_mail
 ACK_BANK = "MTB"
 
 
+@functools.lru_cache(maxsize=1)
 def acknowledgement_layout() -> Layout:
     """Reference, applicant, currency and amount of an acknowledgement."""
     rules = (
