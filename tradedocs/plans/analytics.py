@@ -312,7 +312,9 @@ def tariff_code_modes(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = pl.documents(read_mail(spark, sf_dir), cfg, wanted)
     readable = docs.credit.filter(F.col("error").isNull() & F.col("bank").isin(wanted))
     sentinels = {r.bank: r.sentinel for r in cfg.rules if r.sentinel}
-    layouts = {b: lay for b, lay in credit_layouts(sentinels).items() if b in wanted}
+    # All parsing banks' layouts, as the record jobs use them, so their
+    # compiled expressions are shared; rows of other banks are filtered out above.
+    layouts = {b: lay for b, lay in credit_layouts(sentinels).items() if b in cfg.parsed}
     extracted = apply_layouts(readable, layouts, expose=("_aligned",))
     accepted = extracted.filter(F.size("errors") == 0)
     return accepted.select("bank", "pdf_name", F.inline(code_rows(F.col("_aligned"))))

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import datetime as _dt
 import time
+import uuid
 from typing import Optional
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -307,9 +308,9 @@ def _timed_run(spark: SparkSession, sf_dir: str, name: str, **kw):
     cfg = _config(spark, sf_dir, **kw)
     mail = read_mail(spark, sf_dir)
     out = run_dir(spark, name)
-    docs = pl.documents(mail, cfg)
-    sinks.stage_by_bank(docs.staged, out + "/staged")
-    # Later steps read the staged store instead of re-deriving it from the mail.
+    # Every routed bank is staged (acknowledgements too); later steps read the
+    # staged store instead of re-deriving it from the mail.
+    sinks.stage_by_bank(pl.staged_attachments(mail, cfg), out + "/staged")
     staged = spark.read.parquet(out + "/staged").select(
         "bank", "pdf_name", "message_id", "sent_on", "pos", "content"
     )
@@ -317,10 +318,13 @@ def _timed_run(spark: SparkSession, sf_dir: str, name: str, **kw):
     metrics = []
     for bank in cfg.parsed:
         started = time.monotonic()
-        extraction = pl.extract_documents(docs.credit, cfg, [bank])
+        # Rows written are counted while writing, not by reading the output again.
+        written = Observation(f"written_{bank}_{uuid.uuid4().hex[:8]}")
+        extraction = pl.extract_documents(docs.credit, cfg, [bank]).observe(
+            written, F.count(F.lit(1)).alias("rows")
+        )
         sinks.write_partitions(extraction, out + "/extraction", "bank")
-        n = spark.read.parquet(out + "/extraction").filter(F.col("bank") == bank).count()
-        metrics.append((bank, int(time.monotonic() - started), n))
+        metrics.append((bank, int(time.monotonic() - started), int(written.get["rows"])))
     extracted = spark.read.parquet(out + "/extraction")
     return cfg, out, extracted, metrics
 
