@@ -28,6 +28,8 @@ CASES = {
     "sender_intake": (audit.sender_intake, audit.SENDER_INTAKE_SQL),
     "acknowledgements_monthly": (audit.acknowledgements_monthly, audit.ACKNOWLEDGEMENTS_MONTHLY_SQL),
     "stream_stage_by_bank": (incremental.stream_stage_by_bank, incremental.STREAM_STAGE_BY_BANK_SQL),
+    "fetch_credits": (jobs.fetch_credits, jobs.FETCH_CREDITS_SQL),
+    "conflicting_resends": (audit.conflicting_resends, audit.CONFLICTING_RESENDS_SQL),
 }
 
 TABLES = ("lc_mail", "lc_drop", "bank_rules")

@@ -96,11 +96,11 @@ def typing_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def issue_to_sent_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Days from credit issue to the bank's mail (UTC sent date), per bank."""
-    typed = typed_records(inputs.records(spark, sf_dir)).filter(F.col("issue_on").isNotNull())
-    lineage = inputs.credit_lineage(spark, sf_dir).select("bank", "pdf_name", "sent_on")
-    joined = typed.join(lineage, ["bank", "pdf_name"])
+    extracted = inputs.extraction(spark, sf_dir, carry=("sent_on",))
+    accepted = extracted.filter(F.size("errors") == 0)
+    typed = typed_records(accepted, ["sent_on"]).filter(F.col("issue_on").isNotNull())
     lag = F.datediff(utc_date(F.col("sent_on")), F.col("issue_on")).cast("int")
-    return joined.groupBy("bank", lag.alias("lag_days")).agg(F.count(F.lit(1)).alias("n_credits"))
+    return typed.groupBy("bank", lag.alias("lag_days")).agg(F.count(F.lit(1)).alias("n_credits"))
 
 
 def approx_distinct_beneficiaries(spark: SparkSession, sf_dir: str, lg_k: int = 12) -> DataFrame:
@@ -244,7 +244,7 @@ def priced_lines(extracted: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
 
 
 def _hsbc_priced(spark: SparkSession, sf_dir: str, extra: Sequence[str] = ()) -> DataFrame:
-    extracted = inputs.extraction(spark, sf_dir, ["HSBC"], carry_text=True)
+    extracted = inputs.extraction(spark, sf_dir, ["HSBC"], carry=("text",))
     return priced_lines(extracted, extra)
 
 

@@ -88,6 +88,29 @@ SELECT p.sender_key, p.n_messages, p.n_attachments, coalesce(r.n_routed, 0) AS n
 FROM per_sender p LEFT JOIN per_routed r USING (sender_key)
 """
 
+CONFLICTING_RESENDS_SQL = """
+WITH mail AS (SELECT * FROM lc_mail QUALIFY row_number() OVER (PARTITION BY message_id) = 1),
+att AS (
+  SELECT m.message_id, m.sent_on, CAST(r.i AS INTEGER) AS pos,
+         m.attachments[r.i + 1].file_name AS file_name, m.attachments[r.i + 1].content AS content
+  FROM mail m, range(coalesce(len(m.attachments), 0)) r(i)
+  WHERE CAST(timezone('UTC', m.sent_on) AS DATE) BETWEEN DATE '2023-09-01' AND DATE '2032-12-31'
+), routed AS (
+  SELECT b.bank, a.* FROM att a
+  JOIN bank_rules b ON regexp_matches(a.file_name, '^(?:' || b.name_pattern || ')')
+), survivors AS (
+  SELECT bank, file_name, message_id AS kept_message_id FROM routed
+  QUALIFY row_number() OVER (PARTITION BY bank, file_name ORDER BY sent_on, message_id, pos DESC) = 1
+), grouped AS (
+  SELECT bank, file_name, count(*) AS n_copies,
+         count(DISTINCT content) + CAST(count(*) FILTER (WHERE content IS NULL) > 0 AS BIGINT) AS n_variants,
+         min(sent_on) AS first_sent, max(sent_on) AS last_sent
+  FROM routed GROUP BY bank, file_name
+)
+SELECT g.*, s.kept_message_id FROM grouped g JOIN survivors s USING (bank, file_name)
+WHERE g.n_variants >= 2
+"""
+
 ACKNOWLEDGEMENTS_MONTHLY_SQL = """
 WITH att AS (
   SELECT m.message_id, m.sent_on, CAST(r.i AS INTEGER) AS pos, m.attachments[r.i + 1].file_name AS file_name
@@ -332,11 +355,9 @@ def approx_top_senders(spark: SparkSession, sf_dir: str, k: int = TOP_SENDERS) -
 def lc_records_by_message(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each exported record, the mail item (and SCB container) that delivered it."""
     cfg = inputs.config(spark, sf_dir)
-    recs = inputs.records(spark, sf_dir, cfg.exported).select("bank", "pdf_name")
-    lineage = inputs.credit_lineage(spark, sf_dir)
-    return recs.join(lineage, ["bank", "pdf_name"], "left").select(
-        "bank", "pdf_name", "message_id", "sent_on", "pos", "parent_name"
-    )
+    lineage = ("message_id", "sent_on", "pos", "parent_name")
+    extracted = inputs.extraction(spark, sf_dir, cfg.exported, carry=lineage)
+    return extracted.filter(F.size("errors") == 0).select("bank", "pdf_name", *lineage)
 
 
 def reject_reasons(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -368,16 +389,11 @@ def rejects_by_sender(spark: SparkSession, sf_dir: str) -> DataFrame:
     is its own staged copy), so a desk can see which correspondents send
     incomplete credits and which rule they fail.
     """
-    cfg = inputs.config(spark, sf_dir)
     rejects = (
-        inputs.extraction(spark, sf_dir)
+        inputs.extraction(spark, sf_dir, carry=("message_id",))
         .filter(F.size("errors") > 0)
-        .select("bank", "pdf_name", F.explode("errors").alias("reason"))
+        .select("bank", "pdf_name", "message_id", F.explode("errors").alias("reason"))
     )
-    lineage = inputs.credit_lineage(spark, sf_dir).select("bank", "pdf_name", "message_id")
-    if pl.CONTAINER_BANK in cfg.parsed:
-        containers = inputs.staged_keys(spark, sf_dir, [pl.CONTAINER_BANK]).select("bank", "pdf_name", "message_id")
-        lineage = lineage.unionByName(containers)
     senders = unique_mail_keys(spark, sf_dir).select("message_id", sender_key(F.col("sender")).alias("sender_key"))
-    traced = rejects.join(lineage, ["bank", "pdf_name"]).join(senders, "message_id")
+    traced = rejects.join(senders, "message_id")
     return traced.groupBy("sender_key", "bank", "reason").agg(F.count_distinct("pdf_name").alias("n_documents"))

@@ -33,13 +33,18 @@ def extraction(
     spark: SparkSession,
     sf_dir: str,
     banks: Optional[Sequence[str]] = None,
-    carry_text: bool = False,
+    carry: Sequence[str] = (),
     **kw,
 ) -> DataFrame:
-    """Every credit document of ``banks`` with its record fields and ``errors``."""
+    """Every credit document of ``banks`` with its record fields and ``errors``.
+
+    ``carry`` keeps more document columns on each row: ``text``, or the
+    lineage of the staged copy (``message_id, sent_on, received_on, pos,
+    parent_name``).
+    """
     cfg = config(spark, sf_dir, **kw)
     docs = pl.documents(read_mail(spark, sf_dir), cfg, banks)
-    return pl.extract_documents(docs.credit, cfg, banks, carry_text=carry_text)
+    return pl.extract_documents(docs.credit, cfg, banks, carry=carry)
 
 
 def records(spark: SparkSession, sf_dir: str, banks: Optional[Sequence[str]] = None) -> DataFrame:
@@ -61,27 +66,3 @@ def staged_keys(spark: SparkSession, sf_dir: str, banks_: Optional[Sequence[str]
         "bank", F.col("file_name").alias("pdf_name"), "message_id", "sent_on", "pos"
     )
     return dedupe_by_name(keys)
-
-
-def credit_lineage(spark: SparkSession, sf_dir: str, **kw) -> DataFrame:
-    """``bank, pdf_name, message_id, sent_on, pos, parent_name`` of each parsed document.
-
-    Directly staged documents point at their own staged copy; SCB advices
-    point at the staged container they were taken from (``parent_name``).
-    """
-    cfg = config(spark, sf_dir, **kw)
-    keys = staged_keys(spark, sf_dir, cfg.parsed, **kw)
-    direct = keys.filter(F.col("bank") != pl.CONTAINER_BANK).withColumn(
-        "parent_name", F.lit(None).cast("string")
-    )
-    if pl.CONTAINER_BANK not in cfg.parsed:
-        return direct
-    staged = pl.staged_attachments(read_mail(spark, sf_dir), cfg, [pl.CONTAINER_BANK])
-    advices = pl.scb_advices(pl.container_members(staged, cfg)).select("pdf_name", "parent_name")
-    containers = keys.filter(F.col("bank") == pl.CONTAINER_BANK).select(
-        F.col("pdf_name").alias("parent_name"), "message_id", "sent_on", "pos"
-    )
-    scb = advices.join(containers, "parent_name").select(
-        F.lit(pl.CONTAINER_BANK).alias("bank"), "pdf_name", "message_id", "sent_on", "pos", "parent_name"
-    )
-    return direct.unionByName(scb)

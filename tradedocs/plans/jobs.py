@@ -102,6 +102,17 @@ SELECT * FROM routed
 QUALIFY row_number() OVER (PARTITION BY bank, pdf_name ORDER BY sent_on, message_id, pos DESC) = 1
 """
 
+FETCH_CREDITS_SQL = f"""
+WITH staged AS ({STAGE_BY_BANK_SQL}),
+routed AS (
+  SELECT b.bank, count(*) AS n FROM ({ROUTE_ATTACHMENTS_SQL}) b GROUP BY b.bank
+),
+kept AS (SELECT bank, count(*) AS n FROM staged GROUP BY bank)
+SELECT r.bank, coalesce(x.n, 0) AS n_routed, coalesce(k.n, 0) AS n_staged,
+       coalesce(x.n, 0) - coalesce(k.n, 0) AS n_overwritten
+FROM bank_rules r LEFT JOIN routed x USING (bank) LEFT JOIN kept k USING (bank)
+"""
+
 DROP_FOLDER_LISTING_SQL = """
 SELECT path, regexp_extract(path, '[^/\\\\]*$') AS pdf_name, modification_time, length, content
 FROM lc_drop
@@ -182,13 +193,13 @@ def scb_advices(spark: SparkSession, sf_dir: str) -> DataFrame:
 def decode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Text of every staged document of a parsing bank, or why it cannot be read."""
     cfg = _config(spark, sf_dir)
-    return pl.documents(read_mail(spark, sf_dir), cfg).decoded
+    return pl.documents(read_mail(spark, sf_dir), cfg).decoded.select("bank", "pdf_name", "text", "error")
 
 
 def credit_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents each parsing bank parses: the 'received' set of the report."""
     cfg = _config(spark, sf_dir)
-    return pl.documents(read_mail(spark, sf_dir), cfg).credit
+    return pl.documents(read_mail(spark, sf_dir), cfg).credit.select("bank", "pdf_name", "text", "error")
 
 
 # ---------------------------------------------------------------- extraction
@@ -420,11 +431,8 @@ def backfill_window(
     store = store or run_dir(spark, "backfill_window")
     cfg = inputs.config(spark, sf_dir, start=start, end=end)
     docs = pl.documents(read_mail(spark, sf_dir), cfg)
-    extracted = pl.extract_documents(docs.credit, cfg)
-    lineage = inputs.credit_lineage(spark, sf_dir, start=start, end=end).select(
-        "bank", "pdf_name", utc_date(F.col("sent_on")).alias("sent_day")
-    )
-    dated = extracted.join(lineage, ["bank", "pdf_name"], "left")
+    extracted = pl.extract_documents(docs.credit, cfg, carry=("sent_on",))
+    dated = extracted.withColumn("sent_day", utc_date(F.col("sent_on"))).drop("sent_on")
     days = _days(spark, start, end)
     exported = [b for b in cfg.exported]
     records = dated.filter((F.size("errors") == 0) & F.col("bank").isin(exported)).select(*LC_COLUMNS, "sent_day")

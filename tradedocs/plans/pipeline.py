@@ -85,18 +85,22 @@ def staged_attachments(mail: DataFrame, cfg: RunConfig, banks: Optional[Sequence
     return dedupe_by_name(staged)
 
 
-def container_members(staged: DataFrame, cfg: RunConfig) -> DataFrame:
+# Where a staged copy came from; carried on documents when the staged rows have it.
+LINEAGE = ("message_id", "sent_on", "received_on", "pos")
+
+
+def container_members(staged: DataFrame, cfg: RunConfig, carry: Sequence[str] = ()) -> DataFrame:
     """Embedded files of every staged container of the container bank."""
     containers = staged.filter(F.col("bank") == CONTAINER_BANK)
-    return unwrap_containers(containers, cfg.password, cfg.opener)
+    return unwrap_containers(containers, cfg.password, cfg.opener, carry=carry)
 
 
-def scb_advices(members: DataFrame) -> DataFrame:
-    """``pdf_name, parent_name, content``: one advice per embedded name."""
+def scb_advices(members: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """``pdf_name, parent_name, content`` (and ``carry``): one advice per embedded name."""
     adv = select_advices(members).select(
-        F.col("file_name").alias("pdf_name"), "parent_name", "member_pos", "content"
+        F.col("file_name").alias("pdf_name"), "parent_name", "member_pos", "content", *carry
     )
-    return first_advice(adv).select("pdf_name", "parent_name", "content")
+    return first_advice(adv).select("pdf_name", "parent_name", "content", *carry)
 
 
 @dataclass
@@ -122,48 +126,54 @@ def documents_from_staged(
 ) -> Documents:
     """Unwrap, name-filter and decode already staged attachments."""
     wanted = [b for b in (banks or cfg.parsed) if b in cfg.parsed]
+    # Each document keeps the lineage of its staged copy (an advice, that of its
+    # container, named in parent_name), so no later join has to rebuild it.
+    lineage = [c for c in LINEAGE if c in staged.columns]
     direct = staged.filter(F.col("bank").isin([b for b in wanted if b != CONTAINER_BANK])).select(
-        "bank", "pdf_name", "content"
+        "bank", "pdf_name", "content", *lineage, F.lit(None).cast("string").alias("parent_name")
     )
     members = advices = None
     to_decode = direct
     container_errors = None
     if CONTAINER_BANK in wanted:
-        members = container_members(staged, cfg)
-        advices = scb_advices(members)
+        members = container_members(staged, cfg, lineage)
+        advices = scb_advices(members, lineage)
         to_decode = direct.unionByName(
-            advices.select(F.lit(CONTAINER_BANK).alias("bank"), "pdf_name", "content")
+            advices.select(F.lit(CONTAINER_BANK).alias("bank"), "pdf_name", "content", *lineage, "parent_name")
         )
         container_errors = members.filter(F.col("error") == "container").select(
             F.lit(CONTAINER_BANK).alias("bank"),
             F.col("parent_name").alias("pdf_name"),
             F.lit(None).cast("string").alias("text"),
             F.col("error"),
+            *lineage,
+            F.lit(None).cast("string").alias("parent_name"),
         )
-    decoded = decode_documents(to_decode, cfg.max_bytes, cfg.decoder)
+    keep = ("bank", "pdf_name", *lineage, "parent_name")
+    decoded = decode_documents(to_decode, cfg.max_bytes, cfg.decoder, keep=keep)
     named = to_decode.filter(passes_parse_glob(F.col("bank"), F.col("pdf_name"), cfg.rules))
-    credit = decode_documents(named, cfg.max_bytes, cfg.decoder)
+    credit = decode_documents(named, cfg.max_bytes, cfg.decoder, keep=keep)
     if container_errors is not None:
         credit = credit.unionByName(container_errors)
     return Documents(staged, members, advices, to_decode, decoded, credit)
 
 
 def extract_documents(
-    credit: DataFrame, cfg: RunConfig, banks: Optional[Sequence[str]] = None, carry_text: bool = False
+    credit: DataFrame, cfg: RunConfig, banks: Optional[Sequence[str]] = None, carry: Sequence[str] = ()
 ) -> DataFrame:
     """All credit documents with their record fields and ``errors``.
 
     Decoding errors become one-element ``errors``; readable documents get the
     failed required rules of their bank's layout.  The result is settled so
-    that splitting it into records and rejects runs each rule once.  With
-    ``carry_text`` the decoded ``text`` stays on each row for jobs that read
-    more from accepted documents than the record holds.
+    that splitting it into records and rejects runs each rule once.  ``carry``
+    keeps more columns of the documents on each row: the decoded ``text``
+    for jobs that read more than the record holds, or lineage columns.
     """
     wanted = [b for b in (banks or cfg.parsed) if b in cfg.parsed]
     sentinels = {r.bank: r.sentinel for r in cfg.rules if r.sentinel}
     layouts = {b: lay for b, lay in credit_layouts(sentinels).items() if b in wanted}
     docs = credit.filter(F.col("bank").isin(wanted))
-    keep = ("pdf_name", "text") if carry_text else ("pdf_name",)
+    keep = ("pdf_name", *carry)
     extracted = apply_layouts(docs, layouts, keep=(*keep, "error"))
     fields = [c for c in LC_COLUMNS if c not in ("pdf_name", "bank")]
     return settle(unreadable_as_rejects(extracted, fields, keep))

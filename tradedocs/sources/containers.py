@@ -16,7 +16,7 @@ import sys
 
 import io
 import zipfile
-from typing import Callable, Iterator, Optional
+from typing import Callable, Iterator, Optional, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -52,20 +52,25 @@ def open_zip(data: bytes, password: Optional[bytes]) -> list[tuple[str, bytes]]:
         return [(info.filename, archive.read(info)) for info in archive.infolist()]
 
 
-def _members(opener: Opener, password: Optional[bytes]):
+def _members(opener: Opener, password: Optional[bytes], carry: Sequence[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cols: dict[str, list] = {f.name: [] for f in _ARROW_SCHEMA}
+        schema = None
+        cols: dict[str, list] = {}
 
         def flush():
-            batch = pa.RecordBatch.from_pydict(cols, schema=_ARROW_SCHEMA)
+            batch = pa.RecordBatch.from_pydict(cols, schema=schema)
             for v in cols.values():
                 v.clear()
             return batch
 
         for batch in batches:
+            if schema is None:
+                schema = pa.schema(list(_ARROW_SCHEMA) + [batch.schema.field(c) for c in carry])
+                cols = {f.name: [] for f in schema}
             names = batch.column(0).to_pylist()
             blobs = batch.column(1).to_pylist()
-            for name, data in zip(names, blobs):
+            carried = [batch.column(c).to_pylist() for c in carry]
+            for i, (name, data) in enumerate(zip(names, blobs)):
                 try:
                     if data is None:
                         raise ValueError("no content")
@@ -73,16 +78,18 @@ def _members(opener: Opener, password: Optional[bytes]):
                 except Exception:
                     rows = [(None, None, None, "container")]
                 else:
-                    rows = [(i, fname, content, None) for i, (fname, content) in enumerate(members)]
+                    rows = [(j, fname, content, None) for j, (fname, content) in enumerate(members)]
                 for pos, fname, content, error in rows:
                     cols["parent_name"].append(name)
                     cols["member_pos"].append(pos)
                     cols["file_name"].append(fname)
                     cols["content"].append(content)
                     cols["error"].append(error)
+                    for c, values in zip(carry, carried):
+                        cols[c].append(values[i])
                 if len(cols["parent_name"]) >= _BATCH_ROWS:
                     yield flush()
-        if cols["parent_name"]:
+        if cols.get("parent_name"):
             yield flush()
 
     return run
@@ -93,15 +100,20 @@ def unwrap_containers(
     password: Optional[bytes] = None,
     opener: Opener = open_zip,
     name_col: str = "pdf_name",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """``parent_name, member_pos, file_name, content, error`` for each embedded file.
 
     ``opener(bytes, password)`` returns ``[(file_name, bytes), ...]`` and may
     raise; the default reads ZIP archives.  Pass a PDF library's opener to
-    read real protected PDFs.
+    read real protected PDFs.  ``carry`` columns of the container (such as
+    the mail item it came in) are repeated on each of its members.
     """
-    src = containers.select(name_col, "content")
-    return src.mapInArrow(_members(opener, password), MEMBER_SCHEMA)
+    src = containers.select(name_col, "content", *carry)
+    extra = "".join(
+        f", `{f.name}` {f.dataType.simpleString()}" for f in src.schema.fields if f.name in carry
+    )
+    return src.mapInArrow(_members(opener, password, tuple(carry)), MEMBER_SCHEMA + extra)
 
 
 def select_advices(members: DataFrame) -> DataFrame:

@@ -102,26 +102,15 @@ def _skip_known(df: DataFrame, known: Optional[DataFrame], keys: list[str]) -> D
 # ---------------------------------------------------------------- mail to records
 
 
-def _batch_documents(staged: DataFrame, cfg: pl.RunConfig, advice_names: Optional[DataFrame]):
-    """Documents of one batch of newly staged copies, and the mail item behind each.
+def _batch_documents(staged: DataFrame, cfg: pl.RunConfig, advice_names: Optional[DataFrame]) -> DataFrame:
+    """Documents of one batch of newly staged copies, each with the mail item behind it.
 
     Staged names are new by construction (the state store remembers them);
     SCB advices are named inside their containers, so an advice name stored
     by an earlier batch is skipped here.
     """
     docs = pl.documents_from_staged(staged, cfg)
-    credit = _skip_known(docs.credit, advice_names, ["bank", "pdf_name"])
-    lineage = staged.select("bank", "pdf_name", "message_id", "received_on")
-    if docs.advices is not None:
-        parents = staged.filter(F.col("bank") == pl.CONTAINER_BANK).select(
-            F.col("pdf_name").alias("parent_name"), "message_id", "received_on"
-        )
-        advice_lineage = docs.advices.join(parents, "parent_name").select(
-            F.lit(pl.CONTAINER_BANK).alias("bank"), "pdf_name", "message_id", "received_on"
-        )
-        # A container-error row is named after its container, which is staged itself.
-        lineage = lineage.unionByName(advice_lineage).dropDuplicates(["bank", "pdf_name"])
-    return credit, lineage
+    return _skip_known(docs.credit, advice_names, ["bank", "pdf_name"])
 
 
 def process_mail_batch(spark: SparkSession, cfg: pl.RunConfig, paths: StreamPaths, exported: DataFrame):
@@ -136,8 +125,8 @@ def process_mail_batch(spark: SparkSession, cfg: pl.RunConfig, paths: StreamPath
         write_partitions(_tag(batch, batch_id), paths.table("staged"), BATCH)
         staged = spark.read.parquet(paths.table("staged")).filter(F.col(BATCH) == batch_id).drop(BATCH)
         advice_names = _stored(spark, paths.table("advice_names"), batch_id)
-        credit, lineage = _batch_documents(staged, cfg, advice_names)
-        extracted = pl.extract_documents(credit, cfg).join(lineage, ["bank", "pdf_name"], "left")
+        credit = _batch_documents(staged, cfg, advice_names)
+        extracted = pl.extract_documents(credit, cfg, carry=("message_id", "received_on"))
         write_partitions(_tag(extracted, batch_id), paths.table("extraction"), BATCH)
         stored = spark.read.parquet(paths.table("extraction")).filter(F.col(BATCH) == batch_id)
         names = stored.filter(F.col("bank") == pl.CONTAINER_BANK).select("bank", "pdf_name")
