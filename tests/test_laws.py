@@ -229,3 +229,16 @@ def test_rejects_by_sender_reconcile_with_reasons(rows_of, folder):
     for r in rows_of(audit.rejects_by_sender, folder):
         by_sender[(r.bank, r.reason)] += r.n_documents
     assert dict(by_sender) == reasons
+
+
+def test_container_audit_recounts(rows_of, folder):
+    members = rows_of(jobs.scb_container_members, folder)
+    advices = rows_of(jobs.scb_advices, folder)
+    for row in rows_of(audit.container_audit, folder):
+        mine = [m for m in members if m.parent_name == row.parent_name]
+        failed = any(m.error == "container" for m in mine)
+        ok = [m for m in mine if m.error is None]
+        assert row.opened is (not failed)
+        assert row.n_members == (0 if failed else len(ok))
+        assert row.n_advices == sum(1 for m in ok if "ADV.pdf" in m.file_name)
+        assert row.n_advices_kept == sum(1 for a in advices if a.parent_name == row.parent_name)

@@ -182,20 +182,28 @@ def staging_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def container_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per staged SCB container: whether it opened, its members, advices found and advices kept."""
+    """Per staged SCB container: whether it opened, its members, advices found and advices kept.
+
+    Each container is opened once: the advice kept for a name (lowest
+    container name, then last member) is flagged with a window over the
+    advice names, and one aggregation per container counts everything.
+    """
     cfg = inputs.config(spark, sf_dir)
     staged = pl.staged_attachments(read_mail(spark, sf_dir), cfg, [pl.CONTAINER_BANK])
     members = pl.container_members(staged, cfg)
-    per_parent = members.groupBy("parent_name").agg(
+    is_advice = F.col("error").isNull() & F.coalesce(F.col("file_name").contains("ADV.pdf"), F.lit(False))
+    first = Window.partitionBy(is_advice, "file_name").orderBy(F.col("parent_name"), F.col("member_pos").desc())
+    flagged = members.withColumn("is_advice", is_advice).withColumn(
+        "kept", F.col("is_advice") & (F.row_number().over(first) == 1)
+    )
+    per_parent = flagged.groupBy("parent_name").agg(
         F.count_if(F.col("error") == "container").alias("n_failed"),
         F.count_if(F.col("error").isNull()).alias("n_members"),
-        F.count_if(F.col("error").isNull() & F.col("file_name").contains("ADV.pdf")).alias("n_advices"),
-    )
-    kept = (
-        pl.scb_advices(members).groupBy("parent_name").agg(F.count(F.lit(1)).alias("n_advices_kept"))
+        F.count_if("is_advice").alias("n_advices"),
+        F.count_if("kept").alias("n_advices_kept"),
     )
     containers = staged.select(F.col("pdf_name").alias("parent_name"))
-    joined = containers.join(per_parent, "parent_name", "left").join(kept, "parent_name", "left")
+    joined = containers.join(per_parent, "parent_name", "left")
     opened = F.coalesce(F.col("n_failed"), F.lit(0)) == 0
     return joined.select(
         "parent_name",
