@@ -242,3 +242,24 @@ def test_container_audit_recounts(rows_of, folder):
         assert row.n_members == (0 if failed else len(ok))
         assert row.n_advices == sum(1 for m in ok if "ADV.pdf" in m.file_name)
         assert row.n_advices_kept == sum(1 for a in advices if a.parent_name == row.parent_name)
+
+
+def test_staging_audit_recounts(rows_of, folder):
+    import fnmatch
+
+    globs = {"HSBC": "*-T02.PDF", "BBL": "*SWIFT*.PDF", "SCB": "*ADV.pdf", "PRB": "*700.pdf"}
+
+    def passes(bank, name):
+        return bank in globs and fnmatch.fnmatchcase(name.lower(), globs[bank].lower())
+
+    routed = collections.Counter(r.bank for r in rows_of(jobs.route_attachments, folder))
+    staged = rows_of(jobs.stage_by_bank, folder)
+    received = collections.Counter(r.bank for r in rows_of(jobs.credit_documents, folder))
+    checked = [(r.bank, r.pdf_name) for r in staged if r.bank != "SCB"]
+    checked += [("SCB", r.pdf_name) for r in rows_of(jobs.scb_advices, folder)]
+    filtered = collections.Counter(bank for bank, name in checked if not passes(bank, name))
+    for row in rows_of(audit.staging_audit, folder):
+        assert row.n_routed == routed.get(row.bank, 0)
+        assert row.n_staged == sum(1 for r in staged if r.bank == row.bank)
+        assert row.n_name_filtered == filtered.get(row.bank, 0)
+        assert row.n_received == received.get(row.bank, 0)

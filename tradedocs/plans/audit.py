@@ -159,26 +159,36 @@ def unique_mail_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def staging_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per bank: attachments routed, copies staged, names failing the parse filter, documents received."""
+    """Per bank: attachments routed, copies staged, names failing the parse filter, documents received.
+
+    Everything is counted on keys: routing and staging without the bytes,
+    and the parse filter over the names handed to decoding (SCB advices in
+    place of their containers), which opens each container once.
+    """
     cfg = inputs.config(spark, sf_dir)
     mail = read_mail(spark, sf_dir)
     routed = pl.route_attachments(mail, cfg).groupBy("bank").agg(F.count(F.lit(1)).alias("n_routed"))
     keys = inputs.staged_keys(spark, sf_dir)
-    staged = keys.groupBy("bank").agg(F.count(F.lit(1)).alias("n_staged"))
-    docs = pl.documents(mail, cfg)
-    # Names checked by the parse filter: staged names, SCB advice names in place of containers.
-    checked = keys.filter(F.col("bank") != pl.CONTAINER_BANK).select("bank", "pdf_name")
-    if docs.advices is not None:
-        checked = checked.unionByName(
-            docs.advices.select(F.lit(pl.CONTAINER_BANK).alias("bank"), "pdf_name")
-        )
-    filtered = (
-        checked.filter(~passes_parse_glob(F.col("bank"), F.col("pdf_name"), cfg.rules))
-        .groupBy("bank")
-        .agg(F.count(F.lit(1)).alias("n_name_filtered"))
+    staged = keys.groupBy("bank").agg(
+        F.count(F.lit(1)).alias("n_staged"),
+        # Banks that are never parsed fail the parse filter with every name.
+        F.count_if(~F.col("bank").isin(cfg.parsed)).alias("n_unparsed"),
+    )
+    names = pl.documents(mail, cfg).to_decode.select("bank", "pdf_name", "upstream_error")
+    passes = passes_parse_glob(F.col("bank"), F.col("pdf_name"), cfg.rules)
+    opened = F.col("upstream_error").isNull()
+    checked = names.groupBy("bank").agg(
+        F.count_if(opened & ~passes).alias("n_filtered"),
+        F.count_if(~opened | passes).alias("n_received"),
+    )
+    out = _per_bank(spark, sf_dir, routed, staged, checked)
+    return out.select(
+        "bank",
+        "n_routed",
+        "n_staged",
+        (F.col("n_filtered") + F.col("n_unparsed")).alias("n_name_filtered"),
+        "n_received",
     )
-    received = docs.credit.groupBy("bank").agg(F.count(F.lit(1)).alias("n_received"))
-    return _per_bank(spark, sf_dir, routed, staged, filtered, received)
 
 
 def container_audit(spark: SparkSession, sf_dir: str) -> DataFrame:

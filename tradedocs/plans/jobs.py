@@ -25,7 +25,7 @@ from tradedocs.operators.rules import apply_layouts, settle, unreadable_as_rejec
 from tradedocs.operators.typed import typed_records as to_typed
 from tradedocs.plans import inputs
 from tradedocs.plans import pipeline as pl
-from tradedocs.session import run_dir
+from tradedocs.session import run_dir, stash
 from tradedocs.sources import sinks
 from tradedocs.sources.decode import decode_documents as decode
 from tradedocs.sources.files import listing_in_folder
@@ -257,8 +257,11 @@ def lc_records_combined(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _summary(spark: SparkSession, sf_dir: str, flag: str) -> DataFrame:
     banks = _banks(spark, sf_dir, flag)
-    extracted = settle(_extracted(spark, sf_dir))
-    return parse_summary(pl.records_of(extracted), pl.rejects_of(extracted), banks)
+    # The counts and the sample of rejected names both read one stored copy
+    # of the slim outcome, so the documents are extracted once.
+    outcome = stash(spark, _extracted(spark, sf_dir).select("bank", "pdf_name", "errors"), "parse_outcome")
+    accepted = outcome.filter(F.size("errors") == 0)
+    return parse_summary(accepted, pl.rejects_of(outcome), banks)
 
 
 def parse_summary_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import Callable, Optional, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradedocs.operators.dedupe import dedupe_by_name, first_advice
@@ -121,6 +121,31 @@ def documents(mail: DataFrame, cfg: RunConfig, banks: Optional[Sequence[str]] =
     return documents_from_staged(staged_attachments(mail, cfg, wanted), cfg, wanted)
 
 
+def container_documents(members: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Documents taken from opened containers, in one pass over their members.
+
+    Kept advices (one per embedded name: lowest container name, then last
+    member) become documents named after the advice, with ``parent_name``
+    the container; a container that could not be opened becomes one row
+    named after itself with ``error = 'container'``.  Both come out of the
+    same window, so each container is opened once however the result is
+    used.
+    """
+    is_advice = F.col("error").isNull() & F.coalesce(F.col("file_name").contains("ADV.pdf"), F.lit(False))
+    failed = F.coalesce(F.col("error") == "container", F.lit(False))
+    candidates = members.filter(is_advice | failed).withColumn("__failed", failed)
+    key = F.when(F.col("__failed"), F.col("parent_name")).otherwise(F.col("file_name"))
+    w = Window.partitionBy(F.col("__failed"), key).orderBy(F.col("parent_name"), F.col("member_pos").desc())
+    first = candidates.withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") == 1)
+    return first.select(
+        F.when(F.col("__failed"), F.col("parent_name")).otherwise(F.col("file_name")).alias("pdf_name"),
+        F.when(~F.col("__failed"), F.col("parent_name")).alias("parent_name"),
+        "content",
+        *carry,
+        F.when(F.col("__failed"), F.lit("container")).alias("upstream_error"),
+    )
+
+
 def documents_from_staged(
     staged: DataFrame, cfg: RunConfig, banks: Optional[Sequence[str]] = None
 ) -> Documents:
@@ -130,31 +155,40 @@ def documents_from_staged(
     # container, named in parent_name), so no later join has to rebuild it.
     lineage = [c for c in LINEAGE if c in staged.columns]
     direct = staged.filter(F.col("bank").isin([b for b in wanted if b != CONTAINER_BANK])).select(
-        "bank", "pdf_name", "content", *lineage, F.lit(None).cast("string").alias("parent_name")
+        "bank",
+        "pdf_name",
+        "content",
+        *lineage,
+        F.lit(None).cast("string").alias("parent_name"),
+        F.lit(None).cast("string").alias("upstream_error"),
     )
     members = advices = None
     to_decode = direct
-    container_errors = None
     if CONTAINER_BANK in wanted:
         members = container_members(staged, cfg, lineage)
-        advices = scb_advices(members, lineage)
-        to_decode = direct.unionByName(
-            advices.select(F.lit(CONTAINER_BANK).alias("bank"), "pdf_name", "content", *lineage, "parent_name")
+        from_containers = container_documents(members, lineage)
+        advices = from_containers.filter(F.col("upstream_error").isNull()).select(
+            "pdf_name", "parent_name", "content", *lineage
         )
-        container_errors = members.filter(F.col("error") == "container").select(
-            F.lit(CONTAINER_BANK).alias("bank"),
-            F.col("parent_name").alias("pdf_name"),
-            F.lit(None).cast("string").alias("text"),
-            F.col("error"),
-            *lineage,
-            F.lit(None).cast("string").alias("parent_name"),
+        to_decode = direct.unionByName(from_containers.withColumn("bank", F.lit(CONTAINER_BANK)))
+    keep = ("bank", "pdf_name", *lineage, "parent_name", "upstream_error")
+
+    def decode(df: DataFrame) -> DataFrame:
+        # An error found before decoding (a container that did not open) wins.
+        out = decode_documents(df, cfg.max_bytes, cfg.decoder, keep=keep)
+        upstream = F.col("upstream_error")
+        return out.select(
+            *keep[:-1],
+            F.when(upstream.isNull(), F.col("text")).alias("text"),
+            F.coalesce(upstream, F.col("error")).alias("error"),
         )
-    keep = ("bank", "pdf_name", *lineage, "parent_name")
-    decoded = decode_documents(to_decode, cfg.max_bytes, cfg.decoder, keep=keep)
-    named = to_decode.filter(passes_parse_glob(F.col("bank"), F.col("pdf_name"), cfg.rules))
-    credit = decode_documents(named, cfg.max_bytes, cfg.decoder, keep=keep)
-    if container_errors is not None:
-        credit = credit.unionByName(container_errors)
+
+    readable_names = to_decode.filter(F.col("upstream_error").isNull())
+    decoded = decode(readable_names)
+    named = to_decode.filter(
+        F.col("upstream_error").isNotNull() | passes_parse_glob(F.col("bank"), F.col("pdf_name"), cfg.rules)
+    )
+    credit = decode(named)
     return Documents(staged, members, advices, to_decode, decoded, credit)
 
 
