@@ -263,3 +263,26 @@ def test_staging_audit_recounts(rows_of, folder):
         assert row.n_staged == sum(1 for r in staged if r.bank == row.bank)
         assert row.n_name_filtered == filtered.get(row.bank, 0)
         assert row.n_received == received.get(row.bank, 0)
+
+
+def test_summary_parts_merge(spark):
+    from tradedocs.operators.report import parse_summary, summary_from_parts, summary_parts
+
+    # Made-up document names for the test; names containing commas count once.
+    accepted = [("HSBC", f"A{i}-T02.PDF") for i in range(7)] + [("BBL", "B,1.PDF")]
+    rejected = [("HSBC", f"R{i}-T02.PDF") for i in range(5)] + [("SCB", "C1ADV.pdf"), ("SCB", "C,2ADV.pdf")]
+    banks = spark.createDataFrame([("HSBC", 1), ("BBL", 2), ("SCB", 3)], "bank string, report_rank int")
+    schema = "bank string, pdf_name string"
+
+    def frames(rows_a, rows_r):
+        return spark.createDataFrame(rows_a, schema), spark.createDataFrame(rows_r, schema)
+
+    whole = parse_summary(*frames(accepted, rejected), banks).collect()
+    first = summary_parts(*frames(accepted[::2], rejected[::2]))
+    second = summary_parts(*frames(accepted[1::2], rejected[1::2]))
+    merged = summary_from_parts(first.unionByName(second), banks).collect()
+    assert merged == whole
+    hsbc = whole[0]
+    assert (hsbc.lcs_received, hsbc.lcs_parsed, hsbc.lcs_incomplete) == (12, 7, 5)
+    assert hsbc.incomplete_docs == "R4-T02.PDF, R3-T02.PDF, R2-T02.PDF, ..."
+    assert whole[2].incomplete_docs == "C1ADV.pdf, C,2ADV.pdf"

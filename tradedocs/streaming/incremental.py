@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tradedocs.operators.dedupe import first_per_key
-from tradedocs.operators.report import SUMMARY_COLUMNS, order_records, parse_summary
+from tradedocs.operators.report import SUMMARY_COLUMNS, order_records, summary_from_parts, summary_parts
 from tradedocs.operators.routing import route_by_filename
 from tradedocs.plans import inputs
 from tradedocs.plans import pipeline as pl
@@ -131,8 +131,10 @@ def process_mail_batch(spark: SparkSession, cfg: pl.RunConfig, paths: StreamPath
         stored = spark.read.parquet(paths.table("extraction")).filter(F.col(BATCH) == batch_id)
         names = stored.filter(F.col("bank") == pl.CONTAINER_BANK).select("bank", "pdf_name")
         write_partitions(_tag(names, batch_id), paths.table("advice_names"), BATCH)
-        everything = spark.read.parquet(paths.table("extraction"))
-        summary = parse_summary(pl.records_of(everything), pl.rejects_of(everything), exported)
+        # The report is merged from one small part per batch, not re-read from history.
+        part = summary_parts(pl.records_of(stored), pl.rejects_of(stored))
+        write_partitions(_tag(part, batch_id), paths.table("summary_parts"), BATCH)
+        summary = summary_from_parts(spark.read.parquet(paths.table("summary_parts")), exported)
         summary.write.mode("overwrite").parquet(paths.table("summary"))
 
     return run
