@@ -286,3 +286,30 @@ def test_summary_parts_merge(spark):
     assert (hsbc.lcs_received, hsbc.lcs_parsed, hsbc.lcs_incomplete) == (12, 7, 5)
     assert hsbc.incomplete_docs == "R4-T02.PDF, R3-T02.PDF, R2-T02.PDF, ..."
     assert whole[2].incomplete_docs == "C1ADV.pdf, C,2ADV.pdf"
+
+
+def test_price_trend_matches_brute_force(rows_of, medium):
+    import datetime as dt
+
+    ben = {r.pdf_name: (r.beneficiary, r.issue_date) for r in rows_of(jobs.extract_hsbc, medium)}
+    best = {}
+    for r in rows_of(analytics.priced_goods_lines, medium):
+        beneficiary, issue = ben[r.pdf_name]
+        try:
+            month = dt.date(2000 + int(issue[:2]), int(issue[2:4]), 1)
+            dt.date(2000 + int(issue[:2]), int(issue[2:4]), int(issue[4:6]))
+        except ValueError:
+            continue
+        key = (r.material, r.currency, r.unit, month)
+        best[key] = min(best.get(key, (r.rate, beneficiary)), (r.rate, beneficiary))
+    rows = {(r.material, r.currency, r.unit, r.issue_month): r for r in rows_of(analytics.supplier_price_trend, medium)}
+    assert set(rows) == set(best)
+    for key, (rate, beneficiary) in best.items():
+        row = rows[key]
+        assert (row.min_rate, row.cheapest_beneficiary) == (rate, beneficiary)
+        earlier = [k for k in best if k[:3] == key[:3] and k[3] < key[3]]
+        if earlier:
+            prev = max(earlier)
+            assert row.previous_month == prev[3] and row.change == rate - best[prev][0]
+        else:
+            assert row.previous_month is None and row.change is None

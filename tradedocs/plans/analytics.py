@@ -268,6 +268,40 @@ def material_rate_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def supplier_price_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Month-over-month change of the lowest quoted unit rate per material, currency and unit.
+
+    One row per (material, currency, unit, issue month) with priced lines:
+    the month's lowest rate and its beneficiary (lowest name among ties),
+    the previous month with quotes and its lowest rate, and the change.
+    The monthly minima are aggregated first, so the window that links
+    consecutive months holds one row per month, not one per line.
+    """
+    lines_ = _hsbc_priced(spark, sf_dir, ["beneficiary", "issue_date"]).filter(F.col("rate").isNotNull())
+    dated = lines_.withColumn("issue_on", parse_date(F.col("issue_date"), "yyMMdd")).filter(
+        F.col("issue_on").isNotNull()
+    )
+    monthly = dated.groupBy(
+        "material", "currency", "unit", F.trunc("issue_on", "month").alias("issue_month")
+    ).agg(
+        F.min(F.struct("rate", "beneficiary")).alias("best"),
+        F.count(F.lit(1)).alias("n_lines"),
+    )
+    w = Window.partitionBy("material", "currency", "unit").orderBy("issue_month")
+    return monthly.select(
+        "material",
+        "currency",
+        "unit",
+        "issue_month",
+        "n_lines",
+        F.col("best.rate").alias("min_rate"),
+        F.col("best.beneficiary").alias("cheapest_beneficiary"),
+        F.lag("issue_month").over(w).alias("previous_month"),
+        F.lag(F.col("best.rate")).over(w).alias("previous_min_rate"),
+        (F.col("best.rate") - F.lag(F.col("best.rate")).over(w)).alias("change"),
+    )
+
+
 def approx_rate_quantiles(spark: SparkSession, sf_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th-percentile unit rate per material, unit and currency.
 
