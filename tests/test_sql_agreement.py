@@ -30,6 +30,7 @@ CASES = {
     "stream_stage_by_bank": (incremental.stream_stage_by_bank, incremental.STREAM_STAGE_BY_BANK_SQL),
     "fetch_credits": (jobs.fetch_credits, jobs.FETCH_CREDITS_SQL),
     "conflicting_resends": (audit.conflicting_resends, audit.CONFLICTING_RESENDS_SQL),
+    "approx_top_senders": (audit.approx_top_senders, audit.APPROX_TOP_SENDERS_SQL),
 }
 
 TABLES = ("lc_mail", "lc_drop", "bank_rules")

@@ -111,6 +111,13 @@ SELECT g.*, s.kept_message_id FROM grouped g JOIN survivors s USING (bank, file_
 WHERE g.n_variants >= 2
 """
 
+APPROX_TOP_SENDERS_SQL = """
+WITH mail AS (SELECT * FROM lc_mail QUALIFY row_number() OVER (PARTITION BY message_id) = 1)
+SELECT lower(regexp_replace(sender, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')) AS sender_key,
+       count(*) AS est_messages
+FROM mail GROUP BY 1 ORDER BY est_messages DESC, sender_key LIMIT 10
+"""
+
 ACKNOWLEDGEMENTS_MONTHLY_SQL = """
 WITH att AS (
   SELECT m.message_id, m.sent_on, CAST(r.i AS INTEGER) AS pos, m.attachments[r.i + 1].file_name AS file_name
