@@ -131,15 +131,10 @@ def exact_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     firsts = rows.groupBy("first").agg(F.count("*").alias("n"), best.alias("best")).join(groups, "first")
     firsts = stash(spark, firsts, "exact-group-firsts")
     kept = firsts.groupBy("group").agg(F.sum("n").alias("group_size"), F.min("best").alias("best"))
+    # a group reaches its rows through the first one of each partition, never as a whole
+    decided = firsts.select("first", "group").join(kept, "group").select("first", F.col("best.keep_id").alias("keep_id"), "group_size")
     return (
         rows.select("doc_id", "first", "text_sha256")
-        .join(firsts.select("first", "group"), "first")
-        .join(kept, "group")
-        .select(
-            "doc_id",
-            F.col("best.keep_id").alias("keep_id"),
-            "group_size",
-            (F.col("doc_id") == F.col("best.keep_id")).alias("kept"),
-            "text_sha256",
-        )
+        .join(decided, "first")
+        .select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
     )

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import codecs
 import json
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -31,7 +32,7 @@ from tokenizers import Tokenizer
 from tradedocs.llm.common import Memo, add_columns, raw_texts
 
 #: Words and token pairs that one Python worker remembers.
-REMEMBERED = 700_000
+REMEMBERED = 250_000
 #: Symbols read between two looks for stable tokens.
 STRIDE = 4096
 
@@ -44,7 +45,7 @@ def byte_alphabet() -> list[str]:
 
 
 class StreamingBpe:
-    """Encoder and decoder for one tokenizer file, given as its JSON text."""
+    """Encoder for one tokenizer file, given as its JSON text."""
 
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
@@ -54,17 +55,16 @@ class StreamingBpe:
         self.vocab = model["vocab"]
         self.ranks = {tuple(m): i for i, m in enumerate(model["merges"])}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.names = {i: s for s, i in (self.vocab | self.special).items()}
         self.lookahead = max((len((a + b).removesuffix(self.end)) for a, b in self.ranks), default=1)
         self.pattern = regex.compile(split["pattern"]["Regex"])
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.normalizer = Tokenizer.from_str(tokenizer_json).normalizer
-        self.tails = {t[i:] for t in self.vocab for i in range(len(t.removesuffix(self.end)))}
+        # the end of every token, and whether it is a token itself
+        self.ends = {t[i:]: t[i:] in self.vocab for t in self.vocab for i in range(len(t.removesuffix(self.end)))}
         self.alphabet = dict(enumerate(byte_alphabet()))
         self.follows = Memo(self._follows, REMEMBERED)
         self.words = Memo(self._word, REMEMBERED)
         self.packed = Memo(self._packed, REMEMBERED)
-        self.token_bytes = [self.names.get(i, "").encode() for i in range(max(self.names) + 1)]
 
     def merged(self, symbols: list[str]) -> list[str]:
         """Plain merging by rank, leftmost first; used on two tokens at a time."""
@@ -80,30 +80,35 @@ class StreamingBpe:
                 ranks[at] = rank((symbols[at], symbols[at + 1]), never)
         return symbols
 
-    def _follows(self, pair: tuple[str, str]) -> bool:
-        """Whether the second token may stand after the first ('' at a word's start)."""
-        left, right = pair
+    def _follows(self, pair: str) -> bool:
+        """Whether the second of two tokens, parted by a space, may stand after the first.
+
+        The first is empty at a word's start.
+        """
+        left, right = pair.split(" ")
         bare = right.removesuffix(self.end)
         symbols = [*left, *bare]
         if bare != right:
             symbols[-1] += self.end
-        return self.merged(symbols) == [t for t in pair if t]
+        return self.merged(symbols) == [t for t in (left, right) if t]
 
     def tokens(self, chunks: Iterable[str]) -> Iterator[list[str]]:
         """Tokens of one word that arrives in chunks, emitted once they are stable."""
         window, last, size = "", [""], [0]  # last[i]: the final token of the encoding of window[:i]
-        vocab, follows, reach, tails = self.vocab, self.follows, self.lookahead, self.tails
-
-        def extend(i: int, tail: str) -> None:
-            for n in range(1, i + 1):
-                token = window[i - n : i] + tail
-                if token not in tails:  # no token ends like this, so no longer one does
-                    break
-                if token in vocab and follows[last[i - n], token]:
-                    last.append(token)
-                    size.append(n)
-                    return
-            raise ValueError(f"no token of the vocabulary ends at {window[:i][-reach:]!r}")
+        ends, follows, reach = self.ends, self.follows, self.lookahead
+
+        def extend(upto: int, tail: str) -> None:
+            for i in range(len(last), upto):
+                for start in range(i - 1, -1, -1):
+                    token = window[start:i] + tail if tail else window[start:i]
+                    if (whole := ends.get(token)) and follows[last[start] + " " + token]:
+                        last.append(token)
+                        size.append(i - start)
+                        break
+                    if whole is None:  # no token ends like this, so no longer one does
+                        break
+                if len(last) == i:
+                    raise ValueError(f"no token of the vocabulary ends at {window[:i][-reach:]!r}")
 
         def path(i: int) -> list[str]:
             found = []
@@ -114,8 +119,7 @@ class StreamingBpe:
 
         for chunk in chunks:
             window += chunk
-            for i in range(len(last), len(window)):  # the last symbol waits: it may end the word
-                extend(i, "")
+            extend(len(window), "")  # all but the last symbol, which may end the word
             at = len(last) - 1
             if at >= STRIDE:
                 open_starts = set(range(at + 1 - reach, at + 1))
@@ -128,31 +132,42 @@ class StreamingBpe:
                     yield path(stable)
                     window, last, size = window[stable:], last[stable:], [0, *size[stable + 1 :]]
         if window:
-            extend(len(window), self.end)
+            extend(len(window) + 1, self.end)
             yield path(len(window))
 
-    def _word(self, word: str) -> list[int]:
+    def _word(self, word: str) -> bytes:
         if not (word.isascii() and word.isprintable()):
             word = word.encode().decode("latin-1").translate(self.alphabet)
         chunks = (word[i : i + STRIDE] for i in range(0, len(word), STRIDE))
-        return [self.vocab[t] for stable in self.tokens(chunks) for t in stable]
+        return array("I", [self.vocab[t] for stable in self.tokens(chunks) for t in stable]).tobytes()
 
     def _packed(self, piece: bytes) -> bytes:
         """The ids of a piece of text without white space at its ends, 4 bytes each."""
         text, ids = piece.decode(), []
         for part in self.cut.split(text) if self.cut and "<" in text else (text,):
             if part in self.special:
-                ids.append(self.special[part])
+                ids.append(array("I", [self.special[part]]).tobytes())
                 continue
             part = part.lower() if part.isascii() else self.normalizer.normalize_str(part)
             for word in (part,) if part.isalpha() and part.isascii() else self.pattern.findall(part):
-                ids += self.words[word] if len(word) < STRIDE else self._word(word)
-        return np.array(ids, "<u4").tobytes()
+                ids.append(self.words[word] if len(word) < STRIDE else self._word(word))
+        return b"".join(ids)
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
         return b"".join(map(self.packed.__getitem__, text.split()))
 
+
+class StreamingDecoder:
+    """Turns packed ids of one tokenizer file into text."""
+
+    def __init__(self, tokenizer_json: str):
+        spec = json.loads(tokenizer_json)
+        names = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.tokens = [b""] * (max(names.values()) + 1)
+        for token, i in names.items():
+            self.tokens[i] = token.encode()
+
     def decode(self, ids: bytes) -> bytes:
         """The text of packed ids in UTF-8: their tokens, with a space between two.
 
@@ -162,7 +177,7 @@ class StreamingBpe:
         state, out = codecs.getincrementaldecoder("utf-8")("replace"), []
         for at in range(0, len(ids), 4 * STRIDE):
             block = np.frombuffer(ids[at : at + 4 * STRIDE], "<u4").tolist()
-            out.append(state.decode((b" " if at else b"") + b" ".join(map(self.token_bytes.__getitem__, block))))
+            out.append(state.decode((b" " if at else b"") + b" ".join(map(self.tokens.__getitem__, block))))
         return ("".join(out) + state.decode(b"", True)).encode()
 
 
@@ -172,6 +187,11 @@ def load(tokenizer_json: str) -> StreamingBpe:
     return StreamingBpe(tokenizer_json)
 
 
+@lru_cache(maxsize=2)
+def load_decoder(tokenizer_json: str) -> StreamingDecoder:
+    return StreamingDecoder(tokenizer_json)
+
+
 def encode_texts(docs: DataFrame, tokenizer_json: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """``docs`` with the packed token ids of every whole text.
 
@@ -190,7 +210,7 @@ def decode_ids(docs: DataFrame, tokenizer_json: str, ids: str = "token_ids", tex
     """``docs`` with the text that packed token ids stand for; null ids give an empty text."""
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        decode = load(tokenizer_json).decode
+        decode = load_decoder(tokenizer_json).decode
         return [pa.array((decode(x.as_py() or b"") for x in batch.column(ids)), pa.binary()).cast(pa.string())]
 
     return add_columns(docs, [(text, T.StringType())], compute)
