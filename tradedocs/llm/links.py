@@ -28,13 +28,13 @@ def connected(edges: DataFrame) -> DataFrame:
         return moved.where("a <> b").distinct()
 
     links = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-    mark = None
+    links = stash(spark, links, "links")  # stored once, as every round reads its links more than once
     while True:
         links = stash(spark, stars(stars(links, True), False), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == mark or not now[0]:
+        ends = links.selectExpr("a AS id", "1 AS up", "0 AS down").unionByName(links.selectExpr("b AS id", "0 AS up", "1 AS down"))
+        ends = ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+        if ends.where("up > 1 OR up + down > 1").isEmpty():
             break
-        mark = now
     return links.select(F.col("a").alias("id"), F.col("b").alias("root")).unionByName(
         links.select(F.col("b").alias("id"), F.col("b").alias("root")).distinct()
     )

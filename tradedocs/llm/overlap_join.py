@@ -6,16 +6,15 @@ them the sets must be equal.  Documents that share a segment so come into one
 block, and no pair is missed.
 
 In a block, every shingle has an inverted list of its documents.  A document is
-linked to those that occur in enough of its own lists.  Its short lists are merged
-with a heap, which gives few candidates, and these are looked up in the long lists
-by binary search until they have reached the overlap, or can't any more.
+linked to those that occur in enough of its own lists.  Its short lists are merged,
+which gives few candidates, and only these are looked up in the long lists, unless
+too few lists are left for them to reach the overlap.
 
 Documents with equal sets take part once.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby
@@ -94,48 +93,55 @@ def segment_keys(hashes: np.ndarray) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def _runs(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """All places of some runs, one run after the other."""
+    ends = np.cumsum(size)
+    return np.arange(ends[-1]) + np.repeat(start - ends + size, size)
+
+
 def search(sets: list[np.ndarray]) -> list[int]:
-    """For each set of a block, the first set of those that its links reach."""
+    """For each set of a block, the first set of those that its links reach.
+
+    Occurrences in sets that are connected already say nothing new and are left out.
+    Once half of the sets are connected, only the others search: they find every link
+    between the two.  So a large group of near copies takes few merges.
+    """
     num, den = SIMILAR
     size = np.array([len(s) for s in sets])
+    first = np.cumsum(size) - size
     names, lists = np.unique(np.concatenate(sets), return_inverse=True)
     owner = np.repeat(np.arange(len(sets)), size)[np.argsort(lists, kind="stable")]
-    start = np.concatenate([[0], np.cumsum(np.bincount(lists, minlength=len(names)))])
-    own = np.split(lists, np.cumsum(size)[:-1])
-    root = list(range(len(sets)))
-
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = i = root[root[i]]
-        return i
+    length = np.bincount(lists, minlength=len(names))
+    start = np.cumsum(length) - length
+    root, wanted = np.arange(len(sets)), np.zeros(len(names), bool)
+    hub = None  # a set of the group that holds half of all
 
     for q in range(len(sets)):
-        mine = own[q][np.argsort(start[own[q] + 1] - start[own[q]], kind="stable")]
-        occurring = [owner[start[x] : start[x + 1]] for x in mine]
-        least = -(-size[q] * num // den)  # no similar set shares less
-        short = len(mine) - (least - 1)
-        merged = heapq.merge(*(x.tolist() for x in occurring[:short] if len(x) > 1))
-        found = [(c, sum(1 for _ in hits)) for c, hits in groupby(merged) if c != q]
-        if not found:
+        if hub is not None and root[q] == root[hub]:
             continue
-        this = find(q)
-        found = [x for x in found if find(x[0]) != this]
-        if not found:
+        mine = lists[first[q] : first[q] + size[q]]
+        least = -(-size[q] * num // den)  # no similar set shares less
+        short = mine[np.argsort(length[mine], kind="stable")][: size[q] - least + 1]
+        occurring = owner[_runs(start[short], length[short])]
+        occurring = occurring[root[occurring] != root[q]]
+        if not len(occurring):
             continue
-        near, count = (np.array(x) for x in zip(*found))
+        near, count = np.unique(occurring, return_counts=True)
         need = -(-(size[near] + size[q]) * num // (num + den))
-        for k in range(short, len(mine)):
-            open_ = count + (len(mine) - k) >= need
-            if not open_.all():
-                near, count, need = near[open_], count[open_], need[open_]
-            if not len(near):
-                break
-            at = np.minimum(np.searchsorted(occurring[k], near), len(occurring[k]) - 1)
-            count = count + (occurring[k][at] == near)
-        for c in near[count >= need].tolist():
-            a, b = sorted((find(q), find(c)))
-            root[b] = a
-    return [find(i) for i in range(len(sets))]
+        open_ = count + least - 1 >= need
+        near, need = near[open_], need[open_]
+        if not len(near):
+            continue
+        wanted[mine] = True
+        shared = np.add.reduceat(wanted[lists[_runs(first[near], size[near])]], np.cumsum(size[near]) - size[near], dtype=np.int64)
+        wanted[mine] = False
+        linked = np.unique(root[np.append(near[shared >= need], q)])
+        if len(linked) > 1:
+            moved = np.isin(root, linked)
+            root[moved] = linked[0]
+            if hub is None and 2 * moved.sum() >= len(sets):
+                hub = q
+    return root.tolist()
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
