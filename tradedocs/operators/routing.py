@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Iterable, Sequence
+from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradedocs.functions.text import glob_regex
 
-# A routing table is configuration; more rows than this means a wrong input.
-MAX_RULES = 1000
-
 
 @dataclass(frozen=True)
 class BankRule:
@@ -25,17 +22,11 @@ class BankRule:
     report_rank: int
 
 
-def load_bank_rules(rules: DataFrame, max_rules: int = MAX_RULES) -> list[BankRule]:
-    """Read the routing table into the plan as literals, ordered by ``report_rank``.
-
-    The table is a handful of configuration rows; its size is checked so a
-    data table passed by mistake fails fast instead of reaching the driver.
-    """
+def load_bank_rules(rules: DataFrame) -> list[BankRule]:
+    """Read the routing table, a row per bank, into the plan as literals, ordered by ``report_rank``."""
     rows = rules.select(
         "bank", "name_pattern", "parse_glob", "sentinel", "parsed", "exported", "report_rank"
-    ).limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"bank rules hold more than {max_rules} rows")
+    ).collect()
     out = [
         BankRule(r.bank, r.name_pattern, r.parse_glob, r.sentinel, bool(r.parsed), bool(r.exported),
                  int(r.report_rank))
@@ -44,14 +35,6 @@ def load_bank_rules(rules: DataFrame, max_rules: int = MAX_RULES) -> list[BankRu
     return sorted(out, key=lambda r: (r.report_rank, r.bank))
 
 
-def parsed_banks(rules: Iterable[BankRule]) -> list[BankRule]:
-    return [r for r in rules if r.parsed]
-
-
-def exported_banks(rules: Iterable[BankRule]) -> list[BankRule]:
-    return [r for r in rules if r.exported]
-
-
 def start_anchored(pattern: str) -> str:
     """A pattern that must match from the first character of the name."""
     return "^(?:" + pattern + ")"

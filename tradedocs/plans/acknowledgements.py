@@ -49,7 +49,7 @@ def extract_acknowledgements(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     cfg = inputs.config(spark, sf_dir)
     staged = pl.staged_attachments(read_mail(spark, sf_dir), cfg, [ACK_BANK])
-    decoded = decode_documents(staged, cfg.max_bytes, cfg.decoder)
+    decoded = decode_documents(staged, None, cfg.decoder)
     layout = acknowledgement_layout()
     parsed = apply_layouts(decoded, {ACK_BANK: layout}, keep=("pdf_name", "error"))
     return unreadable_as_rejects(parsed, layout.columns)

@@ -19,7 +19,7 @@ from tradedocs.functions import similarity as signatures
 from tradedocs.functions.tariff import code_rows
 from tradedocs.functions.text import FLAGS, lines, strip, text_between, unpage
 from tradedocs.operators.layouts import LC_COLUMNS, LOGISTICS_COLUMNS, credit_layouts
-from tradedocs.operators.rules import apply_layouts
+from tradedocs.operators.rules import apply_layouts, settle
 from tradedocs.operators.typed import typed_records
 from tradedocs.plans import inputs
 from tradedocs.plans import pipeline as pl
@@ -145,7 +145,7 @@ def duplicate_credit_numbers(spark: SparkSession, sf_dir: str) -> DataFrame:
     grouped = recs.groupBy("bank", "dc_no").agg(
         F.count_distinct("pdf_name").alias("n_documents"),
         F.sort_array(F.collect_set("pdf_name")).alias("pdf_names"),
-        F.size(F.collect_set(F.struct("dc_amt"))).cast("bigint").alias("n_amounts"),
+        F.count_distinct(F.struct("dc_amt")).alias("n_amounts"),
     )
     return grouped.filter(F.col("n_documents") >= 2)
 
@@ -156,11 +156,12 @@ def invoice_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     cited = recs.select(
         "bank", "pdf_name", F.explode(F.array_distinct(_split_list(F.col("inv_no")))).alias("inv_no")
     )
-    # (bank, pdf_name, inv_no) is unique here, so a count over the reference
-    # is the number of citing credits; the window needs one shuffle and
-    # spills a very common reference instead of holding it in memory.
-    citing = F.count(F.lit(1)).over(Window.partitionBy("inv_no"))
-    return cited.select("bank", "pdf_name", "inv_no", citing.alias("n_credits_citing"))
+    # (bank, pdf_name, inv_no) is unique here, so a count per reference is the
+    # number of citing credits.  A common reference is counted in every task
+    # before the shuffle, and the join back can split it.
+    cited = stash(spark, cited, "cited_invoices")
+    citing = cited.groupBy("inv_no").agg(F.count(F.lit(1)).alias("n_credits_citing"))
+    return cited.join(citing, "inv_no").select("bank", "pdf_name", "inv_no", "n_credits_citing")
 
 
 def insurance_cover_reuse(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -347,7 +348,7 @@ def tariff_code_modes(spark: SparkSession, sf_dir: str) -> DataFrame:
     readable = docs.credit.filter(F.col("error").isNull() & F.col("bank").isin(wanted))
     sentinels = {r.bank: r.sentinel for r in cfg.rules if r.sentinel}
     layouts = {b: lay for b, lay in credit_layouts(sentinels).items() if b in wanted}
-    extracted = apply_layouts(readable, layouts, expose=("_aligned",))
+    extracted = settle(apply_layouts(readable, layouts, expose=("_aligned",)))
     accepted = extracted.filter(F.size("errors") == 0)
     return accepted.select("bank", "pdf_name", F.inline(code_rows(F.col("_aligned"))))
 

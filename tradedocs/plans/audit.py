@@ -16,6 +16,7 @@ from tradedocs.functions.text import strip
 from tradedocs.operators.routing import passes_parse_glob, route_by_filename
 from tradedocs.plans import inputs
 from tradedocs.plans import pipeline as pl
+from tradedocs.session import stash
 from tradedocs.sources.decode import decode_documents
 from tradedocs.sources.mail import filter_sent_window
 from tradedocs.sources.tables import read_bank_rules, read_mail
@@ -160,7 +161,7 @@ def unique_mail_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
         "sender",
         "sent_on",
         "received_on",
-        F.coalesce(F.size("attachments"), F.lit(0)).cast("int").alias("n_attachments"),
+        F.coalesce(F.size("attachments.file_name"), F.lit(0)).cast("int").alias("n_attachments"),
     )
     return slim.dropDuplicates(["message_id"])
 
@@ -201,24 +202,25 @@ def staging_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 def container_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per staged SCB container: whether it opened, its members, advices found and advices kept.
 
-    Each container is opened once: the advice kept for a name (lowest
-    container name, then last member) is flagged with a window over the
-    advice names, and one aggregation per container counts everything.
+    The members are stored once without their bytes.  The advice kept for a name
+    (lowest container name, then last member) is found by an aggregation over
+    the advice names, and one more per container counts everything.
     """
     cfg = inputs.config(spark, sf_dir)
     staged = pl.staged_attachments(read_mail(spark, sf_dir), cfg, [pl.CONTAINER_BANK])
     members = pl.container_members(staged, cfg)
     is_advice = F.col("error").isNull() & F.coalesce(F.col("file_name").contains("ADV.pdf"), F.lit(False))
-    first = Window.partitionBy(is_advice, "file_name").orderBy(F.col("parent_name"), F.col("member_pos").desc())
-    flagged = members.withColumn("is_advice", is_advice).withColumn(
-        "kept", F.col("is_advice") & (F.row_number().over(first) == 1)
+    named = stash(
+        spark, members.select("parent_name", "member_pos", "file_name", "error", is_advice.alias("is_advice")), "members"
     )
-    per_parent = flagged.groupBy("parent_name").agg(
+    first = F.min(F.struct("parent_name", (-F.col("member_pos")).alias("from_last"))).alias("first")
+    kept = named.filter("is_advice").groupBy("file_name").agg(first)
+    kept = kept.groupBy(F.col("first.parent_name").alias("parent_name")).agg(F.count(F.lit(1)).alias("n_advices_kept"))
+    per_parent = named.groupBy("parent_name").agg(
         F.count_if(F.col("error") == "container").alias("n_failed"),
         F.count_if(F.col("error").isNull()).alias("n_members"),
         F.count_if("is_advice").alias("n_advices"),
-        F.count_if("kept").alias("n_advices_kept"),
-    )
+    ).join(kept, "parent_name", "left")
     containers = staged.select(F.col("pdf_name").alias("parent_name"))
     joined = containers.join(per_parent, "parent_name", "left")
     opened = F.coalesce(F.col("n_failed"), F.lit(0)) == 0
@@ -245,7 +247,7 @@ def document_size_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per parsing bank: documents handed to decoding, errors and byte sizes."""
     cfg = inputs.config(spark, sf_dir)
     docs = pl.documents(read_mail(spark, sf_dir), cfg)
-    sized = docs.to_decode.withColumn("n_bytes", F.length("content").cast("bigint"))
+    sized = docs.to_decode.filter(F.col("upstream_error").isNull()).withColumn("n_bytes", F.length("content").cast("bigint"))
     decoded = decode_documents(sized, cfg.max_bytes, cfg.decoder, keep=("bank", "pdf_name", "n_bytes"))
     return decoded.groupBy("bank").agg(
         F.count(F.lit(1)).alias("n_documents"),

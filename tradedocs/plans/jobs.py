@@ -14,7 +14,6 @@ import uuid
 from typing import Optional
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tradedocs.functions.dates import utc_date
@@ -25,7 +24,7 @@ from tradedocs.operators.rules import apply_layouts, settle, unreadable_as_rejec
 from tradedocs.operators.typed import typed_records as to_typed
 from tradedocs.plans import inputs
 from tradedocs.plans import pipeline as pl
-from tradedocs.session import run_dir, stash
+from tradedocs.session import path_exists, run_dir, stash
 from tradedocs.sources import sinks
 from tradedocs.sources.decode import decode_documents as decode
 from tradedocs.sources.files import listing_in_folder
@@ -157,7 +156,7 @@ def stage_by_bank(spark: SparkSession, sf_dir: str) -> DataFrame:
     staged = pl.staged_attachments(read_mail(spark, sf_dir), cfg)
     out = run_dir(spark, "stage_by_bank") + "/staged"
     sinks.stage_by_bank(staged, out)
-    return spark.read.parquet(out).select("bank", "pdf_name", "message_id", "sent_on", "pos", "content")
+    return sinks.read_like(staged, out).select("bank", "pdf_name", "message_id", "sent_on", "pos", "content")
 
 
 def fetch_credits(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -165,8 +164,9 @@ def fetch_credits(spark: SparkSession, sf_dir: str) -> DataFrame:
     cfg = _config(spark, sf_dir)
     mail = read_mail(spark, sf_dir)
     out = run_dir(spark, "fetch_credits") + "/staged"
-    sinks.stage_by_bank(pl.staged_attachments(mail, cfg), out)
-    staged = spark.read.parquet(out).groupBy("bank").agg(F.count(F.lit(1)).alias("n_staged"))
+    kept = pl.staged_attachments(mail, cfg)
+    sinks.stage_by_bank(kept, out)
+    staged = sinks.read_like(kept, out).groupBy("bank").agg(F.count(F.lit(1)).alias("n_staged"))
     routed = pl.route_attachments(mail, cfg).groupBy("bank").agg(F.count(F.lit(1)).alias("n_routed"))
     banks = F.broadcast(read_bank_rules(spark, sf_dir).select("bank"))
     zero = F.lit(0).cast("bigint")
@@ -249,7 +249,8 @@ def lc_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def lc_records_combined(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exported banks' records together in report order, written in that order."""
-    out, extracted = _write_extraction(spark, sf_dir, "lc_records_combined")
+    wanted = _config(spark, sf_dir).exported
+    out, extracted = _write_extraction(spark, sf_dir, "lc_records_combined", banks=wanted)
     ordered = order_records(pl.records_of(extracted), _banks(spark, sf_dir, "exported"))
     sinks.write_records(ordered, out + "/records")
     return ordered
@@ -259,7 +260,9 @@ def _summary(spark: SparkSession, sf_dir: str, flag: str) -> DataFrame:
     banks = _banks(spark, sf_dir, flag)
     # The counts and the sample of rejected names both read one stored copy
     # of the slim outcome, so the documents are extracted once.
-    outcome = stash(spark, _extracted(spark, sf_dir).select("bank", "pdf_name", "errors"), "parse_outcome")
+    cfg = _config(spark, sf_dir)
+    wanted = cfg.exported if flag == "exported" else cfg.parsed
+    outcome = stash(spark, _extracted(spark, sf_dir, wanted).select("bank", "pdf_name", "errors"), "parse_outcome")
     accepted = outcome.filter(F.size("errors") == 0)
     return parse_summary(accepted, pl.rejects_of(outcome), banks)
 
@@ -324,8 +327,9 @@ def _timed_run(spark: SparkSession, sf_dir: str, name: str, **kw):
     out = run_dir(spark, name)
     # Every routed bank is staged (acknowledgements too); later steps read the
     # staged store instead of re-deriving it from the mail.
-    sinks.stage_by_bank(pl.staged_attachments(mail, cfg), out + "/staged")
-    staged = spark.read.parquet(out + "/staged").select(
+    kept = pl.staged_attachments(mail, cfg)
+    sinks.stage_by_bank(kept, out + "/staged")
+    staged = sinks.read_like(kept, out + "/staged").select(
         "bank", "pdf_name", "message_id", "sent_on", "pos", "content"
     )
     docs = pl.documents_from_staged(staged, cfg)
@@ -338,8 +342,8 @@ def _timed_run(spark: SparkSession, sf_dir: str, name: str, **kw):
             written, F.count(F.lit(1)).alias("rows")
         )
         sinks.write_partitions(extraction, out + "/extraction", "bank")
-        metrics.append((bank, int(time.monotonic() - started), int(written.get["rows"])))
-    extracted = spark.read.parquet(out + "/extraction")
+        metrics.append((bank, int(time.monotonic() - started), int(written.get.get("rows") or 0)))
+    extracted = sinks.read_like(pl.extract_documents(docs.credit, cfg), out + "/extraction")
     return cfg, out, extracted, metrics
 
 
@@ -389,8 +393,7 @@ def _publish(spark: SparkSession, report: DataFrame, history: str, run_id: str,
         F.lit(run_id).alias("run_id"), F.lit(run_at).cast("timestamp").alias("run_at"), *report.columns
     )
     sinks.write_partitions(tagged, history, "run_id")
-    stored = spark.read.parquet(history)
-    return stored.select("run_id", "run_at", *SUMMARY_COLUMNS, "sec_to_parse")
+    return sinks.read_like(tagged, history).select("run_id", "run_at", *SUMMARY_COLUMNS, "sec_to_parse")
 
 
 # ---------------------------------------------------------------- stores kept across runs
@@ -436,6 +439,7 @@ def backfill_window(
     docs = pl.documents(read_mail(spark, sf_dir), cfg)
     extracted = pl.extract_documents(docs.credit, cfg, carry=("sent_on",))
     dated = extracted.withColumn("sent_day", utc_date(F.col("sent_on"))).drop("sent_on")
+    dated = stash(spark, dated, "backfill_extraction")  # both stores are written from it
     days = _days(spark, start, end)
     exported = [b for b in cfg.exported]
     records = dated.filter((F.size("errors") == 0) & F.col("bank").isin(exported)).select(*LC_COLUMNS, "sent_day")
@@ -458,22 +462,16 @@ def merge_new_records(spark: SparkSession, records: DataFrame, table: str, run_i
     compares against the other runs' partitions, so replaying a run after a
     failure rewrites the same rows and a repeated input inserts nothing.
     """
-    try:
-        earlier = spark.read.parquet(table).filter(F.col("run_id") != F.lit(run_id)).select("bank", "pdf_name")
-    except AnalysisException:
-        earlier = None
-    new = records if earlier is None else records.join(earlier, ["bank", "pdf_name"], "left_anti")
-    sinks.write_partitions(new.withColumn("run_id", F.lit(run_id)), table, "run_id")
+    tagged = records.withColumn("run_id", F.lit(run_id))
+    if path_exists(spark, table):
+        earlier = sinks.read_like(tagged, table).filter(F.col("run_id") != run_id).select("bank", "pdf_name")
+        tagged = tagged.join(earlier, ["bank", "pdf_name"], "left_anti")
+    sinks.write_partitions(tagged, table, "run_id")
 
 
 def mail_to_records_upsert(spark: SparkSession, sf_dir: str, table: Optional[str] = None) -> DataFrame:
-    """Merge a run's exported records into a persistent record table keyed by bank and name.
-
-    The run is merged twice, the second time as a replay under a new run id;
-    the replay inserts nothing, which is the idempotence the table relies on.
-    """
+    """Merge a run's exported records into a persistent record table keyed by bank and name."""
     table = table or run_dir(spark, "mail_to_records_upsert") + "/records"
     records = pl.records_of(inputs.extraction(spark, sf_dir, inputs.config(spark, sf_dir).exported))
-    merge_new_records(spark, records, table, "run-1")
-    merge_new_records(spark, records, table, "run-2")
-    return spark.read.parquet(table).select(*LC_COLUMNS)
+    merge_new_records(spark, records, table, uuid.uuid4().hex)
+    return sinks.read_like(records, table).select(*LC_COLUMNS)

@@ -2,9 +2,8 @@
 
 Jobs that write (staging, records, run history, streaming checkpoints) put
 their files under the session's checkpoint folder, which on a cluster is
-shared storage named by ``spark.checkpoint.dir``.  A session without one
-gets a folder under its SQL warehouse, which is also where ``saveAsTable``
-would write.  Every run takes a fresh sub-folder, so nothing earlier is
+shared storage named by ``spark.checkpoint.dir``.  Only a local session may go
+without one; it gets a folder under its SQL warehouse.  Every run takes a fresh sub-folder, so nothing earlier is
 overwritten or removed.
 """
 
@@ -24,6 +23,8 @@ def work_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/")
     folder = f"{warehouse}/_tradedocs_work"
     spark.sparkContext.setCheckpointDir(folder)
@@ -35,9 +36,10 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """The file-system path of a ``file:`` URI (for the standard library)."""
-    return path[len("file:"):] if path.startswith("file:") else path
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a store's folder exists, on whatever file system it lies."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
 def table_path(sf_dir: str, name: str) -> str:

@@ -27,13 +27,14 @@ MAX_BYTES = 1_000_000
 EMPTY, TOO_LARGE, DECODE = "empty", "too_large", "decode"
 
 
-def payload_error(content: Column, max_bytes: int = MAX_BYTES) -> Column:
-    """``empty``, ``too_large`` or NULL, checked in that order."""
+def payload_error(content: Column, max_bytes: Optional[int] = MAX_BYTES) -> Column:
+    """``empty``, ``too_large`` or NULL, checked in that order; without ``max_bytes`` any size will do."""
     size = F.length(content)
-    return F.when(content.isNull() | (size == 0), F.lit(EMPTY)).when(size > max_bytes, F.lit(TOO_LARGE))
+    empty = F.when(content.isNull() | (size == 0), F.lit(EMPTY))
+    return empty if max_bytes is None else empty.when(size > max_bytes, F.lit(TOO_LARGE))
 
 
-def decode_utf8(df: DataFrame, max_bytes: int = MAX_BYTES, keep: tuple[str, ...] = ("bank", "pdf_name")) -> DataFrame:
+def decode_utf8(df: DataFrame, max_bytes: Optional[int] = MAX_BYTES, keep: tuple[str, ...] = ("bank", "pdf_name")) -> DataFrame:
     """``keep`` columns plus ``text`` and ``error`` for a ``content`` column of UTF-8 bytes."""
     raw = F.col("content").cast("string")
     guard = payload_error(F.col("content"), max_bytes)
@@ -70,7 +71,7 @@ def _decode_batches(decoder: Callable[[bytes], str], keep: tuple[str, ...]):
 
 def decode_documents(
     df: DataFrame,
-    max_bytes: int = MAX_BYTES,
+    max_bytes: Optional[int] = MAX_BYTES,
     decoder: Optional[Callable[[bytes], str]] = None,
     keep: tuple[str, ...] = ("bank", "pdf_name"),
 ) -> DataFrame:

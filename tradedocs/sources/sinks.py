@@ -22,6 +22,15 @@ def stage_by_bank(staged: DataFrame, path: str) -> None:
     staged.write.mode("overwrite").partitionBy("bank").parquet(path)
 
 
+def read_like(df: DataFrame, path: str) -> DataFrame:
+    """The table at ``path``, which was written with the columns of ``df``.
+
+    Naming the schema keeps a store readable that holds no rows yet, and the
+    types of its partition columns as they were written.
+    """
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace only the partitions present in ``df`` (e.g. one run or one batch)."""
     (

@@ -31,18 +31,18 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tradedocs.operators.dedupe import first_per_key
+from tradedocs.operators.layouts import LC_COLUMNS, LOGISTICS_COLUMNS
 from tradedocs.operators.report import SUMMARY_COLUMNS, order_records, summary_from_parts, summary_parts
 from tradedocs.operators.routing import route_by_filename
 from tradedocs.plans import inputs
 from tradedocs.plans import pipeline as pl
 from tradedocs.plans.jobs import LOGISTICS_FOLDER, LOGISTICS_GLOB, extract_logistics_files
-from tradedocs.session import run_dir
+from tradedocs.session import path_exists, run_dir
 from tradedocs.sources.files import listing_in_folder
 from tradedocs.sources.mail import filter_sent_window
 from tradedocs.sources.sinks import write_partitions
@@ -53,6 +53,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BATCH = "batch_id"
 
+# The stored extractions.  Stores are read with their schema, as a stream's first
+# batches may leave them without rows.
+_TEXT = "{} string".format
+EXTRACTION_SCHEMA = ", ".join(map(_TEXT, LC_COLUMNS)) + (
+    ", errors array<string>, message_id bigint, received_on timestamp, batch_id bigint"
+)
+LOGISTICS_SCHEMA = "path string, " + ", ".join(map(_TEXT, LOGISTICS_COLUMNS)) + ", errors array<string>"
+
 
 @dataclass(frozen=True)
 class StreamPaths:
@@ -77,13 +85,12 @@ def file_stream(spark: SparkSession, landing: str, glob: str, max_files: Optiona
     return reader.parquet(landing)
 
 
-def _stored(spark: SparkSession, path: str, batch_id: int) -> Optional[DataFrame]:
-    """Rows stored by batches other than ``batch_id``, or None before the first write."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
+def _stored(spark: SparkSession, path: str, batch_id: int, keys: list[str]) -> Optional[DataFrame]:
+    """Text ``keys`` stored by batches other than ``batch_id``, or None before the first write."""
+    if not path_exists(spark, path):
         return None
-    return df.filter(F.col(BATCH) != F.lit(batch_id))
+    schema = ", ".join(f"{k} string" for k in keys) + f", {BATCH} bigint"
+    return spark.read.schema(schema).parquet(path).filter(F.col(BATCH) != F.lit(batch_id))
 
 
 def _run(query_writer, trigger_once: bool = True) -> None:
@@ -122,19 +129,22 @@ def process_mail_batch(spark: SparkSession, cfg: pl.RunConfig, paths: StreamPath
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        write_partitions(_tag(batch, batch_id), paths.table("staged"), BATCH)
-        staged = spark.read.parquet(paths.table("staged")).filter(F.col(BATCH) == batch_id).drop(BATCH)
-        advice_names = _stored(spark, paths.table("advice_names"), batch_id)
+        tagged = _tag(batch, batch_id)
+        write_partitions(tagged, paths.table("staged"), BATCH)
+        staged = spark.read.schema(tagged.schema).parquet(paths.table("staged"))
+        staged = staged.filter(F.col(BATCH) == batch_id).drop(BATCH)
+        advice_names = _stored(spark, paths.table("advice_names"), batch_id, ["bank", "pdf_name"])
         credit = _batch_documents(staged, cfg, advice_names)
         extracted = pl.extract_documents(credit, cfg, carry=("message_id", "received_on"))
         write_partitions(_tag(extracted, batch_id), paths.table("extraction"), BATCH)
-        stored = spark.read.parquet(paths.table("extraction")).filter(F.col(BATCH) == batch_id)
+        stored = spark.read.schema(EXTRACTION_SCHEMA).parquet(paths.table("extraction")).filter(F.col(BATCH) == batch_id)
         names = stored.filter(F.col("bank") == pl.CONTAINER_BANK).select("bank", "pdf_name")
         write_partitions(_tag(names, batch_id), paths.table("advice_names"), BATCH)
         # The report is merged from one small part per batch, not re-read from history.
-        part = summary_parts(pl.records_of(stored), pl.rejects_of(stored))
-        write_partitions(_tag(part, batch_id), paths.table("summary_parts"), BATCH)
-        summary = summary_from_parts(spark.read.parquet(paths.table("summary_parts")), exported)
+        part = _tag(summary_parts(pl.records_of(stored), pl.rejects_of(stored)), batch_id)
+        write_partitions(part, paths.table("summary_parts"), BATCH)
+        parts = spark.read.schema(part.schema).parquet(paths.table("summary_parts"))
+        summary = summary_from_parts(parts, exported)
         summary.write.mode("overwrite").parquet(paths.table("summary"))
 
     return run
@@ -163,13 +173,13 @@ def run_mail_ingestion(
 
 def stored_records(spark: SparkSession, paths: StreamPaths, exported: DataFrame) -> DataFrame:
     """Stored records of the exported banks in report order."""
-    everything = spark.read.parquet(paths.table("extraction"))
+    everything = spark.read.schema(EXTRACTION_SCHEMA).parquet(paths.table("extraction"))
     return order_records(pl.records_of(everything), exported)
 
 
 def stored_rejects(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Stored rejects with the mail item that delivered each document."""
-    everything = spark.read.parquet(paths.table("extraction"))
+    everything = spark.read.schema(EXTRACTION_SCHEMA).parquet(paths.table("extraction"))
     return everything.filter(F.size("errors") > 0).select(
         "bank", "pdf_name", "errors", "message_id", "received_on"
     )
@@ -305,7 +315,7 @@ def run_staging_stream(
 
 
 def stored_staging(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return spark.read.parquet(paths.table("staged")).select(
+    return spark.read.schema(STAGED_STREAM_SCHEMA).parquet(paths.table("staged")).select(
         "bank", "pdf_name", "message_id", "sent_on", "received_on", "pos", "content"
     )
 
@@ -320,7 +330,7 @@ def process_drop_batch(spark: SparkSession, paths: StreamPaths, folder: str, glo
         listed = listing_in_folder(batch, folder, glob)
         # A path listed twice in one batch is taken once: its latest version.
         files = first_per_key(listed, ["path"], [F.col("modification_time").desc(), F.col("content").desc()])
-        known = _stored(spark, paths.table("extraction"), batch_id)
+        known = _stored(spark, paths.table("extraction"), batch_id, ["path"])
         files = _skip_known(files, known, ["path"])
         extracted = extract_logistics_files(files)
         write_partitions(_tag(extracted, batch_id), paths.table("extraction"), BATCH)
@@ -341,14 +351,14 @@ def run_drop_stream(
 
 
 def stored_logistics(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    stored = spark.read.parquet(paths.table("extraction"))
+    stored = spark.read.schema(LOGISTICS_SCHEMA).parquet(paths.table("extraction"))
     return stored.filter(F.size("errors") == 0).select(
         "pdf_name", "dc_no", "applicant_name", "beneficiary_name", "port_load", "port_discharge"
     )
 
 
 def stored_logistics_rejects(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    stored = spark.read.parquet(paths.table("extraction"))
+    stored = spark.read.schema(LOGISTICS_SCHEMA).parquet(paths.table("extraction"))
     return stored.filter(F.size("errors") > 0).select("path", "pdf_name", "errors")
 
 
