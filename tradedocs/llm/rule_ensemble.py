@@ -54,7 +54,7 @@ def statistics(raw: bytes) -> tuple[float, ...]:
         int(count[124]) / n,
         int(count[33]) / n,
         int(count[46]) / n,
-        sum(not w[-1:].isalnum() and w[-1] < 128 for w in words[:: max(1, n // 2000)]) / len(words[:: max(1, n // 2000)]),
+        sum(not w[-1:].isalnum() and w[-1] < 128 for w in words) / n,
     )
 
 
