@@ -9,6 +9,7 @@ partial row per task, not one row per credit.
 
 from __future__ import annotations
 
+from itertools import combinations
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -412,60 +413,78 @@ def near_duplicate_documents(
 ) -> DataFrame:
     """Pairs of received documents whose texts are near copies (amendments, re-sends under new names).
 
-    Every readable credit document gets a MinHash signature; documents that
-    agree on a whole band of it share an LSH bucket.  Within a bucket each
-    document is paired with the bucket's smallest ``(bank, pdf_name)`` only,
-    so a bucket of ``n`` copies yields ``n - 1`` pairs, never all pairs.
-    Candidate pairs are kept when their estimated Jaccard similarity (the
-    share of equal signature positions) reaches ``threshold``.
+    Every readable credit document gets a MinHash signature; the share of equal
+    positions estimates the Jaccard similarity of two texts.  See ``near_pairs``.
 
     Columns: ``bank, pdf_name, near_bank, near_pdf_name, similarity, same_text``.
     """
     cfg = inputs.config(spark, sf_dir)
     docs = pl.documents(read_mail(spark, sf_dir), cfg).credit.filter(F.col("error").isNull())
     signed = docs.select(
-        "bank",
-        "pdf_name",
+        F.struct("bank", "pdf_name").alias("doc"),
         F.sha2(F.col("text"), 256).alias("digest"),
         minhash_signature(F.col("text")).alias("sig"),
     )
-    sigs = stash(spark, signed, "near_duplicate_signatures")
-    n_bands = NEAR_HASHES // NEAR_BAND_ROWS
-    bands = sigs.select(
-        "bank",
-        "pdf_name",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(n_bands - 1)),
-                lambda b: F.xxhash64(b, F.slice("sig", b * NEAR_BAND_ROWS + 1, NEAR_BAND_ROWS)),
-            )
-        ).alias("band", "bucket"),
-    )
-    doc = F.struct("bank", "pdf_name")
-    anchors = bands.groupBy("band", "bucket").agg(
-        F.min(doc).alias("anchor"), F.count(F.lit(1)).alias("n")
-    ).filter(F.col("n") >= 2)
-    pairs = (
-        bands.join(anchors, ["band", "bucket"])
-        .filter(doc != F.col("anchor"))
-        .select("bank", "pdf_name", F.col("anchor.bank").alias("near_bank"), F.col("anchor.pdf_name").alias("near_pdf_name"))
-        .distinct()
+    return near_pairs(stash(spark, signed, "near_duplicate_signatures"), threshold).select(
+        "doc.bank",
+        "doc.pdf_name",
+        F.col("near.bank").alias("near_bank"),
+        F.col("near.pdf_name").alias("near_pdf_name"),
+        "similarity",
+        "same_text",
     )
-    left = sigs.select("bank", "pdf_name", F.col("sig").alias("sig_a"), F.col("digest").alias("digest_a"))
-    right = sigs.select(
-        F.col("bank").alias("near_bank"),
-        F.col("pdf_name").alias("near_pdf_name"),
-        F.col("sig").alias("sig_b"),
-        F.col("digest").alias("digest_b"),
+
+
+def near_pairs(signed: DataFrame, threshold: float = NEAR_THRESHOLD) -> DataFrame:
+    """Link every document that has a near copy, without comparing all pairs.
+
+    ``signed`` has columns ``doc`` (unique), ``digest`` and ``sig``.  Documents with
+    equal signatures are linked to the smallest of them, which stands for all.  The
+    others meet in buckets of two equal signature bands; from a similarity of 0.8 on, any
+    two documents share a bucket.  A bucket's smallest document is its anchor and is
+    compared with all others there.  Those that are no near copies of it stay for another
+    round with four times as many anchors, chosen among them, until each has been linked
+    or has been an anchor itself.  So ``n`` near copies give about ``n`` pairs, not all
+    pairs, and an unrelated document in a bucket hides nothing.
+
+    Columns: ``doc, near, similarity, same_text``.
+    """
+    spark = signed.sparkSession
+    first = F.min(F.struct("doc", "digest")).alias("first")
+    classes = stash(spark, signed.groupBy("sig").agg(first), "near_duplicate_classes")
+    copies = signed.join(classes, "sig").where(F.col("doc") != F.col("first.doc"))
+    found = copies.select(
+        "doc", F.col("first.doc").alias("near"), F.lit(1.0).alias("similarity"),
+        (F.col("digest") == F.col("first.digest")).alias("same_text"),
     )
-    scored = pairs.join(left, ["bank", "pdf_name"]).join(right, ["near_bank", "near_pdf_name"])
-    equal = F.size(F.filter(F.zip_with("sig_a", "sig_b", lambda x, y: x == y), lambda e: e))
-    similarity = (equal / F.lit(NEAR_HASHES)).cast("double")
-    return scored.select(
-        "bank",
-        "pdf_name",
-        "near_bank",
-        "near_pdf_name",
-        similarity.alias("similarity"),
-        (F.col("digest_a") == F.col("digest_b")).alias("same_text"),
-    ).filter(F.col("similarity") >= threshold)
+
+    # at 0.8, 4 of 16 bands are equal at least, so one of three runs of bands holds two of them
+    n_bands = NEAR_HASHES // NEAR_BAND_ROWS
+    runs = [range(n_bands * i // 3, n_bands * (i + 1) // 3) for i in range(3)]
+    band = [F.slice("sig", b * NEAR_BAND_ROWS + 1, NEAR_BAND_ROWS) for b in range(n_bands)]
+    buckets = F.array(*[F.xxhash64(F.lit(i * n_bands + j), band[i], band[j]) for run in runs for i, j in combinations(run, 2)])
+    texts = classes.select("first.*", "sig")
+    members = texts.select("doc", F.explode(buckets).alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
+    members = stash(spark, members.join(shared, "bucket"), "near_duplicate_buckets")
+    near = texts.select(F.col("doc").alias("near"), F.col("digest").alias("near_digest"), F.col("sig").alias("near_sig"))
+    equal = F.size(F.filter(F.zip_with("sig", "near_sig", lambda x, y: x == y), lambda e: e))
+
+    waiting, n_anchors = members, 1
+    while not waiting.isEmpty():
+        place = F.pmod(F.xxhash64("doc"), F.lit(n_anchors))
+        anchors = waiting.groupBy("bucket", place.alias("place")).agg(F.min("doc").alias("near")).drop("place")
+        met = members.join(anchors, "bucket").where(F.col("doc") != F.col("near"))
+        scored = met.select("doc", "near").distinct().join(texts, "doc").join(near, "near")
+        linked = scored.withColumn("similarity", equal / F.lit(float(NEAR_HASHES))).where(F.col("similarity") >= threshold)
+        linked = linked.select("doc", "near", "similarity", (F.col("digest") == F.col("near_digest")).alias("same_text"))
+        linked = stash(spark, linked, "near_duplicate_links")
+        found = found.unionByName(linked)
+        done = met.join(linked, ["doc", "near"], "left_semi").select("bucket", "doc")
+        done = done.unionByName(anchors.select("bucket", F.col("near").alias("doc")))
+        left = waiting.join(done, ["bucket", "doc"], "left_anti")
+        waiting = stash(spark, left, "near_duplicate_waiting")
+        n_anchors *= 4
+    # two documents may have been each other's anchor, in different buckets
+    pair = [F.greatest("doc", "near").alias("doc"), F.least("doc", "near").alias("near")]
+    return found.select(*pair, "similarity", "same_text").distinct()
