@@ -1,9 +1,11 @@
 """One job per table or report, each a function of ``(spark, data_folder)``.
 
 The folder holds the input tables as Parquet (``lc_mail``, ``lc_drop``,
-``bank_rules``).  Jobs that have outputs to store write them under a fresh
-folder inside the session's checkpoint folder (see ``tradedocs.session``) and
-return a DataFrame of what they produced.
+``bank_rules``).  Jobs that have outputs to store write them under ``out``, a
+folder that doesn't hold such outputs yet, or else under a fresh folder inside the
+session's checkpoint folder (see ``tradedocs.session``), and return a DataFrame of
+what they produced.  ``settings`` are those of ``pipeline.RunConfig``: the window's
+``start`` and ``end``, the containers' ``password`` and ``opener``, the ``decoder``.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tradedocs.functions.dates import utc_date
+from tradedocs.functions.text import document_name
 from tradedocs.operators.layouts import LC_COLUMNS, LOGISTICS_COLUMNS, logistics_layout
 from tradedocs.operators.report import SUMMARY_COLUMNS, order_records, parse_summary
 from tradedocs.operators.routing import matching_banks
@@ -27,7 +30,7 @@ from tradedocs.plans import pipeline as pl
 from tradedocs.session import path_exists, run_dir, stash
 from tradedocs.sources import sinks
 from tradedocs.sources.decode import decode_documents as decode
-from tradedocs.sources.files import listing_in_folder
+from tradedocs.sources.files import listing_in_folder, scan_documents
 from tradedocs.sources.mail import (
     file_extension,
     filter_sent_window,
@@ -45,6 +48,11 @@ _config = inputs.config
 _banks = inputs.banks
 
 
+def _folder(spark: SparkSession, name: str, out: Optional[str]) -> str:
+    """The folder that a caller chose for a job's outputs, or a fresh one."""
+    return out.rstrip("/") if out else run_dir(spark, name)
+
+
 # SQL (DuckDB dialect, tables as views under their names) stating
 # what the intake jobs below return; tests compare the jobs with it.
 
@@ -150,23 +158,23 @@ def unrouted_attachments(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def stage_by_bank(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stage_by_bank(spark: SparkSession, sf_dir: str, out: Optional[str] = None, **settings) -> DataFrame:
     """One copy per bank and file name, written to a staging folder partitioned by bank."""
-    cfg = _config(spark, sf_dir)
+    cfg = _config(spark, sf_dir, **settings)
     staged = pl.staged_attachments(read_mail(spark, sf_dir), cfg)
-    out = run_dir(spark, "stage_by_bank") + "/staged"
-    sinks.stage_by_bank(staged, out)
-    return sinks.read_like(staged, out).select("bank", "pdf_name", "message_id", "sent_on", "pos", "content")
+    path = _folder(spark, "stage_by_bank", out) + "/staged"
+    sinks.stage_by_bank(staged, path)
+    return sinks.read_like(staged, path).select("bank", "pdf_name", "message_id", "sent_on", "pos", "content")
 
 
-def fetch_credits(spark: SparkSession, sf_dir: str) -> DataFrame:
+def fetch_credits(spark: SparkSession, sf_dir: str, out: Optional[str] = None, **settings) -> DataFrame:
     """The collection job: stage routed attachments and count routed, kept and overwritten per bank."""
-    cfg = _config(spark, sf_dir)
+    cfg = _config(spark, sf_dir, **settings)
     mail = read_mail(spark, sf_dir)
-    out = run_dir(spark, "fetch_credits") + "/staged"
+    path = _folder(spark, "fetch_credits", out) + "/staged"
     kept = pl.staged_attachments(mail, cfg)
-    sinks.stage_by_bank(kept, out)
-    staged = sinks.read_like(kept, out).groupBy("bank").agg(F.count(F.lit(1)).alias("n_staged"))
+    sinks.stage_by_bank(kept, path)
+    staged = sinks.read_like(kept, path).groupBy("bank").agg(F.count(F.lit(1)).alias("n_staged"))
     routed = pl.route_attachments(mail, cfg).groupBy("bank").agg(F.count(F.lit(1)).alias("n_routed"))
     banks = F.broadcast(read_bank_rules(spark, sf_dir).select("bank"))
     zero = F.lit(0).cast("bigint")
@@ -178,27 +186,27 @@ def fetch_credits(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def scb_container_members(spark: SparkSession, sf_dir: str) -> DataFrame:
+def scb_container_members(spark: SparkSession, sf_dir: str, **settings) -> DataFrame:
     """Each staged SCB container opened into its embedded files, or one 'container' error row."""
-    cfg = _config(spark, sf_dir)
+    cfg = _config(spark, sf_dir, **settings)
     staged = pl.staged_attachments(read_mail(spark, sf_dir), cfg, [pl.CONTAINER_BANK])
     return pl.container_members(staged, cfg)
 
 
-def scb_advices(spark: SparkSession, sf_dir: str) -> DataFrame:
+def scb_advices(spark: SparkSession, sf_dir: str, **settings) -> DataFrame:
     """Advice files of the SCB containers, one per embedded name."""
-    return pl.scb_advices(scb_container_members(spark, sf_dir))
+    return pl.scb_advices(scb_container_members(spark, sf_dir, **settings))
 
 
-def decode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+def decode_documents(spark: SparkSession, sf_dir: str, **settings) -> DataFrame:
     """Text of every staged document of a parsing bank, or why it cannot be read."""
-    cfg = _config(spark, sf_dir)
+    cfg = _config(spark, sf_dir, **settings)
     return pl.documents(read_mail(spark, sf_dir), cfg).decoded.select("bank", "pdf_name", "text", "error")
 
 
-def credit_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+def credit_documents(spark: SparkSession, sf_dir: str, **settings) -> DataFrame:
     """The documents each parsing bank parses: the 'received' set of the report."""
-    cfg = _config(spark, sf_dir)
+    cfg = _config(spark, sf_dir, **settings)
     return pl.documents(read_mail(spark, sf_dir), cfg).credit.select("bank", "pdf_name", "text", "error")
 
 
@@ -208,49 +216,49 @@ def credit_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 _extracted = inputs.extraction
 
 
-def _extract_bank(spark: SparkSession, sf_dir: str, bank: str) -> DataFrame:
-    return pl.records_of(_extracted(spark, sf_dir, [bank]))
+def _extract_bank(spark: SparkSession, sf_dir: str, bank: str, **settings) -> DataFrame:
+    return pl.records_of(_extracted(spark, sf_dir, [bank], **settings))
 
 
-def extract_hsbc(spark: SparkSession, sf_dir: str) -> DataFrame:
+def extract_hsbc(spark: SparkSession, sf_dir: str, **settings) -> DataFrame:
     """HSBC credit records that pass every required rule."""
-    return _extract_bank(spark, sf_dir, "HSBC")
+    return _extract_bank(spark, sf_dir, "HSBC", **settings)
 
 
-def extract_bbl(spark: SparkSession, sf_dir: str) -> DataFrame:
+def extract_bbl(spark: SparkSession, sf_dir: str, **settings) -> DataFrame:
     """BBL credit records that pass every required rule."""
-    return _extract_bank(spark, sf_dir, "BBL")
+    return _extract_bank(spark, sf_dir, "BBL", **settings)
 
 
-def extract_scb(spark: SparkSession, sf_dir: str) -> DataFrame:
+def extract_scb(spark: SparkSession, sf_dir: str, **settings) -> DataFrame:
     """SCB credit records (from container advices) that pass every required rule."""
-    return _extract_bank(spark, sf_dir, "SCB")
+    return _extract_bank(spark, sf_dir, "SCB", **settings)
 
 
-def extract_prb(spark: SparkSession, sf_dir: str) -> DataFrame:
+def extract_prb(spark: SparkSession, sf_dir: str, **settings) -> DataFrame:
     """PRB credit records that pass every required rule."""
-    return _extract_bank(spark, sf_dir, "PRB")
+    return _extract_bank(spark, sf_dir, "PRB", **settings)
 
 
-def _write_extraction(spark: SparkSession, sf_dir: str, name: str, **kw) -> tuple[str, DataFrame]:
+def _write_extraction(spark: SparkSession, sf_dir: str, name: str, out: Optional[str], **kw) -> tuple[str, DataFrame]:
     """Extract every parsing bank once and store it; later steps read the stored table."""
-    out = run_dir(spark, name)
+    out = _folder(spark, name, out)
     sinks.write_records(_extracted(spark, sf_dir, **kw), out + "/extraction")
     return out, spark.read.parquet(out + "/extraction")
 
 
-def lc_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
+def lc_rejects(spark: SparkSession, sf_dir: str, out: Optional[str] = None, **settings) -> DataFrame:
     """Documents set aside, with every failed required rule; written next to the records."""
-    out, extracted = _write_extraction(spark, sf_dir, "lc_rejects")
+    out, extracted = _write_extraction(spark, sf_dir, "lc_rejects", out, **settings)
     sinks.write_records(pl.records_of(extracted), out + "/records")
     sinks.write_records(pl.rejects_of(extracted), out + "/rejects")
     return spark.read.parquet(out + "/rejects")
 
 
-def lc_records_combined(spark: SparkSession, sf_dir: str) -> DataFrame:
+def lc_records_combined(spark: SparkSession, sf_dir: str, out: Optional[str] = None, **settings) -> DataFrame:
     """Exported banks' records together in report order, written in that order."""
     wanted = _config(spark, sf_dir).exported
-    out, extracted = _write_extraction(spark, sf_dir, "lc_records_combined", banks=wanted)
+    out, extracted = _write_extraction(spark, sf_dir, "lc_records_combined", out, banks=wanted, **settings)
     ordered = order_records(pl.records_of(extracted), _banks(spark, sf_dir, "exported"))
     sinks.write_records(ordered, out + "/records")
     return ordered
@@ -306,10 +314,20 @@ def logistics_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:
     return extract_logistics_files(drop_folder_listing(spark, sf_dir))
 
 
-def extract_logistics(spark: SparkSession, sf_dir: str) -> DataFrame:
+def extract_logistics(spark: SparkSession, sf_dir: str, out: Optional[str] = None) -> DataFrame:
     """Logistics records of the drop folder's credit files; rejected files are written with reasons."""
-    out = run_dir(spark, "extract_logistics")
-    sinks.write_records(logistics_extraction(spark, sf_dir), out + "/extraction")
+    return _store_logistics(spark, drop_folder_listing(spark, sf_dir), out)
+
+
+def extract_folder(spark: SparkSession, folder: str, glob: str = LOGISTICS_GLOB, out: Optional[str] = None) -> DataFrame:
+    """Logistics records of the files that lie in ``folder`` and match ``glob``, as ``extract_logistics`` gives them."""
+    files = scan_documents(spark, folder, glob).withColumn("pdf_name", document_name(F.col("path")))
+    return _store_logistics(spark, files, out)
+
+
+def _store_logistics(spark: SparkSession, files: DataFrame, out: Optional[str]) -> DataFrame:
+    out = _folder(spark, "extract_logistics", out)
+    sinks.write_records(extract_logistics_files(files), out + "/extraction")
     stored = spark.read.parquet(out + "/extraction")
     records = stored.filter(F.size("errors") == 0).select(*LOGISTICS_COLUMNS)
     sinks.write_records(records, out + "/records", fmt="csv")
@@ -320,11 +338,11 @@ def extract_logistics(spark: SparkSession, sf_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- whole runs
 
 
-def _timed_run(spark: SparkSession, sf_dir: str, name: str, **kw):
+def _timed_run(spark: SparkSession, sf_dir: str, name: str, out: Optional[str] = None, **kw):
     """Stage, extract and store a run; return (folder, extraction, per-bank seconds and rows)."""
     cfg = _config(spark, sf_dir, **kw)
     mail = read_mail(spark, sf_dir)
-    out = run_dir(spark, name)
+    out = _folder(spark, name, out)
     # Every routed bank is staged (acknowledgements too); later steps read the
     # staged store instead of re-deriving it from the mail.
     kept = pl.staged_attachments(mail, cfg)

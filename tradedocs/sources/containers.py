@@ -40,8 +40,8 @@ _ARROW_SCHEMA = pa.schema(
 
 Opener = Callable[[bytes, Optional[bytes]], list]
 
-# Rows written per Arrow batch, so a task never holds many containers' members.
-_BATCH_ROWS = 256
+# Rows and bytes from which an Arrow batch is written, so a task never holds many containers' members.
+_BATCH_ROWS, _BATCH_BYTES = 256, 64 << 20
 
 
 def open_zip(data: bytes, password: Optional[bytes]) -> list[tuple[str, bytes]]:
@@ -54,7 +54,7 @@ def open_zip(data: bytes, password: Optional[bytes]) -> list[tuple[str, bytes]]:
 
 def _members(opener: Opener, password: Optional[bytes], carry: Sequence[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = None
+        schema, held = None, 0
         cols: dict[str, list] = {}
 
         def flush():
@@ -84,11 +84,13 @@ def _members(opener: Opener, password: Optional[bytes], carry: Sequence[str]):
                     cols["member_pos"].append(pos)
                     cols["file_name"].append(fname)
                     cols["content"].append(content)
+                    held += len(content or b"")
                     cols["error"].append(error)
                     for c, values in zip(carry, carried):
                         cols[c].append(values[i])
-                if len(cols["parent_name"]) >= _BATCH_ROWS:
-                    yield flush()
+                    if len(cols["parent_name"]) >= _BATCH_ROWS or held >= _BATCH_BYTES:
+                        yield flush()
+                        held = 0
         if cols.get("parent_name"):
             yield flush()
 

@@ -48,9 +48,8 @@ def decode_utf8(df: DataFrame, max_bytes: Optional[int] = MAX_BYTES, keep: tuple
 def _decode_batches(decoder: Callable[[bytes], str], keep: tuple[str, ...]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data = batch.to_pydict()
             texts, errors = [], []
-            for content, err in zip(data["content"], data["error"]):
+            for content, err in zip(batch.column("content").to_pylist(), batch.column("error").to_pylist()):
                 if err is not None:
                     texts.append(None)
                     errors.append(err)
@@ -61,10 +60,8 @@ def _decode_batches(decoder: Callable[[bytes], str], keep: tuple[str, ...]):
                 except Exception:
                     texts.append(None)
                     errors.append(DECODE)
-            out = {k: data[k] for k in keep}
-            out["text"] = texts
-            out["error"] = errors
-            yield pa.RecordBatch.from_pydict(out)
+            columns = [*(batch.column(k) for k in keep), pa.array(texts, pa.string()), pa.array(errors, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, [*keep, "text", "error"])
 
     return run
 

@@ -12,7 +12,8 @@ def scan_documents(spark: SparkSession, path: str, glob: str) -> DataFrame:
     """List one folder (not recursively) as ``path, modification_time, length, content``.
 
     ``pathGlobFilter`` is case-sensitive; give character classes such as
-    ``*.[pP][dD][fF]`` to match either case.
+    ``*.[pP][dD][fF]`` to match either case.  Spark
+    leaves files without a byte out of its listings, so they give no row here.
     """
     return (
         spark.read.format("binaryFile")

@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame
 
 
 def write_records(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Save records, replacing the previous output at ``path``.
+    """Save records at ``path``, which must not exist yet: an earlier output is never removed.
 
     CSV gets a header row; a sorted DataFrame keeps its order across the part
     files, which are numbered in sort order.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if fmt == "csv":
         writer = writer.option("header", "true")
     writer.format(fmt).save(path)
 
 
 def stage_by_bank(staged: DataFrame, path: str) -> None:
-    """Store staged attachments in one folder per bank, replacing earlier staging."""
-    staged.write.mode("overwrite").partitionBy("bank").parquet(path)
+    """Store staged attachments in one folder per bank at ``path``, which must not exist yet."""
+    staged.write.partitionBy("bank").parquet(path)
 
 
 def read_like(df: DataFrame, path: str) -> DataFrame:
