@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from tradedocs.llm import exact_dedup, overlap_join, queries, rule_ensemble, source_mix, streaming_bpe
 from tradedocs.session import run_dir, table_path
 
+#: Documents are similar when they share four fifths of their runs of five words.
+SIMILAR_WORDS, SIMILAR_SHARE = 5, (4, 5)
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, fit on all labels, doesn't reject."""
@@ -30,7 +33,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of similar ones."""
-    groups = overlap_join.similar_groups(docs)
+    groups = overlap_join.similar_groups(docs, shingle_words=SIMILAR_WORDS, similar=SIMILAR_SHARE)
     return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 
+import corpus_pipeline
+from tests.llm.conftest import prose
 from tradedocs.llm import exact_dedup, overlap_join, repeated_spans
 from tradedocs.llm.links import connected
 
@@ -31,14 +33,14 @@ def test_a_full_table_compares_texts_not_hashes():
         assert [table.owner(b"%d" % i, i) for i in range(5000)] == [*range(5000)]
 
 
-def brute_groups(texts: dict) -> dict:
+def brute_groups(texts: dict, words: int = 3, percent: int = 90) -> dict:
     sets = {}
     for i, t in texts.items():
         w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t))
-        sets[i] = {tuple(w[k : k + 3]) for k in range(max(1, len(w) - 2))} if w else set()
+        sets[i] = {tuple(w[k : k + words]) for k in range(max(1, len(w) - words + 1))} if w else set()
     root = {i: i for i in sets}
     changed = True
-    linked = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])]
+    linked = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     while changed:
         changed = False
         for a, b in linked:
@@ -54,6 +56,19 @@ def test_similar_texts_are_grouped_by_their_links(odd_docs, some_docs, no_docs):
         assert found == brute_groups(texts_of(docs))
 
 
+def test_shingle_length_and_similarity_are_the_callers(odd_docs, some_docs):
+    for docs in (odd_docs, some_docs):
+        groups = overlap_join.similar_groups(docs, shingle_words=5, similar=(4, 5))
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in groups.collect()} == brute_groups(texts_of(docs), 5, 80)
+
+
+def test_the_corpus_keeps_one_of_a_text_and_its_longer_copy(spark):
+    text = prose(11, 200)
+    rows = [(1, text), (2, text + " " + prose(12, 30)), (3, prose(13, 200)), (4, text + " " + prose(14, 80))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_similar(spark, docs, "").collect()} == {1, 3, 4}
+
+
 def test_a_large_group_of_near_copies_searched_in_parts(spark, monkeypatch):
     monkeypatch.setattr(overlap_join, "BLOCK_SHINGLES", 2000)
     base = [f"w{i}" for i in range(120)]

@@ -1,9 +1,9 @@
 """Find documents whose word shingles overlap, by T-occurrence search.
 
-Two sets with a Jaccard similarity of at least 0.9 differ in at most a 19th of the
-sum of their sizes.  Cut the hash range into more segments than that: in one of
-them the sets must be equal.  Documents that share a segment so come into one
-block, and no pair is missed.
+Put the shingles of all documents in one order, the rare ones first.  A similar set
+shares so much of a document's set that the two have one of their first shingles in
+common.  Documents that share such a shingle come into one block, and no pair is missed.
+Any fixed order will do; by a rough count of all shingles, few unrelated documents meet.
 
 In a block, every shingle has an inverted list of its documents.  A document is
 linked to those that occur in enough of its own lists.  Its short lists are merged,
@@ -29,12 +29,12 @@ from tradedocs.llm.common import Memo, raw_texts
 from tradedocs.llm.links import connected
 from tradedocs.session import stash
 
+#: Words of a shingle, unless the caller names another number.
 SHINGLE_WORDS = 3
 #: Similarity as a fraction, so that overlaps are compared in whole numbers.
 SIMILAR = (9, 10)
-#: Sizes that share a way of cutting segments reach from one step to the next.
-STEP = 1.5
-SPARE = 2
+#: Counters that the shingles share, and how many of them are added up at a time.
+COUNTERS, CHUNK = 1 << 23, 1 << 16
 #: Shingles of a group that one task searches; larger groups are searched in pairs of parts.
 BLOCK_SHINGLES = 4_000_000
 
@@ -51,46 +51,25 @@ def _word_hashes() -> Memo:
     return Memo(xxhash.xxh64_intdigest, 700_000)
 
 
-def shingles(text: bytes) -> np.ndarray:
+def shingles(text: bytes, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted 64-bit hashes of a text's distinct shingles; letters A to Z count as lower case."""
     words = text.lower().split()
-    if len(words) < SHINGLE_WORDS:
+    if len(words) < shingle_words:
         return np.array([xxhash.xxh64_intdigest(b" ".join(words))] if words else [], np.uint64)
     each = np.fromiter(map(_word_hashes().__getitem__, words), np.uint64, len(words))
-    joined = np.zeros(len(words) - SHINGLE_WORDS + 1, np.uint64)
-    for i in range(SHINGLE_WORDS):
+    joined = np.zeros(len(words) - shingle_words + 1, np.uint64)
+    for i in range(shingle_words):
         joined = _mixed(joined * _ODD[0] + each[i : i + len(joined)])
     return np.unique(joined)
 
 
-def most_apart(size: int) -> int:
-    """How many shingles two similar sets may differ in, the larger of which has ``size``."""
-    num, den = SIMILAR
-    return 2 * size * (den - num) // (den + num)
-
-
-def segment_keys(hashes: np.ndarray) -> np.ndarray:
-    """Keys of which two similar sets share at least one.  A set too small to differ has none."""
-    num, den = SIMILAR
-    size, keys = len(hashes), []
-    if most_apart(size * den // num + 1) == 0:
+def first_shingles(hashes: np.ndarray, counts: np.ndarray, similar: tuple[int, int]) -> np.ndarray:
+    """The rarest shingles of a set; two similar sets share one.  A set too small to differ has none."""
+    (num, den), size = similar, len(hashes)
+    if size * den < (size + 1) * num:
         return np.empty(0, np.uint64)
-    step = int(np.log(size) / np.log(STEP) + 1e-9)
-    for s in (step, step + 1):
-        least, beyond = int(np.ceil(STEP**s - 1e-6)), int(np.ceil(STEP ** (s + 1) - 1e-6))
-        if s > step and size * den < least * num:
-            continue  # no similar set is large enough for the next step
-        # two parts more than sets can differ in: as many equal ones may be empty and have no key
-        parts = most_apart(beyond) + 1 + SPARE
-        bounds = (np.arange(parts, dtype=np.float64) * (2.0**64 / parts)).astype(np.uint64)
-        at = np.append(np.searchsorted(hashes, bounds), size)
-        sums = np.diff(np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(hashes), dtype=np.uint64)])[at])
-        place = np.arange(parts, dtype=np.uint64) + np.uint64(s << 32)
-        full = np.diff(at) > 0
-        keys.append(_mixed(sums * _ODD[0] + place)[full])
-        if parts - full.sum() > SPARE:
-            keys.append(np.array([s], np.uint64))
-    return np.concatenate(keys)
+    rare_first = np.argsort(counts[hashes % np.uint64(COUNTERS)], kind="stable")  # equal counts: by hash
+    return hashes[rare_first[: size - -(-size * num // den) + 1]]
 
 
 def _runs(start: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -99,14 +78,14 @@ def _runs(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1]) + np.repeat(start - ends + size, size)
 
 
-def search(sets: list[np.ndarray]) -> list[int]:
+def search(sets: list[np.ndarray], similar: tuple[int, int] = SIMILAR) -> list[int]:
     """For each set of a block, the first set of those that its links reach.
 
     Occurrences in sets that are connected already say nothing new and are left out.
     Once half of the sets are connected, only the others search: they find every link
     between the two.  So a large group of near copies takes few merges.
     """
-    num, den = SIMILAR
+    num, den = similar
     size = np.array([len(s) for s in sets])
     first = np.cumsum(size) - size
     names, lists = np.unique(np.concatenate(sets), return_inverse=True)
@@ -144,12 +123,43 @@ def search(sets: list[np.ndarray]) -> list[int]:
     return root.tolist()
 
 
-def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counted(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNTERS, np.uint32)
+    for batch in batches:
+        for raw in raw_texts(batch.column(1)):
+            np.add.at(counts, shingles(raw, shingle_words) % np.uint64(COUNTERS), np.uint32(1))
+    narrow = counts.astype(np.min_scalar_type(counts.max())).reshape(-1, CHUNK)
+    for at in np.flatnonzero(narrow.any(axis=1)).tolist():
+        yield pa.RecordBatch.from_pydict({"chunk": [at], "width": [narrow.itemsize], "counts": [narrow[at].tobytes()]})
+
+
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for at, width, counts in zip(*(column.to_pylist() for column in batch.columns)):
+            totals.setdefault(at, np.zeros(CHUNK, np.uint32))[:] += np.frombuffer(counts, f"u{width}")
+    for at, total in totals.items():
+        yield pa.RecordBatch.from_pydict({"chunk": [at], "counts": [total.tobytes()]})
+
+
+def shingle_counts(docs: DataFrame, shingle_words: int) -> np.ndarray:
+    """How many shingles of all documents fall to each counter."""
+    parts = docs.mapInArrow(lambda b: _counted(b, shingle_words), "chunk long, width long, counts binary")
+    counts = np.zeros((COUNTERS // CHUNK, CHUNK), np.uint32)
+    for row in parts.repartition("chunk").mapInArrow(_added, "chunk long, counts binary").toLocalIterator():
+        counts[row.chunk] = np.frombuffer(row.counts, np.uint32)
+    return counts.ravel()
+
+
+def _summaries(
+    batches: Iterator[pa.RecordBatch], counts: np.ndarray, shingle_words: int, similar: tuple[int, int]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
         for raw in raw_texts(batch.column(1)):
-            found = shingles(raw)
-            out.append((len(found), xxhash.xxh128_hexdigest(found.tobytes()), segment_keys(found).view(np.int64)))
+            found = shingles(raw, shingle_words)
+            keys = first_shingles(found, counts, similar).view(np.int64)
+            out.append((len(found), xxhash.xxh128_hexdigest(found.tobytes()), keys))
         if out:
             n, names, keys = zip(*out)
             yield pa.RecordBatch.from_arrays(
@@ -158,15 +168,15 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [shingles(raw).tobytes() for raw in raw_texts(batch.column(2))]
+        found = [shingles(raw, shingle_words).tobytes() for raw in raw_texts(batch.column(2))]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), pa.array(found, pa.binary())], ["doc_id", "root", "shingles"]
         )
 
 
-def _search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_blocks(batches: Iterator[pa.RecordBatch], similar: tuple[int, int]) -> Iterator[pa.RecordBatch]:
     """Links of each block, whose rows come one after the other."""
     def rows() -> Iterator[tuple]:
         for batch in batches:
@@ -175,15 +185,21 @@ def _search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for _, block in groupby(rows(), lambda r: r[:2]):
         ids, sets = zip(*((r[2], np.frombuffer(r[3], np.uint64)) for r in block))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array([ids[i] for i in search(list(sets))], pa.int64())], ["a", "b"]
+            [pa.array(ids, pa.int64()), pa.array([ids[i] for i in search(list(sets), similar)], pa.int64())], ["a", "b"]
         )
 
 
-def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def similar_groups(
+    docs: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    shingle_words: int = SHINGLE_WORDS,
+    similar: tuple[int, int] = SIMILAR,
+) -> DataFrame:
     """One row per document with the smallest id of all documents that its links reach.
 
-    Documents are linked when the Jaccard similarity of their shingle sets is at least
-    SIMILAR.  A text with fewer words than a shingle is one shingle; a null text or one
+    Documents are linked when the Jaccard similarity of their sets of ``shingle_words``
+    words is at least the fraction ``similar``.  A text with fewer words than a shingle is one shingle; a null text or one
     without words has none and is linked with nothing.  ``doc_id`` must be a unique whole
     number.  An empty table gives no rows.
 
@@ -191,9 +207,13 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """
     spark = docs.sparkSession
     plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    counts = spark.sparkContext.broadcast(shingle_counts(plain, shingle_words))
     rows = stash(
         spark,
-        plain.mapInArrow(_summaries, "doc_id long, n_shingles long, set_id string, keys array<long>"),
+        plain.mapInArrow(
+            lambda b: _summaries(b, counts.value, shingle_words, similar),
+            "doc_id long, n_shingles long, set_id string, keys array<long>",
+        ),
         "shingle-sets",
     )
     same = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
@@ -205,7 +225,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     candidates = stash(spark, connected(meeting), "shingle-candidates")
 
     sets = plain.join(candidates.withColumnRenamed("id", "doc_id"), "doc_id").select("doc_id", "root", "text")
-    sets = stash(spark, sets.mapInArrow(_sets, "doc_id long, root long, shingles binary"), "candidate-sets")
+    sets = stash(spark, sets.mapInArrow(lambda b: _sets(b, shingle_words), "doc_id long, root long, shingles binary"), "candidate-sets")
     parts = sets.groupBy("root").agg(F.ceil(F.sum(F.length("shingles")) / (8 * BLOCK_SHINGLES)).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     others = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda o: F.least(o, part) * F.col("parts") + F.greatest(o, part))
@@ -214,7 +234,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         .select("root", F.explode(others).alias("block"), "doc_id", "shingles")
         .repartition("root", "block")
         .sortWithinPartitions("root", "block", "doc_id")
-        .mapInArrow(_search_blocks, "a long, b long")
+        .mapInArrow(lambda b: _search_blocks(b, similar), "a long, b long")
     )
     groups = connected(links.where("a <> b"))
     return (
