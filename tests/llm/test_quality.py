@@ -50,6 +50,20 @@ def test_lines_go_one_by_one_and_documents_that_lose_too_much_go_whole(spark):
     assert found[3].clean_text == "" and not found[3].kept
 
 
+def test_a_long_line_survives_a_phrase_or_two_separators(spark):
+    # made-up articles, each stored as one line
+    rows = [
+        (1, prose(70, 60) + " and its privacy policy changed, " + prose(71, 60) + "."),
+        (2, prose(72, 60) + " · " + prose(73, 60) + " · " + prose(74, 20) + "."),
+        (3, "Read our privacy policy and the terms of use. " * 12),
+        (4, " | ".join(prose(75, 120).split()) + "."),
+    ]
+    cleaned = line_cleaning.clean_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    faults = {r.doc_id: r.line_faults for r in cleaned.collect()}
+    assert faults[1] == faults[2] == [] and faults[3] == ["boilerplate"] and len(faults[4]) == 1
+    assert line_cleaning.quality_rules(spark.createDataFrame(rows[:2], "doc_id long, text string")).where("kept").count() == 2
+
+
 def test_targets_stop_at_their_limit_and_share_the_excess():
     sizes = {"b": 100, "a": 10, None: 1000, "c": 500}
     targets = source_mix.fair_targets(sizes, [5.0, 2.0, 1.0], 2000.0, 2)

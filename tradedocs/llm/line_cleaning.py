@@ -23,6 +23,9 @@ BOILERPLATE = (
 )
 #: Two or more separators between entries, as in a menu or a row of links.
 MENU = r"[|»›•·](?:[^|»›•·]*[|»›•·]){1}"
+SEPARATOR = r"[|»›•·]"
+#: Words of a line that one phrase, or one separator, can condemn; in a longer line it is a mention.
+PHRASE_REACH, SEPARATOR_REACH = 20, 10
 #: The end marks of prose: a stop, a colon or semicolon, a closing quote or bracket.
 END_MARK = r"[.!?…:;,\"'”’»)\]。！？][\x20\x09-\x0D]*$"
 
@@ -31,6 +34,11 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(text, SPACE), lambda w: w != "")
 
 
+def _filled(line: Column, pattern: str, reach: int) -> Column:
+    """Whether a line has a match of ``pattern`` for every ``reach`` words at least."""
+    return F.regexp_count(line, F.lit(pattern)) * reach >= F.size(_words(line))
+
+
 def line_verdict(line: Column) -> Column:
     """The first rule that a line with words fails, or null if it stays."""
     size = F.length(line)
@@ -38,8 +46,8 @@ def line_verdict(line: Column) -> Column:
     capitals = F.length(F.regexp_replace(line, r"[^\p{Lu}]+", ""))
     return (
         F.when(litter * 20 > size, "symbols")
-        .when(line.rlike(MENU), "menu")
-        .when(line.rlike(BOILERPLATE), "boilerplate")
+        .when(line.rlike(MENU) & _filled(line, SEPARATOR, SEPARATOR_REACH), "menu")
+        .when(line.rlike(BOILERPLATE) & _filled(line, BOILERPLATE, PHRASE_REACH), "boilerplate")
         .when((capitals * 2 > size) & (size > 20), "shouting")
         .when(~line.rlike(END_MARK) & (F.regexp_count(line, F.lit(SPACE)) < 3), "fragment")
     )
