@@ -115,3 +115,22 @@ def test_repeated_strings_go_wherever_they_occur(odd_docs, some_docs, no_docs):
         expected = brute_repeats(texts_of(docs), repeated_spans.WINDOW)
         assert {i for i in expected if expected[i] != found.get(i)} == set()
         assert len(found) == len(expected)
+
+
+def test_a_passage_in_many_surroundings_is_compared_in_small_groups(spark, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "CROWD", 4)
+    refined = []
+    lending = repeated_spans._lending
+    monkeypatch.setattr(repeated_spans, "_lending", lambda docs, lent: refined.append(lent) or lending(docs, lent))
+    passage, texts = prose(20, 200), []
+    for size in (120, 250, 390, 399, 400, 700):
+        for n in range(9):  # some also share a few bytes next to the passage
+            texts.append(prose(100 + size + n, 70) + "abc"[n % 3] * (n % 4) + passage[:size] + "xy"[n % 2] + prose(size + n, 70))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {
+        r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept_bytes))
+        for r in repeated_spans.remove_repeats(docs).collect()
+    }
+    assert found == brute_repeats(dict(enumerate(texts)), repeated_spans.WINDOW)
+    compared = [lent.groupBy("anchor").count().agg({"count": "max"}).first()[0] or 0 for lent in refined]
+    assert max(compared[::2]) <= 4 < compared[1]

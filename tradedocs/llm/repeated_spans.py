@@ -12,11 +12,16 @@ stable partition by the column's bytes, which are the Burrows-Wheeler symbols of
 suffixes that follow.  The refined order sorts the longer suffixes without comparing
 them again, and the prefix that neighbours have in common grows with it.  Where it
 reaches WINDOW, the window that starts there lies in a repeated interval.
+
+An anchor may have very many stretches, as a line that a third of all texts hold.  Those
+are cut into runs of fewer windows, which are anchored at all the bytes that the windows
+of a run have in common.  Runs that stay too many are cut into single windows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -34,8 +39,11 @@ ANCHOR = 32
 REACH = WINDOW - ANCHOR + 1
 #: Bytes of a text that are hashed at a time; an anchor's place must fit PLACE_BITS.
 PIECE, PLACE_BITS = 1 << 19, 20
-#: Stretches that are refined together, unless one anchor has more.
+#: Stretches that are refined together, give or take those of one anchor.
 TOGETHER = 20_000
+#: Different stretches that one anchor may have; if it has more, they are cut into runs of fewer windows.
+CROWD, RUNS = 5_000, (41, 1)
+STRETCH = "doc_id long, anchor long, content long, place long, first long, last long"
 
 _BASE = 0x9E3779B97F4A7C15
 
@@ -102,16 +110,44 @@ def repeated_starts(groups: np.ndarray, texts: list[bytes], offsets: list[int])
     return repeated
 
 
+def runs(raw: bytes, anchor: int, place: int, first: int, last: int, reach: int) -> Iterator[tuple[int, int, int, int]]:
+    """A stretch as runs of ``reach`` windows, each anchored at the bytes that all its windows hold."""
+    while first <= last:
+        run = (place - first) // reach
+        latest = place - run * reach
+        common = raw[latest : latest - reach + 1 + WINDOW]
+        end = min(last, latest)
+        yield xxhash.xxh3_64_intdigest(b"%d %d " % (anchor, run) + common) >> 1, place, first, end
+        first = end + 1
+
+
+def _described(doc: int, raw: bytes, found: Iterator[tuple[int, int, int, int]]) -> Iterator[tuple]:
+    for anchor, place, s, e in found:
+        yield doc, anchor, xxhash.xxh3_64_intdigest(raw[s : e + WINDOW], place - s) >> 1, place, s, e
+
+
+def _stretch_batch(out: list[tuple]) -> pa.RecordBatch:
+    names = ["doc_id", "anchor", "content", "place", "first", "last"]
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], names)
+
+
 def _find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
         for doc, raw in zip(batch.column(0).to_pylist(), raw_texts(batch.column(1))):
-            for anchor, place, s, e in stretches(raw):
-                out.append((doc, anchor, xxhash.xxh3_64_intdigest(raw[s : e + WINDOW], place - s) >> 1, place, s, e))
+            out += _described(doc, raw, stretches(raw))
         if out:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, pa.int64()) for c in zip(*out)], ["doc_id", "anchor", "content", "place", "first", "last"]
-            )
+            yield _stretch_batch(out)
+
+
+def _find_runs(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
+    """The stretches that each document lends, as runs."""
+    for batch in batches:
+        for doc, raw, wanted in zip(batch.column(0).to_pylist(), raw_texts(batch.column(1)), batch.column(2).to_pylist()):
+            out = []
+            for x in wanted:
+                out += _described(doc, raw, runs(raw, x["anchor"], x["place"], x["first"], x["last"], reach))
+            yield _stretch_batch(out)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,31 +191,39 @@ def _refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield result(held)
 
 
+def _lending(docs: DataFrame, lent: DataFrame) -> DataFrame:
+    """Documents with the stretches that they lend."""
+    wanted = lent.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "place", "first", "last")).alias("wanted"))
+    return docs.join(wanted, "doc_id").select("doc_id", "text", "wanted")
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Spans (``start`` to before ``stop``, in bytes) covered by repeated windows; they may overlap."""
     spark = docs.sparkSession
-    found = stash(
-        spark,
-        docs.mapInArrow(_find_stretches, "doc_id long, anchor long, content long, place long, first long, last long"),
-        "stretches",
-    )
+    found = stash(spark, docs.mapInArrow(_find_stretches, STRETCH), "stretches")
     lender = F.min(F.struct("doc_id", "place", "first", "last")).alias("lender")
-    kinds = stash(spark, found.groupBy("anchor", "content").agg(F.count("*").alias("n"), lender), "stretch-kinds")
-    whole = found.join(kinds.where("n > 1").select("anchor", "content"), ["anchor", "content"])
-    whole = whole.select("doc_id", F.col("first").alias("start"), (F.col("last") + WINDOW).alias("stop"))
-
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    lent = kinds.join(mixed, "anchor").select("lender.*", "anchor")
-    wanted = lent.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "place", "first", "last")).alias("wanted"))
-    parts = (
-        docs.join(wanted, "doc_id")
-        .select("doc_id", "text", "wanted")
-        .mapInArrow(_cut, "anchor long, doc_id long, place long, first long, bytes binary")
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(_refine, "doc_id long, start long, stop long")
-    )
-    return whole.unionByName(parts)
+    spans = []
+    for reach in (*RUNS, None):
+        kinds = stash(spark, found.groupBy("anchor", "content").agg(F.count("*").alias("n"), lender), "stretch-kinds")
+        whole = found.join(kinds.where("n > 1").select("anchor", "content"), ["anchor", "content"])
+        spans.append(whole.select("doc_id", F.col("first").alias("start"), (F.col("last") + WINDOW).alias("stop")))
+
+        mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+        crowded = mixed.where(F.col("kinds") > CROWD).select("anchor")
+        done = reach is None or crowded.isEmpty()
+        few = mixed if done else mixed.where(F.col("kinds") <= CROWD)
+        spans.append(
+            _lending(docs, kinds.join(few.select("anchor"), "anchor").select("lender.*", "anchor"))
+            .mapInArrow(_cut, "anchor long, doc_id long, place long, first long, bytes binary")
+            .repartition("anchor")
+            .sortWithinPartitions("anchor")
+            .mapInArrow(_refine, "doc_id long, start long, stop long")
+        )
+        if done:
+            break
+        lent = _lending(docs, kinds.join(crowded, "anchor").select("lender.*", "anchor"))
+        found = stash(spark, lent.mapInArrow(lambda b: _find_runs(b, reach), STRETCH), "stretch-runs")
+    return reduce(DataFrame.unionByName, spans)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
