@@ -9,6 +9,7 @@ partial row per task, not one row per credit.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 from typing import Sequence
 
@@ -20,6 +21,7 @@ from tradedocs.functions import similarity as signatures
 from tradedocs.functions.tariff import code_rows
 from tradedocs.functions.text import FLAGS, lines, strip, text_between, unpage
 from tradedocs.operators.layouts import LC_COLUMNS, LOGISTICS_COLUMNS, credit_layouts
+from tradedocs.operators.links import connected
 from tradedocs.operators.rules import apply_layouts, settle
 from tradedocs.operators.typed import typed_records
 from tradedocs.plans import inputs
@@ -444,8 +446,10 @@ def near_pairs(signed: DataFrame, threshold: float = NEAR_THRESHOLD) -> DataFram
     two documents share a bucket.  A bucket's smallest document is its anchor and is
     compared with all others there.  Those that are no near copies of it stay for another
     round with four times as many anchors, chosen among them, until each has been linked
-    or has been an anchor itself.  So ``n`` near copies give about ``n`` pairs, not all
-    pairs, and an unrelated document in a bucket hides nothing.
+    or has been an anchor itself.  Then two members of a bucket may still be near copies
+    that join two groups.  So members outside their bucket's largest group become anchors
+    for the other groups there, until all of them have been.  Thus ``n`` near copies give
+    about ``n`` pairs, not all pairs, and an unrelated document in a bucket hides nothing.
 
     Columns: ``doc, near, similarity, same_text``.
     """
@@ -470,21 +474,42 @@ def near_pairs(signed: DataFrame, threshold: float = NEAR_THRESHOLD) -> DataFram
     near = texts.select(F.col("doc").alias("near"), F.col("digest").alias("near_digest"), F.col("sig").alias("near_sig"))
     equal = F.size(F.filter(F.zip_with("sig", "near_sig", lambda x, y: x == y), lambda e: e))
 
-    waiting, n_anchors = members, 1
+    def near_copies(met: DataFrame) -> DataFrame:
+        scored = met.select("doc", "near").distinct().join(texts, "doc").join(near, "near")
+        linked = scored.withColumn("similarity", equal / F.lit(float(NEAR_HASHES))).where(F.col("similarity") >= threshold)
+        return linked.select("doc", "near", "similarity", (F.col("digest") == F.col("near_digest")).alias("same_text"))
+
+    waiting, n_anchors, links, asked = members, 1, [], []
     while not waiting.isEmpty():
         place = F.pmod(F.xxhash64("doc"), F.lit(n_anchors))
         anchors = waiting.groupBy("bucket", place.alias("place")).agg(F.min("doc").alias("near")).drop("place")
         met = members.join(anchors, "bucket").where(F.col("doc") != F.col("near"))
-        scored = met.select("doc", "near").distinct().join(texts, "doc").join(near, "near")
-        linked = scored.withColumn("similarity", equal / F.lit(float(NEAR_HASHES))).where(F.col("similarity") >= threshold)
-        linked = linked.select("doc", "near", "similarity", (F.col("digest") == F.col("near_digest")).alias("same_text"))
-        linked = stash(spark, linked, "near_duplicate_links")
-        found = found.unionByName(linked)
-        done = met.join(linked, ["doc", "near"], "left_semi").select("bucket", "doc")
-        done = done.unionByName(anchors.select("bucket", F.col("near").alias("doc")))
+        links.append(stash(spark, near_copies(met), "near_duplicate_links"))
+        asked.append(stash(spark, anchors.select("bucket", F.col("near").alias("doc")), "near_duplicate_anchors"))
+        done = met.join(links[-1], ["doc", "near"], "left_semi").select("bucket", "doc").unionByName(asked[-1])
         left = waiting.join(done, ["bucket", "doc"], "left_anti")
         waiting = stash(spark, left, "near_duplicate_waiting")
         n_anchors *= 4
+
+    while links:
+        groups = connected(reduce(DataFrame.unionByName, links).select(F.col("doc").alias("a"), F.col("near").alias("b")))
+        grouped = members.join(groups.withColumnRenamed("id", "doc"), "doc", "left")
+        grouped = grouped.select("bucket", "doc", F.coalesce("root", "doc").alias("root"))
+        sizes = grouped.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
+        largest = sizes.groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count(F.lit(1)).alias("groups"))
+        grouped = stash(spark, grouped.join(largest.where("groups > 1").drop("groups"), "bucket"), "near_duplicate_groups")
+        apart = grouped.where(F.col("root") != F.col("largest"))
+        apart = apart.join(reduce(DataFrame.unionByName, asked), ["bucket", "doc"], "left_anti")
+        place = F.pmod(F.xxhash64("doc"), F.lit(n_anchors))
+        anchors = apart.groupBy("bucket", F.col("root").alias("near_root"), place.alias("place")).agg(F.min("doc").alias("near"))
+        anchors = stash(spark, anchors.drop("place"), "near_duplicate_anchors")
+        if anchors.isEmpty():
+            break
+        met = grouped.join(anchors, "bucket").where(F.col("root") != F.col("near_root"))
+        links.append(stash(spark, near_copies(met), "near_duplicate_links"))
+        asked.append(anchors.select("bucket", F.col("near").alias("doc")))
+        n_anchors *= 4
+    found = reduce(DataFrame.unionByName, links, found)
     # two documents may have been each other's anchor, in different buckets
     pair = [F.greatest("doc", "near").alias("doc"), F.least("doc", "near").alias("near")]
     return found.select(*pair, "similarity", "same_text").distinct()
