@@ -136,6 +136,24 @@ def test_surrogates_keep_type_format_and_identity(spark, no_docs):
     assert surrogates.replace_entities(no_docs, "key").count() == 0
 
 
+def test_a_person_and_a_number_keep_one_surrogate_however_written(spark):
+    # made-up personal data
+    text = (
+        "Mrs. Anna Berg came. Later Mrs. Berg left, and Anna Berg wrote that Berg's iceberg was gone. "
+        "Call (555) 201-3344, 555-201-3344 or +1 555 201 3344."
+    )
+    docs = spark.createDataFrame([(1, text), (2, "Anna Berg is no known name here, Mr. Berg is.")], "doc_id long, text string")
+    one, two = (r.text for r in surrogates.replace_entities(docs, "key").orderBy("doc_id").collect())
+    found = re.fullmatch(
+        r"Mrs\. (\w+) (\w+) came\. Later Mrs\. (\w+) left, and (\w+) (\w+) wrote that (\w+)'s iceberg was gone\. "
+        r"Call \((\d+)\) (\d+)-(\d+), (\d+)-(\d+)-(\d+) or \+1 (\d+) (\d+) (\d+)\.", one,
+    ).groups()
+    first, last = found[:2]
+    assert found[:6] == (first, last, last, first, last, last) and first != "Anna" and last != "Berg"
+    assert found[6:9] == found[9:12] == found[12:] != ("555", "201", "3344")
+    assert two == f"Anna {last} is no known name here, Mr. {last} is."
+
+
 def test_no_two_entities_share_a_surrogate(spark):
     # made-up addresses so short that many first draws clash
     docs = spark.range(100, 250).select(
