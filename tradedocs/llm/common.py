@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tradedocs.session import stash
+
 #: The characters that separate words: space, and tab to carriage return.
 SPACE = b" \t\n\x0b\x0c\r"
 
@@ -58,3 +61,21 @@ class Memo(dict):
             self.clear()
         value = self[key] = self.compute(key)
         return value
+
+
+def numbered(rows: DataFrame, name: str, order: list[Column], within: tuple[str, ...] = ()) -> DataFrame:
+    """``rows`` with their place in ``order``, from 0 and without gaps, as column ``name``.
+
+    Each group of equal ``within`` values, which may not be null, has places of its own.
+    Rows are dealt out by ranges of the order, so no task holds a whole group; a range's
+    places start where the ranges before it end.  Rows equal in ``order`` take turns in any way.
+    """
+    dealt = rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id())
+    dealt = stash(rows.sparkSession, dealt, "numbered")
+    keys = [*within, "_range"]
+    before = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = dealt.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    starts = starts.select(*keys, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
+    placed = dealt.withColumn("_place", place).join(starts, keys)
+    return placed.select(*rows.columns, (F.col("_start") + F.col("_place")).alias(name))

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from tradedocs.llm import (
     exact_dedup,
+    importance_sampling,
+    jump_sharding,
     line_cleaning,
     overlap_join,
+    ranked_search,
     repeated_spans,
     rule_ensemble,
     source_mix,
@@ -32,6 +35,10 @@ MIX_WEIGHTS, MIX_SHARE, MIX_PASSES = [5.0, 2.0, 1.0], 1.5, 2
 SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "documents")
 #: A text is predicted to be good from this score on.
 GOOD_SCORE = 0.3
+#: Shards that documents are dealt into.
+SHARDS = 40
+#: Documents drawn of a hundred, and the seed of the draw.
+DRAWN_PERCENT, DRAW_SEED = 10, 2024
 
 
 def tokenizer_file(name: str) -> str:
@@ -127,3 +134,22 @@ def cleaned_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "n_clean_words",
     )
+
+
+def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with its shard and its place there; its id alone decides the shard."""
+    dealt = jump_sharding.assign_shards(documents(spark, sf_dir), SHARDS)
+    return dealt.withColumn("law", F.lit("key")).select(
+        "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"
+    )
+
+
+def resampled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark's texts, and the tenth drawn by it."""
+    target = spark.read.parquet(table_path(sf_dir, "benchmark"))
+    return importance_sampling.resample(documents(spark, sf_dir), target, DRAWN_PERCENT, DRAW_SEED).drop("n_words")
+
+
+def found_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item's words best."""
+    return ranked_search.search(documents(spark, sf_dir), spark.read.parquet(table_path(sf_dir, "benchmark")))
