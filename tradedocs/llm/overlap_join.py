@@ -33,8 +33,8 @@ from tradedocs.session import stash
 SHINGLE_WORDS = 3
 #: Similarity as a fraction, so that overlaps are compared in whole numbers.
 SIMILAR = (9, 10)
-#: Counters that the shingles share, and how many of them are added up at a time.
-COUNTERS, CHUNK = 1 << 23, 1 << 16
+#: Counters that the shingles share, and how often one has to occur in a task to be reported.
+COUNTERS, REPORTED = 1 << 23, 4
 #: Shingles of a group that one task searches; larger groups are searched in pairs of parts.
 BLOCK_SHINGLES = 4_000_000
 
@@ -128,27 +128,21 @@ def _counted(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[
     for batch in batches:
         for raw in raw_texts(batch.column(1)):
             np.add.at(counts, shingles(raw, shingle_words) % np.uint64(COUNTERS), np.uint32(1))
-    narrow = counts.astype(np.min_scalar_type(counts.max())).reshape(-1, CHUNK)
-    for at in np.flatnonzero(narrow.any(axis=1)).tolist():
-        yield pa.RecordBatch.from_pydict({"chunk": [at], "width": [narrow.itemsize], "counts": [narrow[at].tobytes()]})
-
-
-def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for at, width, counts in zip(*(column.to_pylist() for column in batch.columns)):
-            totals.setdefault(at, np.zeros(CHUNK, np.uint32))[:] += np.frombuffer(counts, f"u{width}")
-    for at, total in totals.items():
-        yield pa.RecordBatch.from_pydict({"chunk": [at], "counts": [total.tobytes()]})
+    common = np.flatnonzero(counts >= REPORTED * (1 + counts.mean()))
+    yield pa.RecordBatch.from_arrays([pa.array(common), pa.array(counts[common].astype(np.int64))], ["counter", "n"])
 
 
 def shingle_counts(docs: DataFrame, shingle_words: int) -> np.ndarray:
-    """How many shingles of all documents fall to each counter."""
-    parts = docs.mapInArrow(lambda b: _counted(b, shingle_words), "chunk long, width long, counts binary")
-    counts = np.zeros((COUNTERS // CHUNK, CHUNK), np.uint32)
-    for row in parts.repartition("chunk").mapInArrow(_added, "chunk long, counts binary").toLocalIterator():
-        counts[row.chunk] = np.frombuffer(row.counts, np.uint32)
-    return counts.ravel()
+    """How many shingles fall to each counter that is common somewhere; 0 for all others.
+
+    The counts only order the shingles, so that those of many documents come last.  A task
+    therefore reports just the counters that stand out in what it reads.
+    """
+    parts = docs.mapInArrow(lambda b: _counted(b, shingle_words), "counter long, n long")
+    counts = np.zeros(COUNTERS, np.uint32)
+    for batch in parts.groupBy("counter").agg(F.sum("n").alias("n")).toArrow().to_batches():
+        counts[batch.column(0).to_numpy()] = np.minimum(batch.column(1).to_numpy(), np.iinfo(np.uint32).max)
+    return counts
 
 
 def _summaries(
@@ -168,22 +162,16 @@ def _summaries(
             )
 
 
-def _sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [shingles(raw, shingle_words).tobytes() for raw in raw_texts(batch.column(2))]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(found, pa.binary())], ["doc_id", "root", "shingles"]
-        )
-
-
-def _search_blocks(batches: Iterator[pa.RecordBatch], similar: tuple[int, int]) -> Iterator[pa.RecordBatch]:
+def _search_blocks(
+    batches: Iterator[pa.RecordBatch], shingle_words: int, similar: tuple[int, int]
+) -> Iterator[pa.RecordBatch]:
     """Links of each block, whose rows come one after the other."""
     def rows() -> Iterator[tuple]:
         for batch in batches:
-            yield from zip(*(column.to_pylist() for column in batch.columns))
+            yield from zip(*(column.to_pylist() for column in batch.columns[:3]), raw_texts(batch.column(3)))
 
     for _, block in groupby(rows(), lambda r: r[:2]):
-        ids, sets = zip(*((r[2], np.frombuffer(r[3], np.uint64)) for r in block))
+        ids, sets = zip(*((r[2], shingles(r[3], shingle_words)) for r in block))
         yield pa.RecordBatch.from_arrays(
             [pa.array(ids, pa.int64()), pa.array([ids[i] for i in search(list(sets), similar)], pa.int64())], ["a", "b"]
         )
@@ -224,17 +212,18 @@ def similar_groups(
     meeting = keys.join(shared.select("key", "b"), "key").select(F.col("doc_id").alias("a"), "b")
     candidates = stash(spark, connected(meeting), "shingle-candidates")
 
-    sets = plain.join(candidates.withColumnRenamed("id", "doc_id"), "doc_id").select("doc_id", "root", "text")
-    sets = stash(spark, sets.mapInArrow(lambda b: _sets(b, shingle_words), "doc_id long, root long, shingles binary"), "candidate-sets")
-    parts = sets.groupBy("root").agg(F.ceil(F.sum(F.length("shingles")) / (8 * BLOCK_SHINGLES)).cast("int").alias("parts"))
+    # The texts go to their blocks as they are, which takes less room than their sets.
+    placed = rows.select("doc_id", "n_shingles").join(candidates.withColumnRenamed("id", "doc_id"), "doc_id")
+    parts = placed.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     others = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda o: F.least(o, part) * F.col("parts") + F.greatest(o, part))
+    blocks = placed.join(parts, "root").select("root", F.explode(others).alias("block"), "doc_id")
     links = (
-        sets.join(parts, "root")
-        .select("root", F.explode(others).alias("block"), "doc_id", "shingles")
+        plain.join(blocks, "doc_id")
+        .select("root", "block", "doc_id", "text")
         .repartition("root", "block")
         .sortWithinPartitions("root", "block", "doc_id")
-        .mapInArrow(lambda b: _search_blocks(b, similar), "a long, b long")
+        .mapInArrow(lambda b: _search_blocks(b, shingle_words, similar), "a long, b long")
     )
     groups = connected(links.where("a <> b"))
     return (
