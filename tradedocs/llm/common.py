@@ -50,16 +50,23 @@ def raw_texts(column: pa.Array) -> Iterator[bytes]:
 
 
 class Memo(dict):
-    """Results of ``compute`` by key, forgotten altogether when ``limit`` are held."""
+    """Results of ``compute`` by key, forgotten altogether when ``limit`` are held.
+
+    Those of keys over ``LONGEST`` characters aren't held, so that text without spaces takes no more room.
+    """
+
+    LONGEST = 64
 
     def __init__(self, compute: Callable, limit: int):
         super().__init__()
         self.compute, self.limit = compute, limit
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[key] = self.compute(key)
+        value = self.compute(key)
+        if len(key) <= self.LONGEST:
+            if len(self) >= self.limit:
+                self.clear()
+            self[key] = value
         return value
 
 

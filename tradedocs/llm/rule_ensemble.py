@@ -8,6 +8,7 @@ All labelled rows take part in the fit, which runs on the cluster.
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
 from functools import reduce
@@ -110,7 +111,8 @@ class RuleEnsemble:
 def fit(labelled: DataFrame, label: str, seed: int = 7) -> RuleEnsemble:
     """Fit on rows with STATISTICS and a 0/1 label; rows with a null label are left out.
 
-    With one kind of label only, or without rows, the score is the same for every text.
+    With one kind of label only, without rows, or if no statistic tells the labels apart,
+    the score is the same for every text; in the last case it is the share of label 1.
     """
     rows = labelled.where(F.col(label).isin(0, 1)).select(F.col(label).cast("double").alias("label"), *STATISTICS)
     seen = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
@@ -119,6 +121,9 @@ def fit(labelled: DataFrame, label: str, seed: int = 7) -> RuleEnsemble:
     vectors = rows.select("label", array_to_vector(F.array(*STATISTICS)).alias("features"), *STATISTICS).persist()
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=seed, featureSubsetStrategy="onethird").fit(vectors)
     rules = list(dict.fromkeys(rule for tree in forest.trees for rule in tree_rules(tree.toDebugString)))
+    if not rules:
+        vectors.unpersist()
+        return RuleEnsemble(math.log(seen[1.0] / seen[0.0]), ())
     hits = vectors.select("label", array_to_vector(F.array(*[r.column().cast("double") for r in rules])).alias("features"))
     model = LogisticRegression(
         elasticNetParam=1.0, regParam=PENALTY, maxIter=STEPS, standardization=False
