@@ -9,7 +9,10 @@ what downstream users of the records have always seen.
 from __future__ import annotations
 
 import functools
+from functools import reduce
+from operator import or_
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tradedocs.functions.dates import normalize_date
@@ -376,3 +379,25 @@ def _credit_layouts(sentinels: tuple[tuple[str, str], ...]) -> tuple[tuple[str,
     s = dict(sentinels)
     factories = {"HSBC": hsbc_layout, "BBL": bbl_layout, "SCB": scb_layout, "PRB": prb_layout}
     return tuple((bank, f(s[bank]) if s.get(bank) else f()) for bank, f in factories.items())
+
+
+# Of each group, an accepted text of the bank holds one: what a required rule looks for, without
+# white space, which the rules may have changed by then.  A sentinel counts as any span's anchor.
+_ANCHORS = {
+    "HSBC": (("UIC",), ("GOODS:", "REQUIRED:"), ("DESPITE", "MATURITY"), ("BENEFICIARY:", "AMT:")),
+    "BBL": (("UIC",), ("Beneficiary", "Currency"), ("Documentary", "Issue"), ("PRICE/DELIVERY", "INCOTERMS")),
+    "SCB": (("46A:", "APPLICANT'S"), (":59:", ":32B:"), ("INCOTERMS", ":46A")),
+    "PRB": (("UIC",), ("DATED",), (":42C/Drafts", ":42D/Drawee"), (":59/Beneficiary", ":32B/Currency")),
+}
+
+
+def may_be_credit_of(text: Column, banks: list[str], sentinels: dict[str, str]) -> Column:
+    """Those of ``banks`` whose layout could accept ``text``, told by a few anchors alone."""
+    likely = []
+    for bank in banks:
+        spans, held = _ANCHORS.get(bank, ()), F.lit(True)
+        for group in spans:
+            any_of = group if len(group) == 1 else (*group, sentinels.get(bank, "*"))
+            held = held & reduce(or_, [text.contains(a) for a in any_of])
+        likely.append(F.when(held, F.lit(bank)))
+    return F.array_compact(F.array(*likely)) if likely else F.array().cast("array<string>")

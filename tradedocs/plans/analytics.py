@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tradedocs.functions.dates import parse_date, utc_date
 from tradedocs.functions import similarity as signatures
 from tradedocs.functions.tariff import code_rows
-from tradedocs.functions.text import FLAGS, lines, strip, text_between, unpage
+from tradedocs.functions.text import FLAGS, strip
+from tradedocs.operators.goods import goods_lines, read_goods
 from tradedocs.operators.layouts import LC_COLUMNS, LOGISTICS_COLUMNS, credit_layouts
 from tradedocs.operators.links import connected
 from tradedocs.operators.rules import apply_layouts, settle
@@ -36,9 +37,6 @@ DEALS_K = 3
 # The 18 record fields whose completeness is reported.
 RECORD_FIELDS = tuple(c for c in LC_COLUMNS if c not in ("pdf_name", "bank"))
 
-# A priced goods line: "+ MATERIAL AT THE RATE CCC N,NN PER UNIT".
-PRICED_LINE = r"^\+\s*(.+?)\s+AT THE RATE\s+([A-Z]{3})\s+([0-9][0-9.,]*)\s+PER\s+(\S+)"
-
 _TARIFF_BANKS = ("BBL", "SCB", "PRB")
 
 
@@ -219,32 +217,10 @@ def field_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def priced_lines(extracted: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Priced goods lines of accepted label-layout documents carrying ``text``.
-
-    Lines are read from the ``GOODS:`` ... ``DOCUMENTS REQUIRED:`` span with
-    page markers removed; a line is priced when it starts with ``+`` and
-    quotes ``AT THE RATE <currency> <rate> PER <unit>``.  The rate's comma is
-    the decimal mark and dots group thousands.
-    """
+    """Priced goods lines of accepted label-layout documents carrying ``text``."""
     accepted = extracted.filter(F.size("errors") == 0)
-    span = text_between(F.col("text"), "GOODS:", "DOCUMENTS REQUIRED:")
-    pattern = FLAGS + PRICED_LINE
-    # Numbering the priced lines inside each document's array needs no shuffle.
-    priced_only = F.filter(lines(unpage(span)), lambda x: x.rlike(pattern))
-    priced = accepted.select("bank", "pdf_name", *extra, F.posexplode(priced_only).alias("i", "line"))
-    rate_text = F.regexp_extract("line", pattern, 3)
-    rate = F.regexp_replace(F.regexp_replace(rate_text, r"\.", ""), ",", ".").try_cast("decimal(20,2)")
-    numbered = priced.select(
-        "bank",
-        "pdf_name",
-        *extra,
-        (F.col("i") + 1).cast("int").alias("line_no"),
-        strip(F.regexp_extract("line", pattern, 1)).alias("material"),
-        F.regexp_extract("line", pattern, 2).alias("currency"),
-        rate.alias("rate"),
-        F.regexp_extract("line", pattern, 4).alias("unit"),
-    )
-    return numbered
+    keep = ["bank", "pdf_name", *extra]
+    return read_goods(accepted.select(*keep, goods_lines(F.col("text")).alias("goods")), keep).drop("quantity")
 
 
 def _hsbc_priced(spark: SparkSession, sf_dir: str, extra: Sequence[str] = ()) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import time
 import uuid
-from typing import Optional
+from typing import Optional, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -295,18 +295,20 @@ def drop_folder_listing(spark: SparkSession, sf_dir: str) -> DataFrame:
     return listing_in_folder(read_drop_folder(spark, sf_dir), LOGISTICS_FOLDER, LOGISTICS_GLOB)
 
 
-def extract_logistics_files(files: DataFrame) -> DataFrame:
+def extract_logistics_files(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Decode listed logistics files and run the logistics layout over them.
 
     ``files`` has ``path, pdf_name, content``.  Returns one row per path
     with the 25-column record and ``errors`` (a decoding error or the failed
     required rules), settled so records and rejects each run the rules once.
+    ``carry`` keeps more columns of the listing, or the decoded ``text``.
     """
-    listed = files.select("path", "pdf_name", F.lit("HSBC").alias("bank"), "content")
-    decoded = decode(listed, keep=("path", "pdf_name", "bank"))
-    extracted = apply_layouts(decoded, {"HSBC": logistics_layout()}, keep=("path", "pdf_name", "error"))
+    listed = ("path", "pdf_name", *(c for c in carry if c != "text"))
+    decoded = decode(files.select(*listed, F.lit("HSBC").alias("bank"), "content"), keep=(*listed, "bank"))
+    keep = ("path", "pdf_name", *carry)
+    extracted = apply_layouts(decoded, {"HSBC": logistics_layout()}, keep=(*keep, "error"))
     cols = [c for c in LOGISTICS_COLUMNS if c not in ("pdf_name", "bank")]
-    return settle(unreadable_as_rejects(extracted, cols, ("path", "pdf_name")))
+    return settle(unreadable_as_rejects(extracted, cols, keep))
 
 
 def logistics_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:

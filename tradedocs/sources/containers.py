@@ -52,6 +52,21 @@ def open_zip(data: bytes, password: Optional[bytes]) -> list[tuple[str, bytes]]:
         return [(info.filename, archive.read(info)) for info in archive.infolist()]
 
 
+def or_itself(opener: Opener) -> Opener:
+    """An opener that gives a file that isn't a container as its own, nameless member.
+
+    Of members with equal names only the last is given.
+    """
+
+    def run(data: bytes, password: Optional[bytes]) -> list:
+        try:
+            return list(dict(opener(data, password)).items())
+        except Exception:
+            return [(None, data)]
+
+    return run
+
+
 def _members(opener: Opener, password: Optional[bytes], carry: Sequence[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema, held = None, 0
