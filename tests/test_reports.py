@@ -14,13 +14,15 @@ from glob import glob
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.test_incremental import UTC, _batch_folder, _item
 from tests.test_layouts import BBL_TEXT, HSBC_TEXT, PRB_TEXT, SCB_TEXT
 from tradedocs.plans import analytics, inputs, jobs
 from tradedocs.session import stash
 from tradedocs.sources.containers import unwrap_containers
+from tradedocs.sources.sinks import read_records, write_records
+from tradedocs.sources.tables import read_bank_rules
 
 MARCH = dt.date(2024, 3, 1)
 UPPER, MIXED = "SAMPLE CHEMICALS PTE LTD", "Sample Chemicals PTE LTD"
@@ -112,14 +114,20 @@ def test_goods_and_completeness(report):
     assert {("HSBC", "dc_no", 2, 2, 1.0), ("HSBC", "hs_code", 2, 0, 0.0), ("BBL", "hs_code", 1, 0, 0.0)} <= filled
 
 
-def test_outputs_go_where_the_caller_says_and_stay(spark, mailbox, scratch_dir):
+def test_a_second_run_replaces_the_outputs_of_the_first(spark, mailbox, scratch_dir):
     out = scratch_dir + "/march"
     order = [r.pdf_name for r in jobs.lc_records_combined(spark, mailbox, out=out).collect()]
-    written = [n for f in sorted(glob(out + "/records/part-*")) for n in pq.read_table(f)["pdf_name"].to_pylist()]
+    written = [n for f in sorted(glob(out + "/records/*/part-*")) for n in pq.read_table(f)["pdf_name"].to_pylist()]
     assert written == order and len(order) == 4
-    with pytest.raises(AnalysisException):
-        jobs.lc_records_combined(spark, mailbox, out=out, end="2024-03-11")
-    assert spark.read.parquet(out + "/records").count() == 4
+    jobs.lc_records_combined(spark, mailbox, out=out, end="2024-03-11")
+    assert {r.pdf_name for r in read_records(spark, out + "/records").collect()} == {"A1-T02.PDF", "B_SWIFT_1.PDF"}
+
+    broken = spark.range(9).select(F.raise_error(F.lit("the run ends here")).cast("string").alias("pdf_name"))
+    with pytest.raises(Exception, match="the run ends here"):
+        write_records(broken, out + "/records")
+    assert read_records(spark, out + "/records").count() == 2
+    with pytest.raises(FileNotFoundError):
+        read_records(spark, out)
 
 
 def test_window_and_decoder_are_settings(spark, mailbox):
@@ -133,15 +141,16 @@ def test_window_and_decoder_are_settings(spark, mailbox):
 
 def test_logistics_reports_over_a_real_folder(spark, scratch_dir, monkeypatch):
     other = HSBC_TEXT.replace("DCDAK240001", "DCDAK240002")
-    for name, text in (("A1-T02.PDF", HSBC_TEXT), ("A2-T02.PDF", other), ("a3-t02.pdf", other), ("A4-T02.PDF", "\udcff")):
+    files = {"A1-T02.PDF": HSBC_TEXT, "A2-T02.PDF": other, "a3-t02.pdf": other, "A4-T02.PDF": "\udcff", "_5-T02.PDF": ""}
+    for name, text in files.items():
         with open(os.path.join(scratch_dir, name), "w", errors="surrogateescape") as f:
             f.write(text)
     records = jobs.extract_folder(spark, scratch_dir, out=scratch_dir + "/out")
     assert {(r.pdf_name, r.dc_no) for r in records.collect()} == {("A1-T02.PDF", "DCDAK240001"), ("A2-T02.PDF", "DCDAK240002")}
-    rejects = spark.read.parquet(scratch_dir + "/out/rejects").collect()
-    assert [(r.pdf_name, r.errors) for r in rejects] == [("A4-T02.PDF", ["decode"])]
+    rejects = read_records(spark, scratch_dir + "/out/rejects").collect()
+    assert {(r.pdf_name, *r.errors) for r in rejects} == {("A4-T02.PDF", "decode"), ("_5-T02.PDF", "empty")}
 
-    stored = spark.read.parquet(scratch_dir + "/out/extraction")
+    stored = read_records(spark, scratch_dir + "/out/extraction")
     monkeypatch.setattr(analytics, "logistics_extraction", lambda s, d: stored)
     buyer = "EXAMPLE IMPORTS LTD"
     assert [tuple(r) for r in analytics.trade_lanes(spark, "").collect()] == [("SINGAPORE", "CHATTOGRAM", 2, 1, 1)]
@@ -149,6 +158,31 @@ def test_logistics_reports_over_a_real_folder(spark, scratch_dir, monkeypatch):
     assert [tuple(r) for r in analytics.consignee_registry(spark, "").collect()] == [("000000001-0101", 2, [buyer], ["260001"])]
 
 
+def test_a_run_over_credit_folders_reads_every_file_and_replaces_the_last_run(spark, small, scratch_dir):
+    rules, root, out = read_bank_rules(spark, small), scratch_dir + "/drop", scratch_dir + "/out"
+    files = {
+        "a/logistics/A1-T02.PDF": HSBC_TEXT, "b/logistics/A1-T02.PDF": HSBC_TEXT, "a/logistics/_2-t02.pdf": HSBC_TEXT,
+        "a/logistics/empty-T02.PDF": "", "a/logistics/notes.txt": "no credit", "a/BBL/b swift é.pdf": BBL_TEXT,
+        "a/BBL/A1-T02.PDF": HSBC_TEXT, "a/PRB/1_700.PDF": "\udcff", "a/other/A1-T02.PDF": HSBC_TEXT,
+    }
+    for name, text in files.items():
+        os.makedirs(os.path.dirname(f"{root}/{name}"), exist_ok=True)
+        with open(f"{root}/{name}", "w", encoding="utf-8", errors="surrogateescape") as f:
+            f.write(text)
+    found = {r.path.removeprefix(root + "/"): r for r in jobs.document_folders_run(spark, root, rules, out).collect()}
+    assert {p: (r.bank, r.dc_no, *r.errors) for p, r in found.items()} == {
+        "a/logistics/A1-T02.PDF": ("HSBC", "DCDAK240001"), "b/logistics/A1-T02.PDF": ("HSBC", "DCDAK240001"),
+        "a/logistics/_2-t02.pdf": ("HSBC", "DCDAK240001"), "a/logistics/empty-T02.PDF": ("HSBC", None, "empty"),
+        "a/BBL/b swift é.pdf": ("BBL", found["a/BBL/b swift é.pdf"].dc_no), "a/PRB/1_700.PDF": ("PRB", None, "decode"),
+    }
+    summary = {r.bank: tuple(r)[1:4] for r in read_records(spark, out + "/summary").collect()}
+    assert summary == {"HSBC": (4, 3, 1), "BBL": (1, 1, 0), "PRB": (1, 0, 1)}
+
+    again = {r.path.removeprefix(root + "/"): r for r in jobs.document_folders_run(spark, root, rules, out).collect()}
+    assert again == found
+    assert read_records(spark, out + "/records").count() == 4 and read_records(spark, out + "/rejects").count() == 2
+
+
 def test_members_of_large_containers_come_in_several_batches(spark):
     df = spark.createDataFrame([("c.pdf", b"x", 7)], "pdf_name string, content binary, message_id long")
     opened = unwrap_containers(

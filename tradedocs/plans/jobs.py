@@ -1,10 +1,11 @@
 """One job per table or report, each a function of ``(spark, data_folder)``.
 
 The folder holds the input tables as Parquet (``lc_mail``, ``lc_drop``,
-``bank_rules``).  Jobs that have outputs to store write them under ``out``, a
-folder that doesn't hold such outputs yet, or else under a fresh folder inside the
-session's checkpoint folder (see ``tradedocs.session``), and return a DataFrame of
-what they produced.  ``settings`` are those of ``pipeline.RunConfig``: the window's
+``bank_rules``).  Jobs that have outputs to store write them under ``out``, or else
+under a fresh folder inside the session's checkpoint folder (see ``tradedocs.session``),
+and return a DataFrame of what they produced.  Records, rejects and summaries of a
+second run to the same ``out`` replace those of the first for ``sinks.read_records``;
+stores of whole mail attachments need a new folder.  ``settings`` are those of ``pipeline.RunConfig``: the window's
 ``start`` and ``end``, the containers' ``password`` and ``opener``, the ``decoder``.
 """
 
@@ -19,10 +20,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tradedocs.functions.dates import utc_date
-from tradedocs.functions.text import document_name
+from tradedocs.functions.text import document_name, folder_name
 from tradedocs.operators.layouts import LC_COLUMNS, LOGISTICS_COLUMNS, logistics_layout
 from tradedocs.operators.report import SUMMARY_COLUMNS, order_records, parse_summary
-from tradedocs.operators.routing import matching_banks
+from tradedocs.operators.routing import load_bank_rules, matching_banks, passes_parse_glob
 from tradedocs.operators.rules import apply_layouts, settle, unreadable_as_rejects
 from tradedocs.operators.typed import typed_records as to_typed
 from tradedocs.plans import inputs
@@ -243,16 +244,14 @@ def extract_prb(spark: SparkSession, sf_dir: str, **settings) -> DataFrame:
 def _write_extraction(spark: SparkSession, sf_dir: str, name: str, out: Optional[str], **kw) -> tuple[str, DataFrame]:
     """Extract every parsing bank once and store it; later steps read the stored table."""
     out = _folder(spark, name, out)
-    sinks.write_records(_extracted(spark, sf_dir, **kw), out + "/extraction")
-    return out, spark.read.parquet(out + "/extraction")
+    return out, sinks.write_records(_extracted(spark, sf_dir, **kw), out + "/extraction")
 
 
 def lc_rejects(spark: SparkSession, sf_dir: str, out: Optional[str] = None, **settings) -> DataFrame:
     """Documents set aside, with every failed required rule; written next to the records."""
     out, extracted = _write_extraction(spark, sf_dir, "lc_rejects", out, **settings)
     sinks.write_records(pl.records_of(extracted), out + "/records")
-    sinks.write_records(pl.rejects_of(extracted), out + "/rejects")
-    return spark.read.parquet(out + "/rejects")
+    return sinks.write_records(pl.rejects_of(extracted), out + "/rejects")
 
 
 def lc_records_combined(spark: SparkSession, sf_dir: str, out: Optional[str] = None, **settings) -> DataFrame:
@@ -329,14 +328,46 @@ def extract_folder(spark: SparkSession, folder: str, glob: str = LOGISTICS_GLOB,
 
 def _store_logistics(spark: SparkSession, files: DataFrame, out: Optional[str]) -> DataFrame:
     out = _folder(spark, "extract_logistics", out)
-    sinks.write_records(extract_logistics_files(files), out + "/extraction")
-    stored = spark.read.parquet(out + "/extraction")
+    stored = sinks.write_records(extract_logistics_files(files), out + "/extraction")
     records = stored.filter(F.size("errors") == 0).select(*LOGISTICS_COLUMNS)
     sinks.write_records(records, out + "/records", fmt="csv")
     sinks.write_records(stored.filter(F.size("errors") > 0).select("path", "pdf_name", "errors"), out + "/rejects")
     return records
 
 
+# The bank whose layout the files of a folder have, and the banks' folders.
+CREDIT_FOLDERS = {LOGISTICS_FOLDER: "HSBC", "BBL": "BBL", "PRB": "PRB"}
+
+
+def document_folders_run(spark: SparkSession, root: str, rules: DataFrame, out: Optional[str] = None) -> DataFrame:
+    """The whole run over folders of credit files on disk: records, rejects and the per-bank report.
+
+    A file below ``root`` belongs to the bank that CREDIT_FOLDERS names for its folder, and
+    is received when its name matches that bank's parse filter in ``rules`` (as in
+    ``bank_rules``).  Returns one row per received path: the record, NULL but for name
+    and bank if rejected, and ``errors``.  Under ``out`` go ``records``, ``rejects`` and
+    ``summary``; a second run replaces them.
+    """
+    cfg = pl.RunConfig(rules=load_bank_rules(rules))
+    banks = sorted(set(CREDIT_FOLDERS.values()) & set(cfg.parsed))
+    globs = [r.parse_glob for r in cfg.rules if r.bank in banks and r.parse_glob]
+    files = scan_documents(spark, root, globs, recursive=True, ignore_case=True)
+    bank = F.create_map(*[F.lit(x) for pair in CREDIT_FOLDERS.items() for x in pair])[folder_name(F.col("path"))]
+    named = files.select("path", document_name(F.col("path")).alias("pdf_name"), bank.alias("bank"), "content")
+    received = named.where(passes_parse_glob(F.col("bank"), F.col("pdf_name"), cfg.rules))
+    docs = decode(received, cfg.max_bytes, keep=("path", "pdf_name", "bank"))
+    read = pl.extract_documents(docs, cfg, banks, carry=("path",))
+    accepted = F.size("errors") == 0
+    record = [c if c in ("pdf_name", "bank") else F.when(accepted, F.col(c)).alias(c) for c in LC_COLUMNS]
+    out = _folder(spark, "document_folders_run", out)
+    stored = sinks.write_records(read.select("path", *record, "errors"), out + "/extraction")
+    sinks.write_records(stored.where(accepted).select("path", *LC_COLUMNS), out + "/records")
+    sinks.write_records(stored.where(~accepted).select("path", "bank", "pdf_name", "errors"), out + "/rejects")
+    ranks = rules.where(F.col("bank").isin(banks)).select("bank", "report_rank")
+    sinks.write_records(parse_summary(pl.records_of(stored), pl.rejects_of(stored), ranks), out + "/summary")
+    return stored
+
+
 # ---------------------------------------------------------------- whole runs
 
 
@@ -392,8 +423,7 @@ def _report_run(spark: SparkSession, sf_dir: str, name: str, **kw):
         *SUMMARY_COLUMNS, F.coalesce(F.col("sec_to_parse"), F.lit(0).cast("bigint")).alias("sec_to_parse")
     )
     report = report.join(F.broadcast(exported), "bank").orderBy("report_rank").drop("report_rank")
-    sinks.write_records(report, out + "/summary")
-    return spark.read.parquet(out + "/summary"), out
+    return sinks.write_records(report, out + "/summary"), out
 
 
 def publish_summary(
