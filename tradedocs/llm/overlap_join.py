@@ -33,8 +33,8 @@ from tradedocs.session import stash
 SHINGLE_WORDS = 3
 #: Similarity as a fraction, so that overlaps are compared in whole numbers.
 SIMILAR = (9, 10)
-#: Counters that the shingles share, and how often one has to occur in a task to be reported.
-COUNTERS, REPORTED = 1 << 23, 4
+#: Counters that the shingles share, and how many of them are added up at a time.
+COUNTERS, CHUNK = 1 << 23, 1 << 16
 #: Shingles of a group that one task searches; larger groups are searched in pairs of parts.
 BLOCK_SHINGLES = 4_000_000
 
@@ -128,21 +128,32 @@ def _counted(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[
     for batch in batches:
         for raw in raw_texts(batch.column(1)):
             np.add.at(counts, shingles(raw, shingle_words) % np.uint64(COUNTERS), np.uint32(1))
-    common = np.flatnonzero(counts >= REPORTED * (1 + counts.mean()))
-    yield pa.RecordBatch.from_arrays([pa.array(common), pa.array(counts[common].astype(np.int64))], ["counter", "n"])
+    narrow = counts.astype(np.min_scalar_type(counts.max())).reshape(-1, CHUNK)
+    for at in np.flatnonzero(narrow.any(axis=1)).tolist():
+        yield pa.RecordBatch.from_pydict({"chunk": [at], "width": [narrow.itemsize], "counts": [narrow[at].tobytes()]})
+
+
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for at, width, counts in zip(*(column.to_pylist() for column in batch.columns)):
+            totals.setdefault(at, np.zeros(CHUNK, np.uint32))[:] += np.frombuffer(counts, f"u{width}")
+    for at, total in totals.items():
+        yield pa.RecordBatch.from_pydict({"chunk": [at], "counts": [total.tobytes()]})
 
 
 def shingle_counts(docs: DataFrame, shingle_words: int) -> np.ndarray:
-    """How many shingles fall to each counter that is common somewhere; 0 for all others.
+    """How many shingles of all documents fall to each counter.
 
-    The counts only order the shingles, so that those of many documents come last.  A task
-    therefore reports just the counters that stand out in what it reads.
+    Each task sends a table of counters, so there are few tasks per core, however many
+    documents they read.
     """
-    parts = docs.mapInArrow(lambda b: _counted(b, shingle_words), "counter long, n long")
-    counts = np.zeros(COUNTERS, np.uint32)
-    for batch in parts.groupBy("counter").agg(F.sum("n").alias("n")).toArrow().to_batches():
-        counts[batch.column(0).to_numpy()] = np.minimum(batch.column(1).to_numpy(), np.iinfo(np.uint32).max)
-    return counts
+    few = docs.coalesce(2 * docs.sparkSession.sparkContext.defaultParallelism)
+    parts = few.mapInArrow(lambda b: _counted(b, shingle_words), "chunk long, width long, counts binary")
+    counts = np.zeros((COUNTERS // CHUNK, CHUNK), np.uint32)
+    for row in parts.repartition("chunk").mapInArrow(_added, "chunk long, counts binary").toLocalIterator():
+        counts[row.chunk] = np.frombuffer(row.counts, np.uint32)
+    return counts.ravel()
 
 
 def _summaries(
