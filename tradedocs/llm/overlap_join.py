@@ -22,7 +22,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradedocs.llm.common import Memo, raw_texts
@@ -188,6 +188,21 @@ def _search_blocks(
         )
 
 
+def _meeting(met: DataFrame, similar: tuple[int, int]) -> DataFrame:
+    """Links ``a, b`` that lead from each document to all those of a like size that share a shingle with it.
+
+    Similar sets differ little in size.  In order of size, a shingle's documents are
+    therefore linked one to the next, and wherever the step is too large, the chain ends.
+    """
+    num, den = similar
+    sizes = met.groupBy("key", "n_shingles").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last"))
+    by_size = Window.partitionBy("key").orderBy("n_shingles")
+    near = F.lag("n_shingles").over(by_size) * den >= F.col("n_shingles") * num
+    steps = sizes.select(F.col("b").alias("a"), F.when(near, F.lag("b").over(by_size)).alias("b")).where("b IS NOT NULL")
+    equal = met.join(sizes.where("last > b"), ["key", "n_shingles"]).where("doc_id > b").select(F.col("doc_id").alias("a"), "b")
+    return steps.unionByName(equal)
+
+
 def similar_groups(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -218,17 +233,17 @@ def similar_groups(
     same = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
 
     keys = rows.where("size(keys) > 0").join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    keys = keys.select("doc_id", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("last > b")
-    meeting = keys.join(shared.select("key", "b"), "key").select(F.col("doc_id").alias("a"), "b")
-    candidates = stash(spark, connected(meeting), "shingle-candidates")
+    keys = keys.select("doc_id", "n_shingles", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("last")).where("last > least")
+    met = stash(spark, keys.join(shared.select("key"), "key"), "shared-shingles")
+    candidates = stash(spark, connected(_meeting(met, similar)), "shingle-candidates")
 
     # The texts go to their blocks as they are, which takes less room than their sets.
     placed = rows.select("doc_id", "n_shingles").join(candidates.withColumnRenamed("id", "doc_id"), "doc_id")
     parts = placed.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     others = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda o: F.least(o, part) * F.col("parts") + F.greatest(o, part))
-    blocks = placed.join(parts, "root").select("root", F.explode(others).alias("block"), "doc_id")
+    blocks = stash(spark, placed.join(parts, "root").select("root", F.explode(others).alias("block"), "doc_id"), "blocks")
     links = (
         plain.join(blocks, "doc_id")
         .select("root", "block", "doc_id", "text")
