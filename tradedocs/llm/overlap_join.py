@@ -230,6 +230,7 @@ def similar_groups(
         ),
         "shingle-sets",
     )
+    counts.destroy()  # the stored rows need it no more
     same = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
 
     keys = rows.where("size(keys) > 0").join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
