@@ -116,6 +116,13 @@ def test_scores_of_odd_texts_and_of_labels_of_one_kind(spark, odd_docs, no_docs)
             assert len(rows) == docs.count() and all(0 <= r.score <= 1 for r in rows)
 
 
+def test_labelled_texts_that_are_all_alike_give_the_share_of_good_ones(spark):
+    docs = spark.createDataFrame([(i, ["", None, "same words"][i // 8]) for i in range(24)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(8)], "doc_id long, quality int")
+    scores = {round(r.score, 6) for r in rule_ensemble.score_quality(docs, labels).collect()}
+    assert scores == {0.75}
+
+
 def test_surrogates_keep_type_format_and_identity(spark, no_docs):
     # made-up personal data
     texts = [
