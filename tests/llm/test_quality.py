@@ -168,3 +168,52 @@ def test_no_two_entities_share_a_surrogate(spark):
     )
     found = [r.text for r in surrogates.replace_entities(docs, "key").collect()]
     assert len(set(found)) == 150
+
+
+def test_letters_of_all_scripts_are_replaced(spark):
+    # made-up names and addresses
+    private = [
+        "Žďár", "Łęçki", "Þórðar", "Őrsi", "Ժամկոչ", "Жўраев", "Ώτις",
+        "山田太郎@example.com", "김민준@example.com", "محمود@example.com", "אברהם@example.com", "ÅSE@example.com",
+    ]
+    texts = [p + " wrote." if "@" in p else f"Frau {p} wrote." for p in private]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in surrogates.replace_entities(rows, "key").collect()}
+    for i, name in enumerate(private):
+        old, new = texts[i].split("@")[0], found[i].split("@")[0]
+        assert len(old) == len(new)
+        first = 0 if "@" in name else len("Frau ")
+        last = len(old) if "@" in name else first + len(name) - 1
+        assert all(a != b and b.isalpha() for a, b in zip(old[first:last], new[first:last])), (old, new)
+
+
+def test_names_without_title_and_national_numbers(spark):
+    # made-up people and numbers
+    texts = [
+        "Hello, my name is Anna Berg. Berg is short.", "Ich heiße Jörg Weiß.", "Меня зовут Анна Берг.",
+        "Call 020 7946 0958, 0171 2345678 or 01 23 45 67 89.", "Built 05-2024, 0.125 of 2024 010 parts, on 01-02-2024.",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = [r for r in surrogates.replace_entities(docs, "key").orderBy("doc_id").collect()]
+    assert [r.n_entities for r in rows] == [2, 1, 1, 3, 0] and rows[4].text == texts[4]
+    first = re.fullmatch(r"Hello, my name is (\w+) (\w+)\. (\w+) is short\.", rows[0].text)
+    assert first[2] == first[3] != "Berg" and first[1] != "Anna"
+    assert re.fullmatch(r"Call \d{3} \d{4} \d{4}, \d{4} \d{7} or \d\d( \d\d){4}\.", rows[3].text)
+
+
+def test_stand_ins_grow_when_short_ones_run_out(spark):
+    # made-up addresses: all ten digits of one host
+    docs = spark.range(10).select(F.col("id").alias("doc_id"), F.concat(F.col("id").cast("string"), F.lit("@ab.org")).alias("text"))
+    mail = docs.unionByName(spark.createDataFrame([(20, "5@ab.org")], docs.schema))
+    found = {r.doc_id: r.text for r in surrogates.replace_entities(mail, "key").collect()}
+    assert len({found[i] for i in range(10)}) == 10 and found[20] == found[5]
+    assert not set(found.values()) & {f"{i}@ab.org" for i in range(10)}
+
+
+def test_very_long_and_empty_texts_keep_all_but_the_entities(spark):
+    # a made-up address in the middle of a long text
+    words = "stone river light " * 60_000
+    docs = spark.createDataFrame([(1, words + "anna.berg@example.com " + words), (2, ""), (3, None)], "doc_id long, text string")
+    rows = {r.doc_id: r for r in surrogates.replace_entities(docs.withColumn("size", F.lit("x")), "key").collect()}
+    assert rows[1].text.startswith(words) and rows[1].text.endswith(" " + words) and rows[1].n_entities == 1
+    assert "anna.berg" not in rows[1].text and (rows[2].text, rows[3].text, rows[1]["size"]) == ("", None, "x")

@@ -8,6 +8,7 @@ Tokenizer files come from the folder that TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +32,8 @@ from tradedocs.session import run_dir, table_path
 
 #: Weights of the mix, repeating over the sources in order; words of the mix per word of input.
 MIX_WEIGHTS, MIX_SHARE, MIX_PASSES = [5.0, 2.0, 1.0], 1.5, 2
-#: Key of the stand-ins for personal data, unless SURROGATE_KEY names another.
-SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "documents")
+#: Key of the stand-ins for personal data.  Set SURROGATE_KEY to keep them the same across sessions.
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
 #: A text is predicted to be good from this score on.
 GOOD_SCORE = 0.3
 #: Shards that documents are dealt into.

@@ -5,16 +5,17 @@ consonants of each script stay such, and case, length and punctuation are kept.
 name keeps its title and last letters, which carry its gender.  A stand-in depends
 on the key and the entity alone, so an entity reads the same wherever it occurs: each
 word of a name has its own, with any title or none, and a number has the same digits
-however it is written.  Names are found by their titles; where one stands in a text, its
-words are also replaced there without a title.
+however it is written.  No letter stays, but for the last of each word of a name.  Names are
+found by a title or by words that introduce them; where one stands in a text, its
+words are also replaced there without either.
 Two entities never share a stand-in, and none is an entity that the table holds:
-clashes are found before anything is replaced, and get another draw.
+clashes are found before anything is replaced, and get another draw.  What clashes again
+and again gets a longer stand-in, so there are always enough of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ from pyspark.sql import functions as F
 from tradedocs.session import stash
 
 TITLE = r"(?:Mr|Mrs|Ms|Miss|Herrn?|Frau|Monsieur|Mme|Madame|Señora?|Sra?|Г-жа|Г-н)\.? "
+#: Words that introduce a name.
+INTRODUCTION = r"(?:my name is|mein Name ist|ich heiße|je m'appelle|me llamo|mi nombre es|меня зовут)"
+NAME = r"\p{Lu}[\p{Ll}\p{M}]+(?:[ -]\p{Lu}[\p{Ll}\p{M}]+)?"
 #: What is looked for, in the order in which a match's type is decided.
 KINDS = {
     "email": r"[\p{L}\p{N}._%+-]*[\p{L}\p{N}]@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
@@ -29,13 +33,14 @@ KINDS = {
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?<=\d)\b",
     "card": r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,5}(?!\d)|(?<!\d)\d{3}[.-]\d{3}[.-]\d{4}(?!\d)",
+    "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,5}(?!\d)|(?<!\d)\d{3}[.-]\d{3}[.-]\d{4}(?!\d)"
+    r"|(?<![\d.,-])0(?:\d{2,4}[ /-]\d{3,4}[ -]?\d{3,4}|\d(?:[ .]\d{2}){4})(?![\d-])",
     "id_number": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "name": rf"\b{TITLE}" r"\p{Lu}\p{Ll}+(?:[ -]\p{Lu}\p{Ll}+)?",
+    "name": rf"(?<![\p{{L}}\p{{N}}]){TITLE}{NAME}|(?=\p{{Lu}})(?<=(?<!\p{{L}})(?iu:{INTRODUCTION}) ){NAME}",
 }
 ENTITY = "|".join(KINDS.values())
 #: A name without a title.
-UNTITLED = r"^\p{Lu}\p{Ll}+(?:[ -]\p{Lu}\p{Ll}+)*$"
+UNTITLED = r"^\p{Lu}[\p{Ll}\p{M}]+(?:[ -]\p{Lu}[\p{Ll}\p{M}]+)*$"
 #: What may stand between the digits of a number, and how many digits it has without a country's code.
 BETWEEN, NATIONAL = " .-()+", 10
 
@@ -44,8 +49,19 @@ CLASSES = (
     "0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "àâéèêëîïôöùûüäáíóú",
     "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ", "αεηιουω", "βγδζθκλμνξπρστφχψ",
 )
-#: Draws for clashing entities at most; each halves the clashes many times over.
-DRAWS = 20
+#: Further letters by script and case: a pattern, and the first and last of the letters drawn for it.
+SCRIPTS = (
+    (r"[\p{IsLatin}&&\p{Lu}]", "À", "Ö"), (r"\p{IsLatin}", "à", "ö"),
+    (r"[\p{IsCyrillic}&&\p{Lu}]", "А", "Я"), (r"\p{IsCyrillic}", "а", "я"),
+    (r"[\p{IsGreek}&&\p{Lu}]", "Α", "Ρ"), (r"\p{IsGreek}", "α", "ρ"),
+    (r"[\p{IsArmenian}&&\p{Lu}]", "Ա", "Ֆ"), (r"\p{IsArmenian}", "ա", "ֆ"),
+    (r"\p{IsHan}", "一", "俿"), (r"\p{IsHiragana}", "か", "ぢ"), (r"\p{IsKatakana}", "カ", "ヂ"),
+    (r"\p{IsHangul}", "가", "깋"), (r"\p{IsArabic}", "ب", "غ"), (r"\p{IsHebrew}", "א", "ת"),
+    (r"\p{IsDevanagari}", "क", "न"), (r"\p{IsThai}", "ก", "ฮ"), (r"\p{IsGeorgian}", "ა", "ჰ"),
+    (r"\p{Lu}", "A", "Z"), (r"\p{L}", "a", "z"),
+)
+#: Draws after which a stand-in that still clashes gets one more character.
+PATIENCE = 8
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -70,20 +86,22 @@ def identity(entity: Column, of: Column) -> Column:
 
 
 def _drawn(
-    text: Column, seed: Column, classes: tuple[str, ...], keep: Column | None = None, number: bool = False
+    text: Column, seed: Column, classes: tuple[str, ...], keep: Callable[[Column], Column] | None = None, number: bool = False
 ) -> Column:
-    """``text`` with each character drawn anew from its class, by digits of the seed's hash.
+    """``text`` with each letter and digit replaced by another of its class, by digits of the seed's hash.
 
     The characters of a number count from its end, without those between them.
     """
     def one(c: Column, i: Column, digest: Column) -> Column:
         at = F.length(F.translate(F.substr(text, i + 2), BETWEEN, "")) if number else i
         draw = F.conv(F.substr(digest, F.pmod(at * 3, F.lit(124)) + 1, F.lit(4)), 16, 10).cast("int")
-        same = reduce(
-            lambda rest, s: F.when(F.lit(s).contains(c), F.substr(F.lit(s), draw % len(s) + 1, F.lit(1))).otherwise(rest),
-            reversed(classes), c,
+        known = [F.when(F.lit(s).contains(c), s) for s in classes]
+        script = [F.when(c.rlike(p), "".join(map(chr, range(ord(a), ord(z) + 1)))) for p, a, z in SCRIPTS]
+        other = lambda s: F.when(s.isNull(), c).otherwise(  # a step of less than once around never ends at c
+            F.substr(s, F.pmod(F.position(c, s) + draw % (F.length(s) - 1), F.length(s)) + 1, F.lit(1))
         )
-        return same if keep is None else F.when(keep(i), c).otherwise(same)
+        drawn = _let(F.coalesce(*known, *script), other)
+        return drawn if keep is None else F.when(keep(i), c).otherwise(drawn)
 
     digest = F.concat(F.sha2(seed, 256), F.sha2(F.concat(seed, F.lit("+")), 256))
     return _let(digest, lambda d: F.array_join(F.transform(F.split(text, ""), lambda c, i: one(c, i, d)), ""))
@@ -97,13 +115,19 @@ def surrogate(entity: Column, key: str, draw: Callable[[Column], Column]) -> Col
 def _stand_in(entity: Column, of: Column, same: Column, key: str, draw: Callable[[Column], Column]) -> Column:
     seeded = lambda x: F.concat_ws("|", F.lit(key), of, x, draw(x).cast("string"))
     seed = seeded(same)
+    more = lambda x, signs: F.substr(  # lengthens what keeps clashing
+        F.translate(F.sha2(F.concat(seeded(x), F.lit("more")), 256), "0123456789abcdef", signs), F.lit(1), (draw(x) / PATIENCE).cast("int")
+    )
+    letters, digits = "bcdfghjklmnprstv", "0123456789012345"
     host = F.substring_index(entity, "@", -1)
     domain = F.regexp_extract(host, r"^(.*)\.[^.]+$", 1)
     top = F.substring_index(host, ".", -1)
     number = lambda at, least, span: (  # noise for one part of an address
         F.conv(F.substr(F.sha2(seed, 256), F.lit(1 + 6 * at), F.lit(6)), 16, 10).cast("int") % span + least
     ).cast("string")
-    word = lambda w: _drawn(w, seeded(F.lower(w)), CLASSES, lambda i: i == F.length(w) - 1)
+    word = lambda w: _let(_drawn(w, seeded(F.lower(w)), CLASSES, lambda i: i == F.length(w) - 1), lambda d: F.concat(
+        F.substr(d, F.lit(1), F.length(d) - 1), more(F.lower(w), letters), F.right(d, F.lit(1))
+    ))
     name = F.transform(  # each word with what follows it
         F.split(F.regexp_replace(entity, f"^{TITLE}", ""), "(?<=[ -])"),
         lambda w: F.concat(word(F.regexp_replace(w, "[ -]$", "")), F.regexp_extract(w, "[ -]$", 0)),
@@ -112,16 +136,18 @@ def _stand_in(entity: Column, of: Column, same: Column, key: str, draw: Callable
         F.when(
             of == "email",
             F.concat(
-                _drawn(F.substring_index(entity, "@", 1), seed, CLASSES), F.lit("@"),
+                _drawn(F.substring_index(entity, "@", 1), seed, CLASSES), more(same, letters), F.lit("@"),
                 _drawn(domain, F.concat(F.lit(key + "|host|"), F.lower(host)), CLASSES), F.lit("."), top,
             ),
         )
         .when(of == "ip", F.concat_ws(".", number(0, 1, 223), number(1, 0, 256), number(2, 0, 256), number(3, 1, 254)))
         .when((of == "secret") & entity.rlike("^[0-9a-f]+$"), _drawn(entity, seed, ("0123456789abcdef",)))
         .when((of == "secret") & entity.rlike("^[0-9A-F]+$"), _drawn(entity, seed, ("0123456789ABCDEF",)))
-        .when(of == "phone", _drawn(entity, seed, CLASSES, lambda i: (i < 2) & entity.startswith("+"), number=True))
+        .when(of == "phone", F.concat(
+            _drawn(entity, seed, CLASSES, lambda i: (i < 2) & entity.startswith("+"), number=True), more(same, digits)
+        ))
         .when(of == "name", F.concat(F.regexp_extract(entity, f"^{TITLE}", 0), F.array_join(name, "")))
-        .when(of.isin("card", "iban", "id_number"), _drawn(entity, seed, CLASSES, number=True))
+        .when(of.isin("card", "iban", "id_number"), F.concat(_drawn(entity, seed, CLASSES, number=True), more(same, digits)))
         .otherwise(_drawn(entity, seed, CLASSES))
     )
 
@@ -133,12 +159,12 @@ def _entities(text: Column) -> Column:
 def _units(entity: Column) -> Column:
     """What has a stand-in of its own: the words of a name, or else the whole entity."""
     words = F.split(F.regexp_replace(entity, f"^{TITLE}", ""), "[ -]")
-    return F.when(entity.rlike(f"^{TITLE}"), words).otherwise(F.array(entity))
+    return F.when(entity.rlike(f"^{TITLE}") | entity.rlike(UNTITLED), words).otherwise(F.array(entity))
 
 
 def _with_found(docs: DataFrame, text: str) -> DataFrame:
     """``docs`` with ``_found``, the entities of a text, and ``_gaps``, what stands between them."""
-    titled = F.filter("_first", lambda e: e.rlike(f"^{TITLE}"))
+    titled = F.filter("_first", lambda e: e.rlike(f"^{TITLE}") | e.rlike(UNTITLED))
     either = F.concat(F.lit("(?:"), F.array_join("_words", "|"), F.lit(")"))
     untitled = F.concat(F.lit(ENTITY + r"|(?<![\p{L}\p{N}])"), either, F.lit("(?:[ -]"), either, F.lit(r")*(?![\p{L}\p{N}])"))
     return (
@@ -162,7 +188,7 @@ def redrawn(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     found = found.groupBy(identity(F.col("entity"), F.col("of")).alias("same")).agg(F.min("entity").alias("entity"), F.min("of").alias("of"))
     known = stash(docs.sparkSession, found.withColumn("draw", F.lit(0)), "entities")
     settled = known
-    for _ in range(DRAWS):
+    while True:
         stand_in = surrogate(F.col("entity"), key, lambda _: F.col("draw"))
         named = settled.withColumn("stand_in", identity(stand_in, F.col("of")))
         owners = named.groupBy("stand_in").agg(F.min("same").alias("owner"))
