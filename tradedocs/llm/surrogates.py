@@ -36,7 +36,7 @@ KINDS = {
     "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,5}(?!\d)|(?<!\d)\d{3}[.-]\d{3}[.-]\d{4}(?!\d)"
     r"|(?<![\d.,-])0(?:\d{2,4}[ /-]\d{3,4}[ -]?\d{3,4}|\d(?:[ .]\d{2}){4})(?![\d-])",
     "id_number": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "name": rf"(?<![\p{{L}}\p{{N}}]){TITLE}{NAME}|(?=\p{{Lu}})(?<=(?<!\p{{L}})(?iu:{INTRODUCTION}) ){NAME}",
+    "name": rf"(?=\p{{Lu}})(?:(?<![\p{{L}}\p{{N}}]){TITLE}|(?<=(?<!\p{{L}})(?iu:{INTRODUCTION}) )){NAME}",
 }
 ENTITY = "|".join(KINDS.values())
 #: A name without a title.
@@ -49,6 +49,8 @@ CLASSES = (
     "0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "àâéèêëîïôöùûüäáíóú",
     "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ", "αεηιουω", "βγδζθκλμνξπρστφχψ",
 )
+#: Those that occur in numbers, secrets and hosts.
+ASCII = CLASSES[:5]
 #: Further letters by script and case: a pattern, and the first and last of the letters drawn for it.
 SCRIPTS = (
     (r"[\p{IsLatin}&&\p{Lu}]", "À", "Ö"), (r"\p{IsLatin}", "à", "ö"),
@@ -96,7 +98,7 @@ def _drawn(
         at = F.length(F.translate(F.substr(text, i + 2), BETWEEN, "")) if number else i
         draw = F.conv(F.substr(digest, F.pmod(at * 3, F.lit(124)) + 1, F.lit(4)), 16, 10).cast("int")
         known = [F.when(F.lit(s).contains(c), s) for s in classes]
-        script = [F.when(c.rlike(p), "".join(map(chr, range(ord(a), ord(z) + 1)))) for p, a, z in SCRIPTS]
+        script = [] if classes is not CLASSES else [F.when(c.rlike(p), "".join(map(chr, range(ord(a), ord(z) + 1)))) for p, a, z in SCRIPTS]
         other = lambda s: F.when(s.isNull(), c).otherwise(  # a step of less than once around never ends at c
             F.substr(s, F.pmod(F.position(c, s) + draw % (F.length(s) - 1), F.length(s)) + 1, F.lit(1))
         )
@@ -137,17 +139,17 @@ def _stand_in(entity: Column, of: Column, same: Column, key: str, draw: Callable
             of == "email",
             F.concat(
                 _drawn(F.substring_index(entity, "@", 1), seed, CLASSES), more(same, letters), F.lit("@"),
-                _drawn(domain, F.concat(F.lit(key + "|host|"), F.lower(host)), CLASSES), F.lit("."), top,
+                _drawn(domain, F.concat(F.lit(key + "|host|"), F.lower(host)), ASCII), F.lit("."), top,
             ),
         )
         .when(of == "ip", F.concat_ws(".", number(0, 1, 223), number(1, 0, 256), number(2, 0, 256), number(3, 1, 254)))
         .when((of == "secret") & entity.rlike("^[0-9a-f]+$"), _drawn(entity, seed, ("0123456789abcdef",)))
         .when((of == "secret") & entity.rlike("^[0-9A-F]+$"), _drawn(entity, seed, ("0123456789ABCDEF",)))
         .when(of == "phone", F.concat(
-            _drawn(entity, seed, CLASSES, lambda i: (i < 2) & entity.startswith("+"), number=True), more(same, digits)
+            _drawn(entity, seed, ASCII, lambda i: (i < 2) & entity.startswith("+"), number=True), more(same, digits)
         ))
         .when(of == "name", F.concat(F.regexp_extract(entity, f"^{TITLE}", 0), F.array_join(name, "")))
-        .when(of.isin("card", "iban", "id_number"), F.concat(_drawn(entity, seed, CLASSES, number=True), more(same, digits)))
+        .when(of.isin("card", "iban", "id_number"), F.concat(_drawn(entity, seed, ASCII, number=True), more(same, digits)))
         .otherwise(_drawn(entity, seed, CLASSES))
     )
 
