@@ -19,13 +19,14 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     return df.withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") == 1).drop("__rank")
 
 
+def survivor_order() -> list[Column]:
+    """Which copy of a name stays: earliest sent, then lowest id, then last position."""
+    return [F.col("sent_on").asc_nulls_last(), F.col("message_id").asc(), F.col("pos").desc()]
+
+
 def dedupe_by_name(df: DataFrame) -> DataFrame:
-    """One staged copy per ``(bank, pdf_name)``: earliest sent, then lowest id, then last position."""
-    return first_per_key(
-        df,
-        ["bank", "pdf_name"],
-        [F.col("sent_on").asc_nulls_last(), F.col("message_id").asc(), F.col("pos").desc()],
-    )
+    """One staged copy per ``(bank, pdf_name)``."""
+    return first_per_key(df, ["bank", "pdf_name"], survivor_order())
 
 
 def first_advice(df: DataFrame) -> DataFrame:

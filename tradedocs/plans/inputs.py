@@ -39,10 +39,12 @@ def extraction(
     """Every credit document of ``banks`` with its record fields and ``errors``.
 
     ``carry`` keeps more document columns on each row: ``text``, or the
-    lineage of the staged copy (``message_id, sent_on, received_on, pos,
-    parent_name``).
+    lineage of the staged copy (``message_id, sent_on, pos, parent_name``).
+    Unless whole texts are wanted, only records are shuffled.
     """
     cfg = config(spark, sf_dir, **kw)
+    if "text" not in carry:
+        return pl.extract_at_scan(read_mail(spark, sf_dir), cfg, banks, carry)
     docs = pl.documents(read_mail(spark, sf_dir), cfg, banks)
     return pl.extract_documents(docs.credit, cfg, banks, carry=carry)
 

@@ -6,10 +6,11 @@
          → (SCB) open containers → advices, one per name
          → parse-name filter → decode → layouts → records | rejects → summary
 
-Every step is a DataFrame transformation.  The document bytes are shuffled
-once, by the per-name de-duplication; everything after it is narrow until the
-report aggregates a few small columns.  All parsing banks share one scan, one
-staging shuffle and one extraction pass (layouts are guarded by bank).
+Every step is a DataFrame transformation.  Jobs that store or return documents
+shuffle their bytes once, by the per-name de-duplication (containers and plain
+documents each in a scan of their own).  Jobs that want records only extract every
+copy where it is read and de-duplicate the records, so no bytes are shuffled.  All
+parsing banks share one extraction pass (layouts are guarded by bank).
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from typing import Callable, Optional, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradedocs.operators.dedupe import dedupe_by_name, first_advice
+from tradedocs.operators.dedupe import dedupe_by_name, first_advice, first_per_key, survivor_order
 from tradedocs.operators.layouts import LC_COLUMNS, credit_layouts
 from tradedocs.operators.routing import BankRule, passes_parse_glob, route_by_filename
 from tradedocs.operators.rules import apply_layouts, settle, unreadable_as_rejects
@@ -121,28 +122,53 @@ def documents(mail: DataFrame, cfg: RunConfig, banks: Optional[Sequence[str]] =
     return documents_from_staged(staged_attachments(mail, cfg, wanted), cfg, wanted)
 
 
-def container_documents(members: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Documents taken from opened containers, in one pass over their members.
-
-    Kept advices (one per embedded name: lowest container name, then last
-    member) become documents named after the advice, with ``parent_name``
-    the container; a container that could not be opened becomes one row
-    named after itself with ``error = 'container'``.  Both come out of the
-    same window, so each container is opened once however the result is
-    used.
+def container_candidates(members: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Every advice as a document of its name, and every container that could not be opened.
+
+    Such a container is one row named after itself with ``upstream_error = 'container'``.
+    ``container`` and ``member_pos`` tell where a row came from.
     """
     is_advice = F.col("error").isNull() & F.coalesce(F.col("file_name").contains("ADV.pdf"), F.lit(False))
     failed = F.coalesce(F.col("error") == "container", F.lit(False))
-    candidates = members.filter(is_advice | failed).withColumn("__failed", failed)
-    key = F.when(F.col("__failed"), F.col("parent_name")).otherwise(F.col("file_name"))
-    w = Window.partitionBy(F.col("__failed"), key).orderBy(F.col("parent_name"), F.col("member_pos").desc())
-    first = candidates.withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") == 1)
-    return first.select(
-        F.when(F.col("__failed"), F.col("parent_name")).otherwise(F.col("file_name")).alias("pdf_name"),
-        F.when(~F.col("__failed"), F.col("parent_name")).alias("parent_name"),
+    return members.filter(is_advice | failed).select(
+        F.when(failed, F.col("parent_name")).otherwise(F.col("file_name")).alias("pdf_name"),
+        F.when(~failed, F.col("parent_name")).alias("parent_name"),
         "content",
         *carry,
-        F.when(F.col("__failed"), F.lit("container")).alias("upstream_error"),
+        F.when(failed, F.lit("container")).alias("upstream_error"),
+        F.col("parent_name").alias("container"),
+        "member_pos",
+    )
+
+
+def first_candidate(candidates: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One row per advice name (lowest container name, then last member) and per unopened container."""
+    order = [F.asc("container"), F.desc("member_pos")]
+    named = candidates.withColumn("__opened", F.col("parent_name").isNotNull())
+    return first_per_key(named, [*keys, "__opened", "pdf_name"], order).drop("__opened", "container", "member_pos")
+
+
+def container_documents(members: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Documents taken from opened containers, each container opened once however they are used."""
+    return first_candidate(container_candidates(members, carry))
+
+
+def to_parse(named: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Documents whose name their bank parses, and containers that could not be opened."""
+    return named.filter(
+        F.col("upstream_error").isNotNull() | passes_parse_glob(F.col("bank"), F.col("pdf_name"), cfg.rules)
+    )
+
+
+def decode_named(named: DataFrame, cfg: RunConfig) -> DataFrame:
+    """``named`` with ``text`` and ``error`` in place of its bytes; an error found before decoding wins."""
+    keep = tuple(c for c in named.columns if c != "content")
+    out = decode_documents(named, cfg.max_bytes, cfg.decoder, keep=keep)
+    upstream = F.col("upstream_error")
+    return out.select(
+        *[c for c in keep if c != "upstream_error"],
+        F.when(upstream.isNull(), F.col("text")).alias("text"),
+        F.coalesce(upstream, F.col("error")).alias("error"),
     )
 
 
@@ -171,24 +197,9 @@ def documents_from_staged(
             "pdf_name", "parent_name", "content", *lineage
         )
         to_decode = direct.unionByName(from_containers.withColumn("bank", F.lit(CONTAINER_BANK)))
-    keep = ("bank", "pdf_name", *lineage, "parent_name", "upstream_error")
-
-    def decode(df: DataFrame) -> DataFrame:
-        # An error found before decoding (a container that did not open) wins.
-        out = decode_documents(df, cfg.max_bytes, cfg.decoder, keep=keep)
-        upstream = F.col("upstream_error")
-        return out.select(
-            *keep[:-1],
-            F.when(upstream.isNull(), F.col("text")).alias("text"),
-            F.coalesce(upstream, F.col("error")).alias("error"),
-        )
-
     readable_names = to_decode.filter(F.col("upstream_error").isNull())
-    decoded = decode(readable_names)
-    named = to_decode.filter(
-        F.col("upstream_error").isNotNull() | passes_parse_glob(F.col("bank"), F.col("pdf_name"), cfg.rules)
-    )
-    credit = decode(named)
+    decoded = decode_named(readable_names, cfg)
+    credit = decode_named(to_parse(to_decode, cfg), cfg)
     return Documents(staged, members, advices, to_decode, decoded, credit)
 
 
@@ -213,6 +224,45 @@ def extract_documents(
     return settle(unreadable_as_rejects(extracted, fields, keep))
 
 
+def extract_at_scan(
+    mail: DataFrame, cfg: RunConfig, banks: Optional[Sequence[str]] = None, carry: Sequence[str] = ()
+) -> DataFrame:
+    """The same rows as extracting the staged documents, without moving any attachment's bytes.
+
+    Every routed copy is extracted by the task that reads it.  Which copy of a name survives is
+    decided afterwards, on the record's few short columns; the re-sent copies are extracted in
+    vain, which costs less than a shuffle of all bytes.
+    """
+    wanted = [b for b in (banks or cfg.parsed) if b in cfg.parsed]
+    lineage = ("message_id", "sent_on", "pos")
+
+    def copies(with_content: bool) -> DataFrame:
+        routed = routed_attachments(mail, cfg, with_content).filter(F.col("bank").isin(wanted))
+        return routed.withColumnRenamed("file_name", "pdf_name")
+
+    named = copies(True).filter(F.col("bank") != CONTAINER_BANK).select(
+        "bank", "pdf_name", "content", *lineage,
+        *[F.lit(None).cast("string").alias(c) for c in ("parent_name", "upstream_error", "container")],
+        F.lit(None).cast("int").alias("member_pos"),
+    )
+    if CONTAINER_BANK in wanted:
+        opened = container_candidates(container_members(copies(True), cfg, lineage), lineage)
+        named = named.unionByName(opened.withColumn("bank", F.lit(CONTAINER_BANK)))
+    origin = (*lineage, "parent_name", "container", "member_pos")
+    extracted = extract_documents(decode_named(to_parse(named, cfg), cfg), cfg, wanted, carry=origin)
+    extracted = extracted.withColumn("__found", F.lit(True))
+    if CONTAINER_BANK in wanted:
+        # A surviving container may hold no advice; its key alone then outranks later copies.
+        keys = copies(False).filter(F.col("bank") == CONTAINER_BANK)
+        keys = keys.select("bank", F.col("pdf_name").alias("container"), *lineage, F.lit(False).alias("__found"))
+        extracted = extracted.unionByName(keys, allowMissingColumns=True)
+    by_age = Window.partitionBy("bank", F.coalesce("container", "pdf_name")).orderBy(*survivor_order())
+    surviving = extracted.withColumn("__rank", F.rank().over(by_age)).filter("__rank = 1 AND __found")
+    chosen = first_candidate(surviving, ["bank"])
+    fields = [c for c in LC_COLUMNS if c not in ("pdf_name", "bank")]
+    return chosen.select("pdf_name", *carry, *fields, "bank", "errors")
+
+
 def records_of(extracted: DataFrame) -> DataFrame:
     """Accepted documents as 20-column records."""
     return extracted.filter(F.size("errors") == 0).select(*LC_COLUMNS)
