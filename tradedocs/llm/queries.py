@@ -73,7 +73,10 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document once long repeated strings are removed."""
     left = repeated_spans.remove_repeats(documents(spark, sf_dir))
-    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+    return left.select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept_bytes").cast("string")).alias("kept_text"),
+    )
 
 
 def equal_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,6 +13,10 @@ suffixes that follow.  The refined order sorts the longer suffixes without compa
 them again, and the prefix that neighbours have in common grows with it.  Where it
 reaches WINDOW, the window that starts there lies in a repeated interval.
 
+Most strings of an anchor's length that two texts share stand in different surroundings.
+A window reaches half of its other bytes or more to one side of its anchor, so only
+stretches that agree there with another one are compared.
+
 An anchor may have very many stretches, as a line that a third of all texts hold.  Those
 are cut into runs of fewer windows, which are anchored at all the bytes that the windows
 of a run have in common.  Runs that stay too many are cut into single windows.
@@ -43,7 +47,9 @@ PIECE, PLACE_BITS = 1 << 19, 20
 TOGETHER = 20_000
 #: Different stretches that one anchor may have; if it has more, they are cut into runs of fewer windows.
 CROWD, RUNS = 5_000, (41, 1)
-STRETCH = "doc_id long, anchor long, content long, place long, first long, last long"
+#: Bytes that each window has before its anchor, or else behind it.
+SIDE = (REACH - 1) // 2
+STRETCH = "doc_id long, anchor long, content long, place long, first long, last long, before int, behind int"
 
 _BASE = 0x9E3779B97F4A7C15
 
@@ -121,21 +127,32 @@ def runs(raw: bytes, anchor: int, place: int, first: int, last: int, reach: int)
         first = end + 1
 
 
-def _described(doc: int, raw: bytes, found: Iterator[tuple[int, int, int, int]]) -> Iterator[tuple]:
+def sides(raw: bytes, place: int, first: int, last: int) -> tuple[int | None, int | None]:
+    """Short hashes of the SIDE bytes before and behind an anchor, where a window of its stretch holds them."""
+    before, behind = raw[place - SIDE : place] if place - first >= SIDE else None, None
+    if place - last <= SIDE:
+        behind = raw[place + ANCHOR : place + ANCHOR + SIDE]
+    return tuple(None if side is None else xxhash.xxh3_64_intdigest(side) & 0xFFFF for side in (before, behind))
+
+
+def _described(doc: int, raw: bytes, found: Iterator[tuple[int, int, int, int]], whole: bool) -> Iterator[tuple]:
+    """Rows of STRETCH; runs, which are not ``whole`` stretches, count as alike on both sides."""
     for anchor, place, s, e in found:
-        yield doc, anchor, xxhash.xxh3_64_intdigest(raw[s : e + WINDOW], place - s) >> 1, place, s, e
+        content = xxhash.xxh3_64_intdigest(raw[s : e + WINDOW], place - s) >> 1
+        yield doc, anchor, content, place, s, e, *(sides(raw, place, s, e) if whole else (0, 0))
 
 
 def _stretch_batch(out: list[tuple]) -> pa.RecordBatch:
-    names = ["doc_id", "anchor", "content", "place", "first", "last"]
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], names)
+    names = [column.split()[0] for column in STRETCH.split(", ")]
+    types = [pa.int64()] * 6 + [pa.int32()] * 2
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
 
 
 def _find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
         for doc, raw in zip(batch.column(0).to_pylist(), raw_texts(batch.column(1))):
-            out += _described(doc, raw, stretches(raw))
+            out += _described(doc, raw, stretches(raw), whole=True)
         if out:
             yield _stretch_batch(out)
 
@@ -146,7 +163,7 @@ def _find_runs(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.Rec
         for doc, raw, wanted in zip(batch.column(0).to_pylist(), raw_texts(batch.column(1)), batch.column(2).to_pylist()):
             out = []
             for x in wanted:
-                out += _described(doc, raw, runs(raw, x["anchor"], x["place"], x["first"], x["last"], reach))
+                out += _described(doc, raw, runs(raw, x["anchor"], x["place"], x["first"], x["last"], reach), whole=False)
             yield _stretch_batch(out)
 
 
@@ -194,26 +211,39 @@ def _refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _lending(docs: DataFrame, lent: DataFrame) -> DataFrame:
     """Documents with the stretches that they lend."""
     wanted = lent.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "place", "first", "last")).alias("wanted"))
+    wanted = stash(docs.sparkSession, wanted, "stretches-lent")  # Spark knows its size then, and may leave the texts in place
     return docs.join(wanted, "doc_id").select("doc_id", "text", "wanted")
 
 
+def _alike(kinds: DataFrame) -> DataFrame:
+    """Those of ``kinds`` that agree with another one of their anchor before or behind it."""
+    spark = kinds.sparkSession
+    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
+    mixed = stash(spark, kinds.join(mixed, "anchor").select("anchor", "content", "lender"), "stretches-mixed")
+    each = F.inline(F.array(*[F.struct(F.lit(i).alias("side"), F.col(f"lender.{c}").alias("hash")) for i, c in enumerate(("before", "behind"))]))
+    halves = mixed.select("anchor", "content", each).where("hash IS NOT NULL")
+    shared = halves.groupBy("anchor", "side", "hash").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    near = halves.join(shared, ["anchor", "side", "hash"]).select("anchor", "content")
+    return stash(spark, mixed.join(near, ["anchor", "content"], "left_semi"), "stretches-alike")
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Spans (``start`` to before ``stop``, in bytes) covered by repeated windows; they may overlap."""
     spark = docs.sparkSession
     found = stash(spark, docs.mapInArrow(_find_stretches, STRETCH), "stretches")
-    lender = F.min(F.struct("doc_id", "place", "first", "last")).alias("lender")
+    lender = F.min(F.struct("doc_id", "place", "first", "last", "before", "behind")).alias("lender")
     spans = []
     for reach in (*RUNS, None):
         kinds = stash(spark, found.groupBy("anchor", "content").agg(F.count("*").alias("n"), lender), "stretch-kinds")
         whole = found.join(kinds.where("n > 1").select("anchor", "content"), ["anchor", "content"])
         spans.append(whole.select("doc_id", F.col("first").alias("start"), (F.col("last") + WINDOW).alias("stop")))
 
-        mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-        crowded = mixed.where(F.col("kinds") > CROWD).select("anchor")
+        alike = _alike(kinds)
+        crowded = alike.groupBy("anchor").agg(F.count("*").alias("kinds")).where(F.col("kinds") > CROWD).select("anchor")
         done = reach is None or crowded.isEmpty()
-        few = mixed if done else mixed.where(F.col("kinds") <= CROWD)
+        few = alike if done else alike.join(crowded, "anchor", "left_anti")
         spans.append(
-            _lending(docs, kinds.join(few.select("anchor"), "anchor").select("lender.*", "anchor"))
+            _lending(docs, few.select("lender.*", "anchor"))
             .mapInArrow(_cut, "anchor long, doc_id long, place long, first long, bytes binary")
             .repartition("anchor")
             .sortWithinPartitions("anchor")
@@ -221,7 +251,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         )
         if done:
             break
-        lent = _lending(docs, kinds.join(crowded, "anchor").select("lender.*", "anchor"))
+        lent = _lending(docs, alike.join(crowded, "anchor").select("lender.*", "anchor"))
         found = stash(spark, lent.mapInArrow(lambda b: _find_runs(b, reach), STRETCH), "stretch-runs")
     return reduce(DataFrame.unionByName, spans)
 
@@ -257,6 +287,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """
     plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     spans = repeated_spans(plain).groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    spans = stash(docs.sparkSession, spans, "repeated-spans")
     return (
         plain.join(spans, "doc_id", "left")
         .select("doc_id", "text", "spans")
