@@ -84,6 +84,16 @@ def test_stream_equals_batch_when_delivered_at_once(spark, small, scratch_dir):
     assert {r[0] for r in batch} == {"A1-T02.PDF", "A2-T02.PDF", "A4-T02.PDF", "B_SWIFT_1.PDF"}
 
 
+def test_tables_stored_as_folders_of_files_are_streamed(spark, small, scratch_dir):
+    folder = scratch_dir + "/data"
+    parts = {"lc_mail": 3, "lc_drop": 2, "bank_rules": 1}
+    for name, n in parts.items():
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(n).write.parquet(f"{folder}/{name}.parquet")
+    for job in (incremental.drop_folder_incremental,):
+        rows = sorted(map(repr, job(spark, folder).collect()))
+        assert rows and rows == sorted(map(repr, job(spark, small).collect()))
+
+
 def test_batches_restart_and_first_stored_copy_wins(spark, small, scratch_dir):
     landing, root = scratch_dir + "/landing", scratch_dir + "/stream"
     _land(landing, "m1.parquet", FIRST)

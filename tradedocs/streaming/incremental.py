@@ -42,7 +42,7 @@ from tradedocs.operators.routing import route_by_filename
 from tradedocs.plans import inputs
 from tradedocs.plans import pipeline as pl
 from tradedocs.plans.jobs import LOGISTICS_FOLDER, LOGISTICS_GLOB, extract_logistics_files
-from tradedocs.session import path_exists, run_dir
+from tradedocs.session import path_exists, run_dir, table_files
 from tradedocs.sources.files import listing_in_folder
 from tradedocs.sources.mail import filter_sent_window
 from tradedocs.sources.sinks import write_partitions
@@ -364,5 +364,5 @@ def stored_logistics_rejects(spark: SparkSession, paths: StreamPaths) -> DataFra
 
 def drop_folder_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pick up drop-folder files as they appear and extract each logistics file once."""
-    paths = run_drop_stream(spark, sf_dir, "lc_drop.parquet")
+    paths = run_drop_stream(spark, *table_files(spark, sf_dir, "lc_drop"))
     return stored_logistics(spark, paths)
