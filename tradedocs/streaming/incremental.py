@@ -197,7 +197,7 @@ def ingest_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def incremental_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ingest the mailbox as a stream and return each rejected document once."""
-    paths = run_mail_ingestion(spark, sf_dir, sf_dir, "lc_mail.parquet")
+    paths = run_mail_ingestion(spark, sf_dir, *table_files(spark, sf_dir, "lc_mail"))
     return stored_rejects(spark, paths)
 
 
