@@ -89,7 +89,10 @@ def test_tables_stored_as_folders_of_files_are_streamed(spark, small, scratch_di
     parts = {"lc_mail": 3, "lc_drop": 2, "bank_rules": 1}
     for name, n in parts.items():
         spark.read.parquet(f"{small}/{name}.parquet").repartition(n).write.parquet(f"{folder}/{name}.parquet")
-    for job in (incremental.drop_folder_incremental, incremental.incremental_rejects, incremental.ingest_incremental):
+    for job in (
+        incremental.ingest_incremental, incremental.incremental_rejects,
+        incremental.stream_stage_by_bank, incremental.drop_folder_incremental,
+    ):
         rows = sorted(map(repr, job(spark, folder).collect()))
         assert rows and rows == sorted(map(repr, job(spark, small).collect()))
 

@@ -295,7 +295,7 @@ def _append_batch(paths: StreamPaths, table: str):
 
 def stream_stage_by_bank(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stage routed attachments from the mail stream, first copy of each name kept forever."""
-    paths = run_staging_stream(spark, sf_dir, sf_dir, "lc_mail.parquet")
+    paths = run_staging_stream(spark, sf_dir, *table_files(spark, sf_dir, "lc_mail"))
     return stored_staging(spark, paths)
 
 
