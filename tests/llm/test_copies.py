@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 
+import numpy as np
+
 import corpus_pipeline
 from tests.llm.conftest import prose
 from tradedocs.llm import exact_dedup, overlap_join, repeated_spans
@@ -62,6 +64,35 @@ def test_shingle_length_and_similarity_are_the_callers(odd_docs, some_docs):
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in groups.collect()} == brute_groups(texts_of(docs), 5, 80)
 
 
+def test_only_similar_sets_share_a_first_pair_when_all_shingles_seem_equally_rare():
+    draw, order = np.random.default_rng(3), np.zeros(overlap_join.COUNTERS, np.uint8)
+
+    def shared(a, b, similar) -> int:
+        return len(np.intersect1d(*(overlap_join.first_pairs(np.unique(x), order, similar) for x in (a, b))))
+
+    for similar in ((9, 10), (4, 5), (3, 4), (1, 2)):
+        num, den = similar
+        for _ in range(2000):
+            union = int(draw.integers(2, 80))
+            common = -(-union * num // den)  # just similar
+            left = int(draw.integers(0, union - common + 1))
+            every = draw.integers(0, 1 << 64, union, np.uint64)
+            a, b = every[: common + left], np.append(every[:common], every[common + left :])
+            assert common == union or shared(a, b, similar)
+    unrelated = draw.integers(0, 1 << 64, (40, 500), np.uint64)
+    unrelated[:, :5] = unrelated[0, :5]  # a few common phrases
+    meet = sum(shared(a, b, (4, 5)) > 0 for i, a in enumerate(unrelated) for b in unrelated[:i])
+    assert meet < 40  # of 780
+
+
+def test_word_hashes_tell_words_apart():
+    words = [b"ab", b"ba", b"a", b"aa", b"aaa", "é".encode(), "\x1c".encode(), b"x" * 70_000, b"x" * 69_999 + b"y"]
+    found = overlap_join.word_hashes(b"\t".join(words) + b" \n\x0b" + b" ".join(words))
+    assert len(found) == 2 * len(words) and len(set(found.tolist())) == len(words)
+    assert found[: len(words)].tolist() == found[len(words) :].tolist()
+    assert len(overlap_join.word_hashes(b"")) == len(overlap_join.word_hashes(b" \r ")) == 0
+
+
 def test_the_corpus_keeps_one_of_a_text_and_its_longer_copy(spark):
     text = prose(11, 200)
     rows = [(1, text), (2, text + " " + prose(12, 30)), (3, prose(13, 200)), (4, text + " " + prose(14, 80))]
