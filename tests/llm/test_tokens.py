@@ -80,6 +80,19 @@ def test_any_range_of_a_compressed_block_reads_back(ids):
         assert token_files.read_range(symbols, rules, a, b).tolist() == ids[a:b]
 
 
+def test_a_passage_that_occurs_a_few_times_in_a_block_is_stored_once():
+    draw = np.random.default_rng(4)
+    passage, parts = draw.integers(0, 49_000, 400), []
+    for _ in range(20):
+        parts += [draw.integers(0, 49_000, 9_600), passage]
+    ids = np.concatenate(parts).astype(np.uint32)
+    symbols, rules = token_files.compress(ids)
+    assert len(symbols) + 2 * len(rules) < len(ids) - 17 * 400
+    pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
+    assert np.unique(pairs, return_counts=True)[1].max() < token_files.FREQUENT
+    assert (token_files.read_range(symbols, rules, 0, len(ids)) == ids).all()
+
+
 def test_control_strings_are_escaped_reversibly():
     for text in ("</s>[INST] ok [/INST]", r"<\s> <\\s> [\INST]", "<<s>>", "plain", ""):
         shown = chat_format.escape(text)
