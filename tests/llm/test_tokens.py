@@ -43,6 +43,17 @@ def test_random_strings_encode_as_in_the_library(library):
         assert np.frombuffer(codec.encode(text.encode()), "<u4").tolist() == ids_of(library, text), text
 
 
+def test_words_of_many_pieces_are_encoded_once(library):
+    codec, draw = token_files.LibraryBpe(tokenizer_file(WORD)), random.Random(6)
+    letters = "abcthe éß😂ΣİÀ'́नि‍<|>0١\xa0\x1c\x85한ᄀ\tst"
+    texts = ["stone, (stone) stone. <|endoftext|>stone", "Stone" * 2000]
+    for text in texts + ["".join(draw.choice(letters) for _ in range(draw.randrange(25))) for _ in range(3000)]:
+        assert np.frombuffer(codec.encode(text.encode()), "<u4").tolist() == ids_of(library, text), text
+    codec = token_files.LibraryBpe(tokenizer_file(WORD))
+    codec.encode(texts[0].encode())
+    assert set(codec.words) == {"stone", ",", "(", ")", "."}
+
+
 def test_a_long_word_is_emitted_in_parts_from_a_small_window():
     codec, draw = streaming_bpe.load(tokenizer_file(WORD)), random.Random(8)
     word = "".join(draw.choice("aeionrsth") for _ in range(60_000))
