@@ -114,6 +114,19 @@ def test_a_large_group_of_near_copies_searched_in_parts(spark, monkeypatch):
     assert found == brute_groups(texts_of(docs))
 
 
+def test_few_other_texts_stay_beside_those_with_a_candidate(spark):
+    docs = spark.range(-2000, 40_000).selectExpr("id AS doc_id", "'text' AS text").unionByName(
+        spark.createDataFrame([(None, "x")], "doc_id long, text string")
+    )
+    wanted = set(range(-1995, 40_000, 9))
+    ids = docs.where("pmod(doc_id + 1995, 9) = 0 AND doc_id >= -1995").select("doc_id")
+    left = overlap_join.with_ids(docs, ids)
+    found = {r.doc_id for r in left.collect()}
+    assert wanted <= found and len(found) < len(wanted) + 50
+    assert left.columns == ["doc_id", "text"]
+    assert overlap_join.with_ids(docs, ids.limit(0)).count() == 0
+
+
 def test_connected_follows_long_chains(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 90), (95, 100), (7, 7)]
     found = {r.id: r.root for r in connected(spark.createDataFrame(edges, "a long, b long")).collect()}
