@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 import corpus_pipeline
 from tests.llm.conftest import prose
@@ -178,3 +179,11 @@ def test_a_passage_in_many_surroundings_is_compared_in_small_groups(spark, monke
     assert found == brute_repeats(dict(enumerate(texts)), repeated_spans.WINDOW)
     compared = [lent.groupBy("anchor").count().agg({"count": "max"}).first()[0] or 0 for lent in refined]
     assert max(compared[::2]) <= 4 < compared[1]
+
+
+def test_the_driver_gets_one_byte_of_each_counter():
+    counts = np.arange(overlap_join.CHUNK, dtype=np.uint32)
+    batch = pa.RecordBatch.from_pydict({"chunk": [3, 3], "width": [4, 4], "counts": [counts.tobytes()] * 2})
+    (row,) = [row for added in overlap_join._added(iter([batch])) for row in added.to_pylist()]
+    assert row["chunk"] == 3 and len(row["steps"]) == overlap_join.CHUNK
+    assert list(row["steps"][:4]) == [int(7.9 * np.log2(1 + 2 * n)) for n in range(4)]
