@@ -7,10 +7,13 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from tradedocs.llm import chat_format, streaming_bpe, token_files
+from tradedocs.llm.common import ROWS_AT_ONCE, add_columns
 from tradedocs.llm.queries import tokenizer_file
 from tradedocs.session import run_dir
 
@@ -54,6 +57,14 @@ def test_words_of_many_pieces_are_encoded_once(library):
     assert set(codec.words) == {"stone", ",", "(", ")", "."}
 
 
+def test_new_columns_are_made_for_a_bounded_number_of_rows_at_a_time(spark):
+    rows = spark.range(0, 2 * ROWS_AT_ONCE + 5, 1, 1)
+    sized = add_columns(rows, [("held", T.LongType())], lambda part: [pa.array([part.num_rows] * part.num_rows)])
+    got = sized.collect()
+    assert [r.id for r in got] == list(range(2 * ROWS_AT_ONCE + 5))
+    assert max(r.held for r in got) == ROWS_AT_ONCE
+
+
 def test_a_long_word_is_emitted_in_parts_from_a_small_window():
     codec, draw = streaming_bpe.load(tokenizer_file(WORD)), random.Random(8)
     word = "".join(draw.choice("aeionrsth") for _ in range(60_000))
