@@ -65,6 +65,13 @@ def test_new_columns_are_made_for_a_bounded_number_of_rows_at_a_time(spark):
     assert max(r.held for r in got) == ROWS_AT_ONCE
 
 
+def test_composed_texts_are_split_without_the_normalizer(library):
+    bpe = token_files.LibraryBpe(tokenizer_file(WORD))
+    bpe.normalizer = None  # as it takes most of the time of a new word
+    for text in ["Élève déçu, L'Été", "Straße\xa0ÄÖ 12½ ª²", "İstanbul Ǆ", "don't 'S a_b\x1cc\x85d"]:
+        assert np.frombuffer(bpe.encode(text.encode()), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_a_long_word_is_emitted_in_parts_from_a_small_window():
     codec, draw = streaming_bpe.load(tokenizer_file(WORD)), random.Random(8)
     word = "".join(draw.choice("aeionrsth") for _ in range(60_000))
