@@ -137,6 +137,50 @@ def test_replayed_batch_rewrites_only_itself(spark, small, scratch_dir):
     assert after == before
 
 
+def test_first_copies_are_chosen_without_python_and_cut_down_before_the_shuffle(spark):
+    new, copy = (True, None, None, None), lambda *order: (False, *order)
+    rows = [
+        ("HSBC", "a", *new), ("HSBC", "a", *copy(_t(2), 1, 0)), ("HSBC", "a", *copy(_t(1), 3, 0)),
+        ("HSBC", "a", *copy(_t(1), 2, 0)), ("HSBC", "a", *copy(_t(1), 2, 1)), ("HSBC", "a", *copy(_t(1), 2, 1)),
+        ("BBL", "a", *copy(_t(1), 1, 0)),  # known from an earlier batch
+        ("BBL", "b", *new), ("BBL", "b", *copy(None, 1, 0)), ("BBL", "b", *copy(_t(9), 9, 0)),
+        ("BBL", "c", *new), ("BBL", "c", *copy(None, 4, 0)),
+    ]
+    schema = "bank string, pdf_name string, new_name boolean, sent_on timestamp, message_id bigint, pos int"
+    first = incremental.first_copies(spark.createDataFrame(rows, schema), incremental.SENT_ORDER)
+    assert sorted((r.bank, r.pdf_name, r.message_id, r.pos) for r in first.collect()) == [
+        ("BBL", "b", 9, 0), ("BBL", "c", 4, 0), ("HSBC", "a", 2, 1),
+    ]
+    plan = first._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("WindowGroupLimit") == 2 and "Pandas" not in plan
+
+
+def test_odd_mail_in_many_batches(spark, small, scratch_dir):
+    # made-up mail without attachments, names, bytes or arrival times, and one item delivered in every file
+    nothing = _item(1, _t(1), _t(1, 1), [])
+    odd = [
+        nothing | {"attachments": None}, nothing,
+        _item(2, _t(2), None, [(None, _hsbc(2)), ("A2-T02.PDF", _hsbc(2))]),
+        _item(3, _t(2), _t(2, 1), [("A3-T02.PDF", None), ("A2-T02.PDF", _hsbc(3)), ("A3-T02.PDF", _hsbc(4))]),
+    ]
+    again = _item(4, _t(1), _t(1, 1), [("A2-T02.PDF", _hsbc(5)), ("A5-T02.PDF", None)])
+    landing = scratch_dir + "/landing"
+    for i, items in enumerate(([nothing], odd, [again, *odd], [again, again])):
+        _land(landing, f"m{i}.parquet", items)
+        os.utime(f"{landing}/m{i}.parquet", (1_700_000_000 + i,) * 2)
+    mail = incremental.run_mail_ingestion(spark, small, landing, "*.parquet", scratch_dir + "/mail", max_files=1)
+    stored = spark.read.parquet(mail.table("extraction")).collect()
+    assert sorted((r.pdf_name, r.dc_no, r.errors, r.message_id, r.batch_id) for r in stored) == [
+        ("A2-T02.PDF", "DCDAK2400002", [], 2, 1), ("A3-T02.PDF", "DCDAK2400004", [], 3, 1),
+        ("A5-T02.PDF", None, ["empty"], 4, 2),
+    ]
+    staging = incremental.run_staging_stream(spark, small, landing, "*.parquet", scratch_dir + "/stage", max_files=1)
+    rows = incremental.stored_staging(spark, staging).collect()
+    assert sorted((r.pdf_name, r.message_id, r.pos, r.content) for r in rows) == [
+        ("A2-T02.PDF", 3, 1, _hsbc(3)), ("A3-T02.PDF", 3, 2, _hsbc(4)), ("A5-T02.PDF", 4, 1, None),
+    ]
+
+
 def test_staging_stream_keeps_first_arrival(spark, small, scratch_dir):
     landing, root = scratch_dir + "/landing", scratch_dir + "/stage"
     _land(landing, "m1.parquet", FIRST)

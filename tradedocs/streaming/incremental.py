incremental_rejects: remember names without a Python call per name

Symptom: Ingesting mail took far more CPU than reading the documents does, nearly all of it in Python.
Evidence: The stage that keeps the first copy of each name called a pandas function per name and took 107 of about 140 task seconds for 42,158 copies. Their bytes went through Python too.
Fix: The names are now the state of dropDuplicates, which reads file names only. Each batch then picks the first copy of its new names by a window, cut down before the shuffle. Results are the same. A stream begun with the old state can't go on from its checkpoint; give it a new folder.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2157 -> 587 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.65 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 67 -> 103 MB; at 6 GB of input CPU 10992 -> 1515 s, shuffle 1.34 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 3.67 GB, longest task 66 -> 63 s, peak JVM execution memory of a task 69 -> 172 MB; with hot keys, at 1 GB of input CPU 2160 -> 577 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.65 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 67 -> 103 MB.

@@ -1,8 +1,8 @@
 """Incremental processing of the mailbox and the drop folder with Structured Streaming.
 
 Mail arrives as Parquet files in a landing folder; each trigger routes the
-new attachments, keeps the first copy of every name, and hands those copies
-to a ``foreachBatch`` function that runs the batch pipeline on them and
+new attachments and hands them to a ``foreachBatch`` function that keeps the
+first copy of every new name, runs the batch pipeline on those copies and
 stores the result under the batch's own ``batch_id`` partition:
 
 * the stream's checkpoint records which files were processed, so a restart
@@ -31,7 +31,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -52,6 +52,7 @@ from tradedocs.sources.sinks import write_partitions
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BATCH = "batch_id"
+NAME = ["bank", "pdf_name"]
 
 # The stored extractions.  Stores are read with their schema, as a stream's first
 # batches may leave them without rows.
@@ -162,10 +163,12 @@ def run_mail_ingestion(
     paths = StreamPaths(root or run_dir(spark, "ingest_incremental"))
     cfg = inputs.config(spark, rules_dir)
     exported = inputs.banks(spark, rules_dir, "exported")
-    routed = routed_stream(file_stream(spark, landing, glob, max_files), cfg)
-    staged = first_copies(routed.filter(F.col("bank").isin(cfg.parsed)), SENT_ORDER)
-    writer = staged.writeStream.outputMode("append").foreachBatch(
-        process_mail_batch(spark, cfg, paths, exported)
+    process = process_mail_batch(spark, cfg, paths, exported)
+    mail = file_stream(spark, landing, glob, max_files)
+    parsed = F.col("bank").isin(cfg.parsed)
+    arrivals = with_new_names(routed_stream(mail, cfg).filter(parsed), routed_names(mail, cfg).filter(parsed))
+    writer = arrivals.writeStream.outputMode("append").foreachBatch(
+        lambda batch, batch_id: process(first_copies(batch, SENT_ORDER), batch_id)
     ).option("checkpointLocation", paths.checkpoint)
     _run(writer)
     return paths
@@ -256,7 +259,35 @@ def _keep_first(order):
     return keep
 
 
-def first_copies(routed: DataFrame, order=ARRIVAL_ORDER) -> DataFrame:
+def with_new_names(copies: DataFrame, names: DataFrame) -> DataFrame:
+    """The stream of ``copies`` and, for each name it meets for the first time, a row with ``new_name`` set.
+
+    The names that are remembered are the state of ``dropDuplicates``, keyed and
+    partitioned by name and checkpointed with the query.  There is no watermark, so
+    a name is remembered for good.  ``names`` are the copies' ``bank, pdf_name``,
+    taken from the same stream, so that a batch holds both of the same mail.
+    """
+    new = names.dropDuplicates(NAME).withColumn("new_name", F.lit(True))
+    return copies.withColumn("new_name", F.lit(False)).unionByName(new, allowMissingColumns=True)
+
+
+def first_copies(batch: DataFrame, order=ARRIVAL_ORDER) -> DataFrame:
+    """The first copy (by ``order``) of each new name in a batch of ``with_new_names``.
+
+    A new name's own row sorts before its copies, so its first copy is the second row.
+    A name without such a row is known from an earlier batch, and all its copies are
+    dropped, however early they were sent.
+    """
+    columns = [F.asc_nulls_last(c) if ascending else F.desc_nulls_last(c) for c, ascending in order]
+    by_order = Window.partitionBy(*NAME).orderBy(F.desc("new_name"), *columns)
+    so_far = by_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = batch.withColumn("__rank", F.row_number().over(by_order)).withColumn(
+        "__new", F.first("new_name").over(so_far)
+    )
+    return ranked.filter("__rank = 2 AND __new").drop("__rank", "__new", "new_name")
+
+
+def first_arrivals(routed: DataFrame, order=ARRIVAL_ORDER) -> DataFrame:
     """The first copy (by ``order``) of each ``(bank, pdf_name)`` over an unbounded stream.
 
     The name memory lives in the streaming state store, keyed and
@@ -286,6 +317,13 @@ def routed_stream(stream: DataFrame, cfg: pl.RunConfig) -> DataFrame:
     return routed.select("bank", "pdf_name", "message_id", "sent_on", "received_on", "pos", "content")
 
 
+def routed_names(stream: DataFrame, cfg: pl.RunConfig) -> DataFrame:
+    """``bank, pdf_name`` of every row of ``routed_stream``, read without the attachments' bytes."""
+    windowed = filter_sent_window(stream, cfg.start, cfg.end)
+    names = windowed.select(F.explode("attachments.file_name").alias("file_name"))
+    return route_by_filename(names, cfg.rules).select("bank", F.col("file_name").alias("pdf_name"))
+
+
 def _append_batch(paths: StreamPaths, table: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         write_partitions(_tag(batch, batch_id), paths.table(table), BATCH)
@@ -306,7 +344,7 @@ def run_staging_stream(
     """Stage every new mail file's routed attachments and stop (``availableNow``)."""
     paths = StreamPaths(root or run_dir(spark, "stream_stage_by_bank"))
     cfg = inputs.config(spark, rules_dir)
-    staged = first_copies(routed_stream(file_stream(spark, landing, glob, max_files), cfg), ARRIVAL_ORDER)
+    staged = first_arrivals(routed_stream(file_stream(spark, landing, glob, max_files), cfg), ARRIVAL_ORDER)
     writer = staged.writeStream.outputMode("append").foreachBatch(_append_batch(paths, "staged")).option(
         "checkpointLocation", paths.checkpoint
     )
