@@ -181,6 +181,16 @@ def test_odd_mail_in_many_batches(spark, small, scratch_dir):
     ]
 
 
+def test_staging_stream_remembers_names_only_and_without_python(spark, small, scratch_dir):
+    landing = scratch_dir + "/landing"
+    _land(landing, "m1.parquet", FIRST)
+    paths = incremental.run_staging_stream(spark, small, landing, "*.parquet", scratch_dir + "/stage")
+    kept = spark.read.format("state-metadata").load(paths.checkpoint)
+    assert [r.operatorName for r in kept.select("operatorName").distinct().collect()] == ["dedupe"]
+    names = spark.read.format("statestore").load(paths.checkpoint).select("key.*").collect()
+    assert sorted(map(tuple, names)) == [("BBL", "B_SWIFT_1.PDF"), ("HSBC", "A1-T02.PDF"), ("HSBC", "A2-T02.PDF")]
+
+
 def test_staging_stream_keeps_first_arrival(spark, small, scratch_dir):
     landing, root = scratch_dir + "/landing", scratch_dir + "/stage"
     _land(landing, "m1.parquet", FIRST)

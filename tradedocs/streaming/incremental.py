stream_stage_by_bank: choose first copies without Python

Symptom: Staging mail as a stream cost far more CPU than reading and writing the attachments.
Evidence: Its pandas function, called once per name with the attachments' bytes, took 174 of about 178 task seconds for 44,599 copies. CPU grew as the input to the power 1.92.
Fix: The staging stream remembers names in dropDuplicates and picks first copies by a window, as mail ingestion does; the pandas function is gone. Results are the same. A stream begun with the old state can't go on from its checkpoint; give it a new folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1746 -> 226 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.42 GB, longest task 12 -> 2 s, peak JVM execution memory of a task 34 -> 103 MB; at 6 GB of input CPU 11428 -> 395 s, shuffle 1.22 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 2.51 GB, longest task 76 -> 4 s, peak JVM execution memory of a task 34 -> 172 MB; with hot keys, at 1 GB of input CPU 2129 -> 224 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.42 GB, longest task 16 -> 3 s, peak JVM execution memory of a task 34 -> 103 MB.

@@ -27,13 +27,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Optional
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tradedocs.operators.dedupe import first_per_key
 from tradedocs.operators.layouts import LC_COLUMNS, LOGISTICS_COLUMNS
@@ -47,10 +42,6 @@ from tradedocs.sources.files import listing_in_folder
 from tradedocs.sources.mail import filter_sent_window
 from tradedocs.sources.sinks import write_partitions
 
-# Ship this module's task functions by value, so executors run them without
-# having the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 BATCH = "batch_id"
 NAME = ["bank", "pdf_name"]
 
@@ -234,31 +225,6 @@ ARRIVAL_ORDER = (("received_on", True), ("message_id", True), ("pos", False))
 SENT_ORDER = (("sent_on", True), ("message_id", True), ("pos", False))
 
 
-def _keep_first(order):
-    """The per-name state function: emit the first copy by ``order``, then remember the name."""
-    columns = [c for c, _ in order]
-    ascending = [a for _, a in order]
-
-    def keep(key, chunks, state):
-        if state.exists:
-            for _ in chunks:
-                pass
-            return
-        best = None
-        for chunk in chunks:
-            if chunk.empty:
-                continue
-            # Chunks of a large group are scanned one at a time, keeping the best row so far.
-            candidates = chunk if best is None else pd.concat([best, chunk], ignore_index=True)
-            ranked = candidates.sort_values(columns, ascending=ascending, kind="mergesort", na_position="last")
-            best = candidates.loc[[ranked.index[0]]]
-        if best is not None:
-            state.update((True,))
-            yield best
-
-    return keep
-
-
 def with_new_names(copies: DataFrame, names: DataFrame) -> DataFrame:
     """The stream of ``copies`` and, for each name it meets for the first time, a row with ``new_name`` set.
 
@@ -287,23 +253,6 @@ def first_copies(batch: DataFrame, order=ARRIVAL_ORDER) -> DataFrame:
     return ranked.filter("__rank = 2 AND __new").drop("__rank", "__new", "new_name")
 
 
-def first_arrivals(routed: DataFrame, order=ARRIVAL_ORDER) -> DataFrame:
-    """The first copy (by ``order``) of each ``(bank, pdf_name)`` over an unbounded stream.
-
-    The name memory lives in the streaming state store, keyed and
-    partitioned by name, and checkpointed with the query; it has no
-    timeout, so a name is remembered for good and a later copy of a
-    remembered name is dropped, however early it was sent.
-    """
-    return routed.groupBy("bank", "pdf_name").applyInPandasWithState(
-        _keep_first(order),
-        outputStructType=STAGED_STREAM_SCHEMA,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-
-
 def routed_stream(stream: DataFrame, cfg: pl.RunConfig) -> DataFrame:
     """In-window attachments of a mail stream, one row per matching bank."""
     windowed = filter_sent_window(stream, cfg.start, cfg.end)
@@ -344,10 +293,12 @@ def run_staging_stream(
     """Stage every new mail file's routed attachments and stop (``availableNow``)."""
     paths = StreamPaths(root or run_dir(spark, "stream_stage_by_bank"))
     cfg = inputs.config(spark, rules_dir)
-    staged = first_arrivals(routed_stream(file_stream(spark, landing, glob, max_files), cfg), ARRIVAL_ORDER)
-    writer = staged.writeStream.outputMode("append").foreachBatch(_append_batch(paths, "staged")).option(
-        "checkpointLocation", paths.checkpoint
-    )
+    store = _append_batch(paths, "staged")
+    mail = file_stream(spark, landing, glob, max_files)
+    arrivals = with_new_names(routed_stream(mail, cfg), routed_names(mail, cfg))
+    writer = arrivals.writeStream.outputMode("append").foreachBatch(
+        lambda batch, batch_id: store(first_copies(batch, ARRIVAL_ORDER), batch_id)
+    ).option("checkpointLocation", paths.checkpoint)
     _run(writer)
     return paths
 
