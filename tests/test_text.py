@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tradedocs.functions.tariff import aligned_codes, codes_by_mode
-from tradedocs.functions.text import document_name, glob_regex, text_between
+from tradedocs.functions.text import document_name, glob_regex, oneline, text_between
 from tradedocs.operators.routing import BankRule, matching_banks
 
 MARKER_CASES = [
@@ -32,6 +32,13 @@ def test_text_between_other_sentinel(spark):
     assert df.select(text_between(F.col("t"), "[", "]", "!")).first()[0] == "b"
 
 
+def test_oneline_changes_line_feeds_only_and_looks_up_no_characters(spark):
+    texts = [None, "", "\n", "a\n\nb\r\nc\td", "\u2028 \x00\n\U0001f600 é\n"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", oneline(F.col("t")))
+    assert [r[1] for r in sorted(df.collect())] == [t and t.replace("\n", " ") for t in texts]
+    assert "translate(" not in df._jdf.queryExecution().analyzed().toString()
+
+
 TARIFF_CASES = [
     ([], ["", "", ""]),
     (["11111111"], ["", "", "11111111"]),

ingest_incremental: join document lines by a plain replace

Symptom: With names remembered outside Python, reading the credit fields is most of what ingesting mail costs.
Evidence: The extraction stage takes 26 of about 38 task seconds. In a profile of it, translate, which looks up every character of a text, stood out for turning line feeds into spaces.
Fix: Line feeds are now replaced by replace, which only searches for them. The texts are the same, so every credit and logistics record is too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2156 -> 576 s, shuffle 0.29 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.73 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 67 -> 103 MB; at 6 GB of input CPU 11388 -> 1615 s, shuffle 1.72 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 4.12 GB, longest task 68 -> 70 s, peak JVM execution memory of a task 105 -> 172 MB; with hot keys, at 1 GB of input CPU 2212 -> 633 s, shuffle 0.29 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.73 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 67 -> 103 MB.

@@ -40,7 +40,7 @@ def squeeze(c: Column) -> Column:
 
 def oneline(c: Column) -> Column:
     """Turn line feeds into spaces."""
-    return F.translate(c, "\n", " ")
+    return F.replace(c, F.lit("\n"), F.lit(" "))
 
 
 def normalize_whitespace(c: Column, keep_lines: bool = True) -> Column:
